@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import tables
-from ledgerlens.plans import activity, fraud, warehouse
+from ledgerlens.plans import activity, complaints, distributions, fraud, macro, warehouse
 
 
 def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +137,94 @@ def balance_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.fraud_summary(_tx(spark, data_dir))
+
+
+# ---------------------------------------------------------------- complaints
+def _complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.complaint_rows(spark, data_dir)
+
+
+def complaint_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complaints.complaint_details(_complaints(spark, data_dir))
+
+
+def issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complaints.issue_counts(_complaints(spark, data_dir))
+
+
+def rank_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complaints.rank_issues(_complaints(spark, data_dir))
+
+
+def top_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complaints.top_issues(_complaints(spark, data_dir))
+
+
+def monthly_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complaints.monthly_complaints(_complaints(spark, data_dir))
+
+
+def complaint_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complaints.complaint_trend(_complaints(spark, data_dir))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complaints.duplicate_complaint_ids(_complaints(spark, data_dir))
+
+
+# ---------------------------------------------------------------- macro
+def normalize_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return macro.normalized_series(tables.series_tables(spark, data_dir))
+
+
+def monthly_series_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return macro.monthly_series_mean(normalize_series(spark, data_dir))
+
+
+def monthly_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return macro.monthly_type_totals(_tx(spark, data_dir))
+
+
+def monthly_cash_out_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return macro.monthly_cash_out_volume(_tx(spark, data_dir))
+
+
+def monthly_transfer_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return macro.monthly_transfer_amount(_tx(spark, data_dir))
+
+
+def unemployment_vs_cash_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    return macro.unemployment_vs_cash_out(_tx(spark, data_dir),
+                                          tables.read_table(spark, data_dir, "unrate_obs"))
+
+
+def fx_vs_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return macro.fx_vs_transfer(_tx(spark, data_dir),
+                                tables.read_table(spark, data_dir, "fx_obs"))
+
+
+def macro_relationship_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return macro.macro_relationship_summary(
+        _tx(spark, data_dir), tables.read_table(spark, data_dir, "unrate_obs"),
+        tables.read_table(spark, data_dir, "fx_obs"))
+
+
+# ---------------------------------------------------------------- distributions
+def fit_log_normal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.fit_log_normal(_tx(spark, data_dir))
+
+
+def normal_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.fitted_normal_curve(_tx(spark, data_dir))
+
+
+def log_amount_kde(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.log_amount_kde(_tx(spark, data_dir))
+
+
+def drain_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.drain_histogram(_tx(spark, data_dir))
+
+
+def drain_histogram_kde(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.drain_histogram_kde(_tx(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.keys import dense_ids
+from ledgerlens.operators.sizing import SMALL_ROWS, at_most
 
 
 def rank_within(df: DataFrame, partition_cols, score_col: str, rank_col: str) -> DataFrame:
@@ -35,13 +36,19 @@ def top_k_with_ties(df: DataFrame, score_col: str, k: int, rank_col: str) -> Dat
     return kept.join(F.broadcast(ranks), score_col)
 
 
-def average_ranks(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
+def average_ranks(df: DataFrame, value_col: str, rank_col: str,
+                  small_limit: int = SMALL_ROWS) -> DataFrame:
     """Attach the 1-based average rank of ``value_col`` (ties share the mean rank).
 
-    Positions come from a dense numbering of the rows in value order (range
-    partitioned, never one task); each distinct value's rank is the mean of its
-    first and last position, joined back on the value.
+    Inputs checked to hold at most ``small_limit`` rows are ranked with one
+    window. Larger inputs take positions from a dense numbering of the rows in
+    value order (range partitioned, never one task); each distinct value's rank
+    is the mean of its first and last position, joined back on the value.
     """
+    if small_limit and at_most(df, small_limit):
+        ties = F.count(F.lit(1)).over(Window.partitionBy(value_col))
+        return df.withColumn(rank_col, F.rank().over(Window.orderBy(value_col))
+                             + (ties - 1) / 2.0)
     positions = dense_ids(df.select(value_col), [value_col], "_pos")
     per_value = positions.groupBy(value_col).agg(
         ((F.min("_pos") + F.max("_pos")) / 2.0).alias(rank_col))

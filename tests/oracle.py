@@ -26,15 +26,15 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return str(v)[:10]
-    if isinstance(v, (bool,)):
-        return v
     try:
         if pd.isna(v):
             return None
     except (TypeError, ValueError):
         pass
+    if hasattr(v, "isoformat") and not isinstance(v, str):
+        return str(v)[:10]
+    if isinstance(v, (bool,)):
+        return v
     if hasattr(v, "item"):
         return v.item()
     return v
