@@ -11,9 +11,16 @@ production use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens import tables
-from ledgerlens.plans import activity, complaints, distributions, fraud, macro, warehouse
+from ledgerlens.plans import (accounts, activity, build, complaints, distributions, fraud, macro,
+                              model, quality, warehouse)
+from ledgerlens.session import work_path
+from ledgerlens.sources import complaints as complaint_sources
+from ledgerlens.sources import manifest, series, transactions
+from ledgerlens.sources.files import write_parquet
+from ledgerlens.streaming import transactions as streams
 
 
 def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,3 +235,160 @@ def drain_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drain_histogram_kde(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.drain_histogram_kde(_tx(spark, data_dir))
+
+
+# ---------------------------------------------------------------- ingestion
+def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the processed transactions dataset; return what was written."""
+    dst = work_path(spark, "transactions") + "/transactions"
+    transactions.ingest_transactions(
+        transactions.read_raw_transactions(spark, tables.table_path(data_dir, "mobile_txns")), dst)
+    return spark.read.parquet(dst)
+
+
+def transform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the transformed dataset (residual drain, log amount); return it."""
+    dst = work_path(spark, "transactions-transformed") + "/transactions_transformed"
+    write_parquet(transactions.transform_transactions(_tx(spark, data_dir)), dst)
+    return spark.read.parquet(dst)
+
+
+def raw_transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write quarantined and clean rows; return the quarantined rows."""
+    base = work_path(spark, "transactions-quarantine")
+    transactions.quarantine_transactions(_tx(spark, data_dir), f"{base}/rejected",
+                                         f"{base}/clean")
+    return spark.read.parquet(f"{base}/rejected")
+
+
+def ingest_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    dst = work_path(spark, "complaints") + "/complaints"
+    complaint_sources.ingest_complaints(_complaints(spark, data_dir), dst)
+    return spark.read.parquet(dst)
+
+
+def ingest_macro_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    dst = work_path(spark, "macro-series") + "/series"
+    return series.ingest_series(tables.series_tables(spark, data_dir), dst)
+
+
+def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load transactions, macro series and complaints independently; return the manifest."""
+    base = work_path(spark, "ingest-all")
+
+    def load_transactions() -> int:
+        raw = transactions.read_raw_transactions(spark, tables.table_path(data_dir, "mobile_txns"))
+        return transactions.ingest_transactions(raw, f"{base}/transactions")
+
+    def load_series() -> int:
+        counts = series.ingest_series(tables.series_tables(spark, data_dir), f"{base}/series")
+        return counts.agg(F.sum("n_rows")).first()[0]
+
+    def load_complaints() -> int:
+        return complaint_sources.ingest_complaints(_complaints(spark, data_dir),
+                                                   f"{base}/complaints")
+
+    return manifest.run_loads(spark, {"transactions": load_transactions,
+                                      "macro_series": load_series,
+                                      "complaints": load_complaints})
+
+
+# ---------------------------------------------------------------- warehouse build
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, validate and publish the warehouse; return (table, n_rows)."""
+    result = build.build_warehouse(_tx(spark, data_dir), work_path(spark, "warehouse"))
+    return result.sizes
+
+
+def load_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the kept complaints; reload the typed table only if valid."""
+    kept = complaints.kept_complaints(_complaints(spark, data_dir))
+    return complaint_sources.load_complaints(kept, work_path(spark, "complaints-table"))
+
+
+def account_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension of steps up to 372, merged with the accounts of later steps."""
+    tx = _tx(spark, data_dir)
+    root = work_path(spark, "dim-account")
+    existing = warehouse.dim_account(tx.filter(F.col("step") <= 372))
+    write_parquet(existing, f"{root}/initial")
+    existing = spark.read.parquet(f"{root}/initial")
+    return build.merge_account_dimension(existing, tx.filter(F.col("step") > 372),
+                                         f"{root}/merged")
+
+
+def _built(spark: SparkSession, data_dir: str) -> warehouse.Warehouse:
+    return warehouse.build_tables(_tx(spark, data_dir))
+
+
+def null_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_labels(warehouse.fact_rows(_tx(spark, data_dir)))
+
+
+def negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.negative_amounts(warehouse.fact_rows(_tx(spark, data_dir)))
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _built(spark, data_dir)
+    return quality.foreign_key_violations(wh.fact_transactions, wh.tables())
+
+
+def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_report(_built(spark, data_dir))
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.constraint_violations(_built(spark, data_dir))
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reconcile_source_counts(_tx(spark, data_dir))
+
+
+# ---------------------------------------------------------------- accounts
+def transfer_cashout_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.transfer_cashout_chains(_tx(spark, data_dir))
+
+
+def account_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_components(_tx(spark, data_dir))
+
+
+def receiver_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.receiver_pagerank(_tx(spark, data_dir))
+
+
+def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on steps up to 600, save the model, score later fact rows."""
+    rows = fraud.fact_rows_with_ids(_tx(spark, data_dir))
+    rows = rows.checkpoint(eager=True)
+    fitted = model.train_fraud_model(rows, model_path=work_path(spark, "fraud-model"))
+    return model.score_transactions(fitted, rows)
+
+
+# ---------------------------------------------------------------- streaming
+def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_path(spark, "stream-ingest")
+    stream = streams.read_transaction_stream(spark, tables.table_path(data_dir, "mobile_txns"))
+    streams.ingest_stream(stream, f"{base}/transactions", f"{base}/checkpoint") \
+        .awaitTermination()
+    return spark.read.parquet(f"{base}/transactions")
+
+
+def stream_step_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_path(spark, "stream-counts")
+    stream = streams.read_transaction_stream(spark, tables.table_path(data_dir, "mobile_txns"))
+    streams.step_type_counter(stream, f"{base}/updates", f"{base}/checkpoint") \
+        .awaitTermination()
+    return streams.latest_by_key(spark, f"{base}/updates", ["step", "type"]).select(
+        "step", "type", "transaction_count", "total_amount", "fraud_count")
+
+
+def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_path(spark, "stream-alerts")
+    stream = streams.read_transaction_stream(spark, tables.table_path(data_dir, "mobile_txns"))
+    for q in streams.fraud_alerts(stream, f"{base}/alerts", f"{base}/copies",
+                                  f"{base}/checkpoint"):
+        q.awaitTermination()
+    return streams.alerts_with_copies(spark, f"{base}/alerts", f"{base}/copies")

@@ -181,3 +181,6 @@ SELECT 'null_complaint_id' AS "check", CAST(coalesce(sum(n) FILTER (WHERE id IS
 UNION ALL
 SELECT 'duplicate_complaint_id', count(*) FILTER (WHERE id IS NOT NULL AND n > 1),
        count(*) FILTER (WHERE id IS NOT NULL AND n > 1) = 0 FROM g"""
+
+
+INGEST_COMPLAINTS_SQL = f"WITH {KEPT_SQL} SELECT * FROM kept"

@@ -139,3 +139,43 @@ def build_tables(tx: DataFrame) -> Warehouse:
 def with_type_names(df: DataFrame, types: DataFrame) -> DataFrame:
     """Add ``transaction_type_id`` to rows carrying ``transaction_type_name``."""
     return df.join(broadcast_if_small(types), "transaction_type_name")
+
+
+# SQL statements of the same tables over the landed ``mobile_txns`` table.
+DIM_TRANSACTION_TYPE_SQL = """SELECT CAST(row_number() OVER (ORDER BY t NULLS FIRST) AS INTEGER)
+       AS transaction_type_id, t AS transaction_type_name
+FROM (SELECT DISTINCT type AS t FROM mobile_txns)"""
+
+ACCOUNT_NAMES_SQL = """SELECT nameOrig AS account_name FROM mobile_txns
+UNION SELECT nameDest FROM mobile_txns"""
+
+DIM_ACCOUNT_SQL = f"""SELECT row_number() OVER (ORDER BY account_name NULLS FIRST) AS account_id,
+       account_name,
+       CAST(CASE WHEN starts_with(account_name, 'M') THEN 2 ELSE 1 END AS INTEGER)
+           AS account_type_id
+FROM ({ACCOUNT_NAMES_SQL})"""
+
+DIM_TIME_SQL = """SELECT step, CAST(floor((step - 1) / 24) + 1 AS INTEGER) AS sim_day,
+       CAST(floor((step - 1) / 168) + 1 AS INTEGER) AS sim_week,
+       CAST((step - 1) % 24 AS INTEGER) AS hour_of_day
+FROM (SELECT DISTINCT step FROM mobile_txns WHERE step IS NOT NULL)"""
+
+FACT_TRANSACTIONS_SQL = f"""WITH f AS (
+    SELECT row_number() OVER (ORDER BY step NULLS FIRST, type NULLS FIRST,
+               amount NULLS FIRST, nameOrig NULLS FIRST, oldbalanceOrg NULLS FIRST,
+               newbalanceOrig NULLS FIRST, nameDest NULLS FIRST, oldbalanceDest NULLS FIRST,
+               newbalanceDest NULLS FIRST, isFraud NULLS FIRST, isFlaggedFraud NULLS FIRST)
+               AS transaction_id, *
+    FROM mobile_txns
+    WHERE type IS NOT NULL AND nameOrig IS NOT NULL AND nameDest IS NOT NULL),
+t AS ({DIM_TRANSACTION_TYPE_SQL}),
+a AS ({DIM_ACCOUNT_SQL})
+SELECT f.transaction_id, t.transaction_type_id, f.step, s.account_id AS sender_account_id,
+       r.account_id AS receiver_account_id, f.amount,
+       CASE WHEN f.amount > -1 THEN ln(f.amount + 1) END AS log_amount,
+       f.oldbalanceOrg - f.newbalanceOrig AS balance_drain,
+       CAST(f.isFraud AS BOOLEAN) AS is_fraud, CAST(f.isFlaggedFraud AS BOOLEAN) AS is_flagged_fraud,
+       f.oldbalanceOrg AS old_balance_sender, f.newbalanceOrig AS new_balance_sender,
+       f.oldbalanceDest AS old_balance_receiver, f.newbalanceDest AS new_balance_receiver
+FROM f JOIN t ON f.type = t.transaction_type_name
+JOIN a s ON f.nameOrig = s.account_name JOIN a r ON f.nameDest = r.account_name"""
