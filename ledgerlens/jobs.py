@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens import tables
 from ledgerlens.plans import (accounts, activity, build, complaints, distributions, fraud, macro,
                               model, quality, warehouse)
-from ledgerlens.session import work_path
+from ledgerlens.session import materialize, work_path
 from ledgerlens.sources import complaints as complaint_sources
 from ledgerlens.sources import manifest, series, transactions
 from ledgerlens.sources.files import write_parquet
@@ -362,7 +362,7 @@ def receiver_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on steps up to 600, save the model, score later fact rows."""
     rows = fraud.fact_rows_with_ids(_tx(spark, data_dir))
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows)
     fitted = model.train_fraud_model(rows, model_path=work_path(spark, "fraud-model"))
     return model.score_transactions(fitted, rows)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import average_ranks
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import ensure_checkpoint_dir, materialize
 
 
 def pearson(x: str, y: str) -> Column:
@@ -27,9 +27,9 @@ def relationship_summary(df: DataFrame, x: str, y: str, label: str) -> DataFrame
     than 3 rows) are NULL.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    pairs = (df.select(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-             .filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-             .checkpoint(eager=True))
+    pairs = materialize(
+        df.select(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
+        .filter(F.col("_x").isNotNull() & F.col("_y").isNotNull()))
     ranked = average_ranks(average_ranks(pairs, "_x", "_rx"), "_y", "_ry")
     spearman = ranked.agg(pearson("_rx", "_ry").alias("spearman"))
     base = pairs.agg(

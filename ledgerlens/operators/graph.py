@@ -7,19 +7,26 @@ the current iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import ensure_checkpoint_dir, materialize
 
 MAX_ROUNDS = 200
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)).alias("n"),
-                    F.bit_xor(F.xxhash64("src", "dst")).alias("h1"),
-                    F.bit_xor(F.hash("dst", "src").cast("long")).alias("h2")).first()
-    return tuple(row)
+def _fingerprint_metrics() -> list:
+    """Order-free summary of an edge set: size and two XOR-combined hashes."""
+    return [F.count(F.lit(1)).alias("n"),
+            F.bit_xor(F.xxhash64("src", "dst")).alias("h1"),
+            F.bit_xor(F.hash("dst", "src").cast("long")).alias("h2")]
+
+
+def _materialize_with_fingerprint(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    obs = Observation()
+    out = materialize(edges.observe(obs, *_fingerprint_metrics()))
+    got = obs.get
+    return out, (got["n"], got["h1"], got["h2"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -54,13 +61,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     nodes = e.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    current = (e.filter(F.col("src") != F.col("dst"))
-               .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-               .distinct().checkpoint(eager=True))
-    previous = _fingerprint(current)
+    current, previous = _materialize_with_fingerprint(
+        e.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct())
     for _ in range(MAX_ROUNDS):
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
-        fp = _fingerprint(current)
+        # Each round reads its input several times, so the lineage is cut every
+        # round; otherwise the plan would grow geometrically.
+        current, fp = _materialize_with_fingerprint(_small_star(_large_star(current)))
         if fp == previous:
             break
         previous = fp
@@ -78,6 +86,13 @@ def pagerank(edges: DataFrame, nodes: DataFrame, *, damping: float = 0.85,
     rank(v) = (1 - d)/N + d * (sum over edges u->v of rank(u)/outdeg(u)
     + sum over nodes u without out-edges of rank(u)/N). Edges must be distinct.
     Power iteration stops when the L1 change falls below ``tol``.
+
+    Per iteration, shares (one row per node) are joined to the edges by source
+    and summed per target with partial aggregation, so a much-paid account is
+    combined on the map side; a very busy sender is a skewed join partition
+    that adaptive execution splits. The state is checkpointed every iteration:
+    it is read three times per step, so an uncut lineage would grow
+    geometrically.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -85,9 +100,9 @@ def pagerank(edges: DataFrame, nodes: DataFrame, *, damping: float = 0.85,
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    state = (nodes.join(outdeg.withColumnRenamed("src", "node"), "node", "left")
-             .select("node", "_deg", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True))
-    links = edges.select("src", "dst").checkpoint(eager=True)
+    state = materialize(nodes.join(outdeg.withColumnRenamed("src", "node"), "node", "left")
+                        .select("node", "_deg", F.lit(1.0 / n).alias("rank")))
+    links = materialize(edges.select("src", "dst"))
     for _ in range(max_iter):
         share = state.filter(F.col("_deg").isNotNull()).select(
             F.col("node").alias("src"), (F.col("rank") / F.col("_deg")).alias("_share"))
@@ -98,9 +113,11 @@ def pagerank(edges: DataFrame, nodes: DataFrame, *, damping: float = 0.85,
         new_rank = ((1 - damping) / n
                     + damping * (F.coalesce(F.col("_in"), F.lit(0.0)) + dangling / n))
         nxt = (state.join(incoming, "node", "left")
-               .select("node", "_deg", new_rank.alias("rank"), F.col("rank").alias("_old"))
-               .checkpoint(eager=True))
-        change = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+               .select("node", "_deg", new_rank.alias("rank"), F.col("rank").alias("_old")))
+        obs = Observation()
+        nxt = materialize(nxt.observe(obs, F.sum(F.abs(F.col("rank") - F.col("_old")))
+                                      .alias("change")))
+        change = obs.get["change"]
         state = nxt.drop("_old")
         if change is None or change < tol:
             break

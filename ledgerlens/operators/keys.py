@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.sizing import at_most, shuffle_partitions
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import ensure_checkpoint_dir, materialize
 
 _POS_BITS = 33  # monotonically_increasing_id = partition << 33 | position
 
@@ -55,9 +55,8 @@ def dense_ids(df: DataFrame, order_cols: list[str], id_col: str, *, start: int =
     if tiebreak:
         df = df.withColumn("_ll_tb", F.monotonically_increasing_id())
         keys = keys + [F.col("_ll_tb").asc()]
-    sorted_parts = (df.repartitionByRange(n_parts, *keys)
-                    .sortWithinPartitions(*keys)
-                    .checkpoint(eager=True))
+    sorted_parts = materialize(df.repartitionByRange(n_parts, *keys)
+                               .sortWithinPartitions(*keys))
     located = (sorted_parts
                .withColumn("_ll_pid", F.spark_partition_id())
                .withColumn("_ll_pos", F.monotonically_increasing_id()

@@ -64,3 +64,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the files.
+
+    The frame is persisted while it is checkpointed, so the checkpoint writes
+    the cached blocks instead of computing the plan a second time; the cache is
+    released afterwards. The result no longer depends on its lineage, so a lost
+    executor only costs re-reading checkpoint files.
+    """
+    from pyspark import StorageLevel
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
