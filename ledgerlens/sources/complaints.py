@@ -45,3 +45,58 @@ def load_complaints(processed: DataFrame, table_root: str) -> DataFrame:
         write_parquet(typed, f"{version}/complaints")
         publish(spark, version)
     return processed.sparkSession.createDataFrame(rows, checks.schema)
+
+
+IN_PROGRESS = "In progress"
+COMPLAINT_COLUMNS = ["complaint_id", "date_received", "product", "sub_product", "issue",
+                     "company", "state", "resolution"]
+
+
+class ComplaintLoadError(ValueError):
+    """Complaint rows cannot be keyed."""
+
+
+def latest_per_complaint(typed: DataFrame) -> DataFrame:
+    """One row per complaint id: the record furthest along.
+
+    A closed response beats ``In progress`` (an older export of the same case);
+    then the later receipt date wins; remaining ties take the largest record, so
+    the choice does not depend on row order. Rows with a NULL id cannot be keyed
+    and are refused.
+    """
+    if not typed.filter(F.col("complaint_id").isNull()).isEmpty():
+        raise ComplaintLoadError("complaint rows without a usable complaint_id")
+    record = F.struct(*[F.col(c) for c in COMPLAINT_COLUMNS])
+    rank = F.struct((F.col("resolution") != IN_PROGRESS).alias("_closed"),
+                    F.col("date_received").alias("_date"), record.alias("_rec"))
+    best = typed.groupBy("complaint_id").agg(F.max_by(record, rank).alias("_best"))
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in COMPLAINT_COLUMNS])
+
+
+def upsert_complaints(current: DataFrame, export: DataFrame, table_root: str) -> DataFrame:
+    """Merge a processed export into the complaints table and publish the result.
+
+    Complaints whose id already exists take the export's record (``updated``,
+    or ``unchanged`` when the record is identical); new ids are ``inserted``;
+    complaints absent from the export stay as they are (``unchanged``). The
+    merged table is written to a new version of ``table_root`` and published;
+    the returned frame reads it back with the ``change`` of every row.
+    """
+    spark = export.sparkSession
+    incoming = latest_per_complaint(typed_complaints(export))
+    old = current.select(*COMPLAINT_COLUMNS)
+    old_rec = old.select("complaint_id", F.struct(*[F.col(c) for c in COMPLAINT_COLUMNS[1:]])
+                         .alias("_old"))
+    new_rows = (incoming.join(old_rec, "complaint_id", "left")
+                .withColumn("change", F.when(F.col("_old").isNull(), "inserted")
+                            .when(F.col("_old") == F.struct(*[F.col(c) for c in
+                                                             COMPLAINT_COLUMNS[1:]]), "unchanged")
+                            .otherwise("updated"))
+                .drop("_old"))
+    kept = (old.join(incoming.select("complaint_id"), "complaint_id", "left_anti")
+            .withColumn("change", F.lit("unchanged")))
+    merged = new_rows.unionByName(kept)
+    version = new_version(table_root)
+    write_parquet(merged, f"{version}/complaints")
+    publish(spark, version)
+    return spark.read.parquet(f"{version}/complaints")
