@@ -37,7 +37,7 @@ def fraud_features(rows: DataFrame) -> DataFrame:
     })
 
 
-def fraud_pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 7) -> Pipeline:
+def fraud_pipeline(max_iter: int = 12, max_depth: int = 4, seed: int = 7) -> Pipeline:
     indexer = StringIndexer(inputCol="type", outputCol="type_index", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=["type_index"], outputCols=["type_vec"],
                             handleInvalid="keep")

@@ -25,10 +25,21 @@ def stack_series(landed: dict[str, DataFrame]) -> DataFrame:
 
 
 def ingest_series(landed: dict[str, DataFrame], dst: str) -> DataFrame:
-    """Store the series partitioned by name; return (series, n_rows) as stored."""
-    write_parquet(stack_series(landed), dst, partition_by=["series"])
-    stored = landed[next(iter(landed))].sparkSession.read.parquet(dst)
-    return stored.groupBy("series").agg(F.count(F.lit(1)).alias("n_rows"))
+    """Store the series partitioned by name; return (series, n_rows) as written.
+
+    Row counts are observed while the rows are written, so no second pass over
+    the stored data is needed.
+    """
+    from pyspark.sql import Observation
+    obs = Observation("ingest_series")
+    names = list(landed)
+    stacked = stack_series(landed).observe(
+        obs, *[F.count_if(F.col("series") == name).alias(f"n{i}") for i, name in enumerate(names)])
+    write_parquet(stacked, dst, partition_by=["series"])
+    counts = obs.get
+    spark = landed[names[0]].sparkSession
+    return spark.createDataFrame([(name, int(counts[f"n{i}"])) for i, name in enumerate(names)],
+                                 "series string, n_rows bigint")
 
 
 INGEST_MACRO_SERIES_SQL = """SELECT 'UNRATE' AS series, count(*) AS n_rows FROM unrate_obs
