@@ -8,8 +8,9 @@ same tables whatever the input partitioning.
 
 Join strategy: the type and time dimensions are tiny and broadcast after a size
 check. The account dimension grows with the fact, so the two account lookups are
-shuffle joins; adaptive execution splits the partitions of very busy accounts
-(one merchant can receive a large share of all rows).
+shuffle joins, except for the few accounts that alone hold more than an average
+partition's share of rows (one merchant can receive a large share of all rows):
+those are looked up from a broadcast of their own dimension rows.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.functions.columns import snake_case_columns
 from ledgerlens.functions.simtime import hour_of_day, sim_day, sim_week
+from ledgerlens.operators.joins import skew_split_lookup
 from ledgerlens.operators.keys import dense_ids
 from ledgerlens.operators.sizing import broadcast_if_small
 
@@ -95,7 +97,10 @@ def fact_transactions(tx: DataFrame, types: DataFrame, accounts: DataFrame) -> D
                               F.col("account_id").alias("sender_account_id"))
     receivers = accounts.select(F.col("account_name").alias("name_dest"),
                                 F.col("account_id").alias("receiver_account_id"))
-    joined = rows.join(type_ids, "type").join(senders, "name_orig").join(receivers, "name_dest")
+    n_rows = rows.count()
+    joined = skew_split_lookup(
+        skew_split_lookup(rows.join(type_ids, "type"), senders, "name_orig", total=n_rows),
+        receivers, "name_dest", total=n_rows)
     return joined.select(
         "transaction_id", F.col("transaction_type_id").cast("int"), F.col("step").cast("int"),
         "sender_account_id", "receiver_account_id", F.col("amount").cast("double"),

@@ -230,3 +230,16 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for x in nodes:
         assert got[x] == pytest.approx(r[idx[x]], rel=1e-8)
+
+
+def test_skew_split_lookup_matches_plain_join(spark):
+    from ledgerlens.operators.joins import busy_keys, skew_split_lookup
+    rows = [("M1", i) for i in range(500)] + [(f"C{i}", i) for i in range(300)] + [("C5", 1)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    dim = spark.createDataFrame([("M1", 1)] + [(f"C{i}", i + 2) for i in range(300)],
+                                "k string, id int")
+    assert busy_keys(df, "k", partitions=4) == ["M1"]
+    got = sorted(map(tuple, skew_split_lookup(df, dim, "k", partitions=4)
+                     .select("k", "v", "id").collect()))
+    want = sorted(map(tuple, df.join(dim, "k").select("k", "v", "id").collect()))
+    assert got == want
