@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import tables
-from ledgerlens.plans import (accounts, activity, build, complaints, distributions, fraud, macro,
-                              model, quality, warehouse)
+from ledgerlens.plans import (accounts, activity, build, complaints, derived, distributions,
+                              fraud, macro, model, quality, warehouse)
 from ledgerlens.session import materialize, work_path
 from ledgerlens.sources import complaints as complaint_sources
 from ledgerlens.sources import manifest, series, transactions
@@ -392,3 +392,12 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
                                   f"{base}/checkpoint"):
         q.awaitTermination()
     return streams.alerts_with_copies(spark, f"{base}/alerts", f"{base}/copies")
+
+
+# ---------------------------------------------------------------- derived columns
+def complaint_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derived.complaint_flags(_complaints(spark, data_dir))
+
+
+def transaction_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derived.transaction_measures(_tx(spark, data_dir))

@@ -8,8 +8,8 @@ import os
 import pytest
 
 from ledgerlens import jobs
-from ledgerlens.plans import (accounts, activity, build, complaints, distributions, fraud, macro,
-                              quality, warehouse)
+from ledgerlens.plans import (accounts, activity, build, complaints, derived, distributions, fraud,
+                              macro, quality, warehouse)
 from ledgerlens.sources import manifest, series, transactions
 from ledgerlens.streaming import transactions as streams
 from tests.conftest import data_root
@@ -73,3 +73,12 @@ def test_odd_rows_match_sql(spark, job, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows folder")
     assert_same(job(spark, odd), sql, odd, rel=1e-7, abs_tol=1e-6)
+
+
+DERIVED = [(jobs.complaint_flags, derived.COMPLAINT_FLAGS_SQL),
+           (jobs.transaction_measures, derived.TRANSACTION_MEASURES_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", DERIVED, ids=[c[0].__name__ for c in DERIVED])
+def test_derived_columns_match_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001, rel=1e-9, abs_tol=1e-12)

@@ -164,3 +164,21 @@ def test_account_merge_keeps_ids_and_is_idempotent(spark, hand_tx):
     assert again.filter("is_new").count() == 0
     assert {r["account_name"]: r["account_id"] for r in again.collect()} == \
         {k: v[0] for k, v in rows.items()}
+
+
+def test_views_over_the_warehouse(spark, hand_tx):
+    from ledgerlens.plans import views
+    wh = warehouse.build_tables(hand_tx)
+    names = views.register_views(spark, wh)
+    assert {"fact_transactions", "v_monthly_volume", "v_fraud_by_type",
+            "v_balance_anomalies"} <= set(names)
+    by_type = spark.sql("SELECT t.transaction_type_name, v.fraud_rate FROM v_fraud_by_type v "
+                        "JOIN dim_transaction_type t USING (transaction_type_id)").collect()
+    assert {r[0]: r[1] for r in by_type}["CASH_OUT"] == 0.5
+    assert spark.sql("SELECT count(*) FROM v_balance_anomalies").first()[0] == 3
+    days = spark.sql("SELECT sim_month FROM v_monthly_volume").collect()
+    assert {r[0] for r in days} >= {1 / 30, 1.0}
+    orphans = views.orphan_rows(wh.fact_transactions, wh.dim_time, "step", "step")
+    assert orphans.count() == 0
+    report = views.sort_report(spark.createDataFrame([(2,), (None,), (1,)], "k int"), ["k"])
+    assert [r[0] for r in report.collect()] == [1, 2, None]
