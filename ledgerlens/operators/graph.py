@@ -89,24 +89,35 @@ def pagerank(edges: DataFrame, nodes: DataFrame, *, damping: float = 0.85,
 
     Per iteration, shares (one row per node) are joined to the edges by source
     and summed per target with partial aggregation, so a much-paid account is
-    combined on the map side; a very busy sender is a skewed join partition
-    that adaptive execution splits. The state is checkpointed every iteration:
-    it is read three times per step, so an uncut lineage would grow
-    geometrically.
+    combined on the map side. Sources with more out-edges than an average
+    partition holds (at most twice the partition count of them, known exactly
+    from the out-degrees) get their shares from a broadcast instead of a
+    shuffle join, so one busy sender cannot overload a task. The state is
+    checkpointed every iteration: it is read three times per step, so an uncut
+    lineage would grow geometrically.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    outdeg = materialize(edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")))
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_edges = outdeg.agg(F.coalesce(F.sum("_deg"), F.lit(0))).first()[0]
+    busy = [r["src"] for r in outdeg.filter(F.col("_deg") > max(1, n_edges // (2 * n_parts)))
+            .select("src").collect()]
     state = materialize(nodes.join(outdeg.withColumnRenamed("src", "node"), "node", "left")
                         .select("node", "_deg", F.lit(1.0 / n).alias("rank")))
     links = materialize(edges.select("src", "dst"))
+    is_busy = F.col("src").isin(*busy) if busy else F.lit(False)
     for _ in range(max_iter):
         share = state.filter(F.col("_deg").isNotNull()).select(
             F.col("node").alias("src"), (F.col("rank") / F.col("_deg")).alias("_share"))
-        incoming = (links.join(share, "src").groupBy("dst")
+        contributions = links.filter(~is_busy).join(share, "src")
+        if busy:
+            contributions = contributions.unionByName(
+                links.filter(is_busy).join(F.broadcast(share.filter(is_busy)), "src"))
+        incoming = (contributions.groupBy("dst")
                     .agg(F.sum("_share").alias("_in")).withColumnRenamed("dst", "node"))
         dangling = state.filter(F.col("_deg").isNull()).agg(
             F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()

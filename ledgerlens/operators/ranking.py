@@ -43,13 +43,16 @@ def average_ranks(df: DataFrame, value_col: str, rank_col: str,
     Inputs checked to hold at most ``small_limit`` rows are ranked with one
     window. Larger inputs take positions from a dense numbering of the rows in
     value order (range partitioned, never one task); each distinct value's rank
-    is the mean of its first and last position, joined back on the value.
+    is the mean of its first and last position, joined back on the value. The
+    input should be a materialised table or a scan, so the tiebreak that lets a
+    repeated value span partitions is reproducible.
     """
     if small_limit and at_most(df, small_limit):
         ties = F.count(F.lit(1)).over(Window.partitionBy(value_col))
         return df.withColumn(rank_col, F.rank().over(Window.orderBy(value_col))
                              + (ties - 1) / 2.0)
-    positions = dense_ids(df.select(value_col), [value_col], "_pos")
+    # The tiebreak spreads a heavily repeated value over several range partitions.
+    positions = dense_ids(df.select(value_col), [value_col], "_pos", tiebreak=True)
     per_value = positions.groupBy(value_col).agg(
         ((F.min("_pos") + F.max("_pos")) / 2.0).alias(rank_col))
     return df.join(per_value, value_col)
