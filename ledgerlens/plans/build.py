@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.operators.keys import dense_ids
 from ledgerlens.plans import quality
-from ledgerlens.plans.warehouse import (Warehouse, account_names, account_type_of, build_tables,
+from ledgerlens.plans.warehouse import (Warehouse, account_names, account_type_of, dim_account,
+                                        dim_account_type, dim_time, dim_transaction_type,
                                         fact_transactions)
 from ledgerlens.sources.files import new_version, publish, write_parquet
 
@@ -44,9 +45,12 @@ def build_warehouse(tx: DataFrame, root: str) -> BuildResult:
     """Rebuild all tables from processed transactions into a new version of ``root``."""
     spark = tx.sparkSession
     version = new_version(root)
-    planned = build_tables(tx)
+    dimensions = {"dim_transaction_type": dim_transaction_type(tx),
+                  "dim_account_type": dim_account_type(spark),
+                  "dim_account": dim_account(tx),
+                  "dim_time": dim_time(tx)}
     for name in DIMENSIONS:
-        write_parquet(getattr(planned, name), f"{version}/{name}")
+        write_parquet(dimensions[name], f"{version}/{name}")
     types = spark.read.parquet(f"{version}/dim_transaction_type")
     accounts = spark.read.parquet(f"{version}/dim_account")
     write_parquet(fact_transactions(tx, types, accounts), f"{version}/fact_transactions")
