@@ -29,120 +29,149 @@ def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse
 def dim_transaction_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One id per distinct type text (NULL included), numbered in name order."""
     return warehouse.dim_transaction_type(_tx(spark, data_dir))
 
 
 def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct sender or receiver name with its id and customer/merchant type."""
     return warehouse.dim_account(_tx(spark, data_dir))
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simulated day, week and hour of every step that occurs."""
     return warehouse.dim_time(_tx(spark, data_dir))
 
 
 def account_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct account names over senders and receivers together."""
     return warehouse.account_names(_tx(spark, data_dir))
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction fact of a build: surrogate keys, measures, dense ids."""
     return warehouse.build_tables(_tx(spark, data_dir)).fact_transactions
 
 
 # ---------------------------------------------------------------- activity
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows per simulated day and transaction type."""
     return activity.daily_volume(_tx(spark, data_dir))
 
 
 def daily_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rows per simulated day; days without fraud are absent."""
     return activity.daily_fraud(_tx(spark, data_dir))
 
 
 def daily_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean amount per simulated day and transaction type."""
     return activity.daily_mean_amount(_tx(spark, data_dir))
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount and count per type and sim_day / 30 bucket."""
     return activity.monthly_volume(_tx(spark, data_dir))
 
 
 def step_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and amount per step and transaction type."""
     return activity.step_type_totals(_tx(spark, data_dir))
 
 
 def amounts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-level TRANSFER and CASH_OUT amounts for distribution plots."""
     return activity.amounts_by_type(_tx(spark, data_dir))
 
 
 def top_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-paid receiving accounts, ties at the cut kept."""
     return activity.top_receivers(_tx(spark, data_dir))
 
 
 def account_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and day: rows, amount, distinct receivers, frauds."""
     return activity.account_daily_activity(_tx(spark, data_dir))
 
 
 def rolling_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per type over the trailing 24 steps at each step."""
     return activity.rolling_fraud_rate(_tx(spark, data_dir))
 
 
 def approx_distinct_senders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct senders per simulated day."""
     return activity.approx_distinct_senders_by_day(_tx(spark, data_dir))
 
 
 def approx_amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch quartiles and p99 of amount per type."""
     return activity.approx_amount_quantiles_by_type(_tx(spark, data_dir))
 
 
 # ---------------------------------------------------------------- fraud
 def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, fraud count and fraud fraction per transaction type."""
     return fraud.fraud_by_type(_tx(spark, data_dir))
 
 
 def fraud_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-level label, type, amount and new balances."""
     return fraud.fraud_detail(_tx(spark, data_dir))
 
 
 def overall_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of labelled fact rows that are fraud."""
     return fraud.overall_fraud_rate(_tx(spark, data_dir))
 
 
 def fraud_rate_given_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud percentage within each transaction type."""
     return fraud.fraud_rate_given_type(_tx(spark, data_dir))
 
 
 def amount_stats_by_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, exact median and exact p95 of amount per class."""
     return fraud.amount_stats_by_fraud(_tx(spark, data_dir))
 
 
 def fraud_zero_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of fraud rows leaving sender or receiver at zero."""
     return fraud.fraud_zero_balance(_tx(spark, data_dir))
 
 
 def drain_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact p75/p90/p95/p99 of the absolute sender balance drain."""
     return fraud.drain_percentiles(_tx(spark, data_dir))
 
 
 def approx_drain_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch tail percentiles of the absolute drain."""
     return fraud.approx_drain_percentiles(_tx(spark, data_dir))
 
 
 def fraud_given_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud fraction above each tail percentile of the drain."""
     return fraud.fraud_given_threshold(_tx(spark, data_dir))
 
 
 def drain_inconsistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of rows whose drain exceeds 1 in absolute value."""
     return fraud.drain_inconsistency(_tx(spark, data_dir))
 
 
 def balance_drain_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All defined sender balance drains."""
     return fraud.balance_drain_values(_tx(spark, data_dir))
 
 
 def balance_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-fraud rows whose sender balance moved, with their fact ids."""
     return fraud.balance_anomalies(_tx(spark, data_dir))
 
 
 def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud metrics as (metric, value, group) rows."""
     return fraud.fraud_summary(_tx(spark, data_dir))
 
 
@@ -152,65 +181,80 @@ def _complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaint_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id, product, issue and resolution of every kept complaint."""
     return complaints.complaint_details(_complaints(spark, data_dir))
 
 
 def issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per product and issue."""
     return complaints.issue_counts(_complaints(spark, data_dir))
 
 
 def rank_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every issue ranked within its product by count."""
     return complaints.rank_issues(_complaints(spark, data_dir))
 
 
 def top_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five issues of every product, ties kept."""
     return complaints.top_issues(_complaints(spark, data_dir))
 
 
 def monthly_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per product and year-month."""
     return complaints.monthly_complaints(_complaints(spark, data_dir))
 
 
 def complaint_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts for the two trend products, in report order."""
     return complaints.complaint_trend(_complaints(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint ids found on more than one export row."""
     return complaints.duplicate_complaint_ids(_complaints(spark, data_dir))
 
 
 # ---------------------------------------------------------------- macro
 def normalize_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three macro series as one typed (series, date, value) table."""
     return macro.normalized_series(tables.series_tables(spark, data_dir))
 
 
 def monthly_series_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each macro series per month."""
     return macro.monthly_series_mean(normalize_series(spark, data_dir))
 
 
 def monthly_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per step and type totals, each step read as a calendar month."""
     return macro.monthly_type_totals(_tx(spark, data_dir))
 
 
 def monthly_cash_out_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CASH_OUT rows per step-month."""
     return macro.monthly_cash_out_volume(_tx(spark, data_dir))
 
 
 def monthly_transfer_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TRANSFER amount per step-month."""
     return macro.monthly_transfer_amount(_tx(spark, data_dir))
 
 
 def unemployment_vs_cash_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly CASH_OUT counts paired with the unemployment rate."""
     return macro.unemployment_vs_cash_out(_tx(spark, data_dir),
                                           tables.read_table(spark, data_dir, "unrate_obs"))
 
 
 def fx_vs_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly TRANSFER amounts paired with every USD/EUR quote of the month."""
     return macro.fx_vs_transfer(_tx(spark, data_dir),
                                 tables.read_table(spark, data_dir, "fx_obs"))
 
 
 def macro_relationship_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation and regression for both macro cases."""
     return macro.macro_relationship_summary(
         _tx(spark, data_dir), tables.read_table(spark, data_dir, "unrate_obs"),
         tables.read_table(spark, data_dir, "fx_obs"))
@@ -218,22 +262,27 @@ def macro_relationship_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- distributions
 def fit_log_normal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal fit of log(1 + amount) for TRANSFER and CASH_OUT."""
     return distributions.fit_log_normal(_tx(spark, data_dir))
 
 
 def normal_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted normal density on a 400-point grid per type."""
     return distributions.fitted_normal_curve(_tx(spark, data_dir))
 
 
 def log_amount_kde(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian KDE of log amount per type on a 200-point grid."""
     return distributions.log_amount_kde(_tx(spark, data_dir))
 
 
 def drain_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width bins of the balance drain, empty bins kept."""
     return distributions.drain_histogram(_tx(spark, data_dir))
 
 
 def drain_histogram_kde(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain KDE scaled to the histogram's counts."""
     return distributions.drain_histogram_kde(_tx(spark, data_dir))
 
 
@@ -322,10 +371,12 @@ def _built(spark: SparkSession, data_dir: str) -> warehouse.Warehouse:
 
 
 def null_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with a missing fraud label."""
     return quality.null_labels(warehouse.fact_rows(_tx(spark, data_dir)))
 
 
 def negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with a negative amount."""
     return quality.negative_amounts(warehouse.fact_rows(_tx(spark, data_dir)))
 
 
@@ -335,27 +386,33 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven quality checks of a build, in order."""
     return quality.quality_report(_built(spark, data_dir))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of every declared PK, NOT NULL and FK rule."""
     return quality.constraint_violations(_built(spark, data_dir))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed rows against fact rows."""
     return quality.reconcile_source_counts(_tx(spark, data_dir))
 
 
 # ---------------------------------------------------------------- accounts
 def transfer_cashout_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TRANSFER then CASH_OUT by the receiver within 24 steps."""
     return accounts.transfer_cashout_chains(_tx(spark, data_dir))
 
 
 def account_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts linked by transfers, grouped into components."""
     return accounts.account_components(_tx(spark, data_dir))
 
 
 def receiver_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of accounts over who-pays-whom edges."""
     return accounts.receiver_pagerank(_tx(spark, data_dir))
 
 
@@ -396,8 +453,10 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- derived columns
 def complaint_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export row: parsed id and date, month keys, product flags."""
     return derived.complaint_flags(_complaints(spark, data_dir))
 
 
 def transaction_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fact row: simulated time, log amount, drains, flags, ratio."""
     return derived.transaction_measures(_tx(spark, data_dir))
