@@ -311,12 +311,14 @@ def raw_transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the kept complaints (lower-cased headers, rows unchanged); return them."""
     dst = work_path(spark, "complaints") + "/complaints"
     complaint_sources.ingest_complaints(_complaints(spark, data_dir), dst)
     return spark.read.parquet(dst)
 
 
 def ingest_macro_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the macro series as text partitioned by series; return row counts."""
     dst = work_path(spark, "macro-series") + "/series"
     return series.ingest_series(tables.series_tables(spark, data_dir), dst)
 
@@ -381,6 +383,7 @@ def negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose keys miss their dimension, per key."""
     wh = _built(spark, data_dir)
     return quality.foreign_key_violations(wh.fact_transactions, wh.tables())
 
@@ -426,6 +429,7 @@ def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into the processed dataset; return what was written."""
     base = work_path(spark, "stream-ingest")
     stream = streams.read_transaction_stream(spark, tables.table_path(data_dir, "mobile_txns"))
     streams.ingest_stream(stream, f"{base}/transactions", f"{base}/checkpoint") \
@@ -434,6 +438,7 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_step_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream running count, amount and frauds per step and type; return totals."""
     base = work_path(spark, "stream-counts")
     stream = streams.read_transaction_stream(spark, tables.table_path(data_dir, "mobile_txns"))
     streams.step_type_counter(stream, f"{base}/updates", f"{base}/checkpoint") \
@@ -443,6 +448,7 @@ def stream_step_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream one alert per distinct alerting row; return alerts with copy counts."""
     base = work_path(spark, "stream-alerts")
     stream = streams.read_transaction_stream(spark, tables.table_path(data_dir, "mobile_txns"))
     for q in streams.fraud_alerts(stream, f"{base}/alerts", f"{base}/copies",
