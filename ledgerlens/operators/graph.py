@@ -110,6 +110,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, *, damping: float = 0.85,
                         .select("node", "_deg", F.lit(1.0 / n).alias("rank")))
     links = materialize(edges.select("src", "dst"))
     is_busy = F.col("src").isin(*busy) if busy else F.lit(False)
+    dangling = state.filter(F.col("_deg").isNull()).agg(
+        F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
         share = state.filter(F.col("_deg").isNotNull()).select(
             F.col("node").alias("src"), (F.col("rank") / F.col("_deg")).alias("_share"))
@@ -119,16 +121,18 @@ def pagerank(edges: DataFrame, nodes: DataFrame, *, damping: float = 0.85,
                 links.filter(is_busy).join(F.broadcast(share.filter(is_busy)), "src"))
         incoming = (contributions.groupBy("dst")
                     .agg(F.sum("_share").alias("_in")).withColumnRenamed("dst", "node"))
-        dangling = state.filter(F.col("_deg").isNull()).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         new_rank = ((1 - damping) / n
-                    + damping * (F.coalesce(F.col("_in"), F.lit(0.0)) + dangling / n))
+                    + damping * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling) / n))
         nxt = (state.join(incoming, "node", "left")
                .select("node", "_deg", new_rank.alias("rank"), F.col("rank").alias("_old")))
+        # The change and the next dangling mass are observed while the new state
+        # is checkpointed, so each iteration runs a single pass.
         obs = Observation()
-        nxt = materialize(nxt.observe(obs, F.sum(F.abs(F.col("rank") - F.col("_old")))
-                                      .alias("change")))
-        change = obs.get["change"]
+        nxt = materialize(nxt.observe(
+            obs, F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
+            F.coalesce(F.sum(F.when(F.col("_deg").isNull(), F.col("rank"))), F.lit(0.0))
+            .alias("dangling")))
+        change, dangling = obs.get["change"], obs.get["dangling"]
         state = nxt.drop("_old")
         if change is None or change < tol:
             break
