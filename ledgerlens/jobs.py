@@ -369,7 +369,8 @@ def account_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _built(spark: SparkSession, data_dir: str) -> warehouse.Warehouse:
-    return warehouse.build_tables(_tx(spark, data_dir))
+    """The five tables of a build, written once (unpublished) so checks scan files."""
+    return build.write_tables(_tx(spark, data_dir), work_path(spark, "warehouse-checks"))
 
 
 def null_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,10 +41,10 @@ def read_warehouse(spark, version: str) -> Warehouse:
     return Warehouse(**{t: spark.read.parquet(f"{version}/{t}") for t in schemas.WAREHOUSE_TABLES})
 
 
-def build_warehouse(tx: DataFrame, root: str) -> BuildResult:
-    """Rebuild all tables from processed transactions into a new version of ``root``."""
+def write_tables(tx: DataFrame, version: str) -> Warehouse:
+    """Write the dimensions, then the fact keyed by the stored dimensions, into
+    ``version``; return the five tables as read back (nothing is published)."""
     spark = tx.sparkSession
-    version = new_version(root)
     dimensions = {"dim_transaction_type": dim_transaction_type(tx),
                   "dim_account_type": dim_account_type(spark),
                   "dim_account": dim_account(tx),
@@ -54,8 +54,14 @@ def build_warehouse(tx: DataFrame, root: str) -> BuildResult:
     types = spark.read.parquet(f"{version}/dim_transaction_type")
     accounts = spark.read.parquet(f"{version}/dim_account")
     write_parquet(fact_transactions(tx, types, accounts), f"{version}/fact_transactions")
+    return read_warehouse(spark, version)
+
 
-    written = read_warehouse(spark, version)
+def build_warehouse(tx: DataFrame, root: str) -> BuildResult:
+    """Rebuild all tables from processed transactions into a new version of ``root``."""
+    spark = tx.sparkSession
+    version = new_version(root)
+    written = write_tables(tx, version)
     violations = quality.constraint_violations(written)
     rows = violations.collect()
     failing = [r for r in rows if r["violations"]]

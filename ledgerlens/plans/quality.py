@@ -41,51 +41,53 @@ NEGATIVE_AMOUNTS_SQL = f"""WITH {FACT_ROWS_SQL}
 SELECT count(*) FILTER (WHERE amount < 0) AS violations FROM fact"""
 
 
-def _flag_presence(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows with one boolean per foreign key telling whether it resolves.
+def _missing_keys(fact: DataFrame, fk: str, dim: DataFrame, pk: str,
+                  broadcast: bool) -> DataFrame:
+    """One row: fact rows whose ``fk`` is NULL or absent from ``dim``.
 
-    Keys of each dimension are de-duplicated first, so a broken dimension can
-    not multiply fact rows; small dimensions are broadcast after a size check,
-    the account dimension is a shuffle join.
+    Only the key column travels: the fact side is projected to ``fk`` before the
+    anti-join, and the dimension side to its distinct keys (broadcast after a size
+    check for the small dimensions, shuffled for the account dimension).
     """
-    out = fact
-    for fk, dim_name, pk in FK_CHECKS:
-        keys = dims[dim_name].select(F.col(pk).alias(f"_k_{fk}")).distinct() \
-            .withColumn(f"_ok_{fk}", F.lit(True))
-        if dim_name != "dim_account":
-            keys = broadcast_if_small(keys)
-        out = out.join(keys, F.col(fk) == F.col(f"_k_{fk}"), "left").drop(f"_k_{fk}")
-    return out
+    keys = dim.select(F.col(pk).alias("_pk")).distinct()
+    if broadcast:
+        keys = broadcast_if_small(keys)
+    return (fact.select(fk).join(keys, F.col(fk) == F.col("_pk"), "left_anti")
+            .agg(F.count(F.lit(1)).alias("violations")))
+
+
+def _fk_counts(fact: DataFrame, dims: dict[str, DataFrame]) -> list[DataFrame]:
+    return [_missing_keys(fact, fk, dims[dim], pk, dim != "dim_account")
+            for fk, dim, pk in FK_CHECKS]
 
 
 def foreign_key_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """(fk, dim_table, violations): fact rows whose key is NULL or unmatched."""
-    flagged = _flag_presence(fact, dims)
-    counts = flagged.agg(*[F.count_if(F.col(f"_ok_{fk}").isNull()).alias(fk)
-                           for fk, _, _ in FK_CHECKS])
-    return counts.select(F.inline(F.array(*[
-        F.struct(F.lit(fk).alias("fk"), F.lit(dim).alias("dim_table"),
-                 F.col(fk).alias("violations")) for fk, dim, _ in FK_CHECKS])))
+    parts = [c.select(F.lit(fk).alias("fk"), F.lit(dim).alias("dim_table"), "violations")
+             for c, (fk, dim, _) in zip(_fk_counts(fact, dims), FK_CHECKS)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def quality_report(wh: Warehouse) -> DataFrame:
     """(position, check, violations, passed) in the fixed check order."""
     fact = wh.fact_transactions
-    dims = wh.tables()
     dup_ids = (fact.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
-               .filter(F.col("_n") > 1).agg(F.count(F.lit(1)).alias("_d")))
-    flagged = _flag_presence(fact, dims)
-    counts = flagged.agg(
-        F.count_if(F.col("is_fraud").isNull()).alias("null_is_fraud"),
-        *[F.count_if(F.col(f"_ok_{fk}").isNull()).alias(f"fk_{fk}") for fk, _, _ in FK_CHECKS],
-        F.count_if(F.col("amount") < 0).alias("negative_amount"))
+               .filter(F.col("_n") > 1).agg(F.count(F.lit(1)).alias("violations")))
+    simple = fact.agg(F.count_if(F.col("is_fraud").isNull()).alias("null_is_fraud"),
+                      F.count_if(F.col("amount") < 0).alias("negative_amount"))
+    counts = ([dup_ids, simple.select(F.col("null_is_fraud").alias("violations"))]
+              + _fk_counts(fact, wh.tables())
+              + [simple.select(F.col("negative_amount").alias("violations"))])
     names = (["duplicate_transaction_id", "null_is_fraud"]
              + [f"fk_{fk}" for fk, _, _ in FK_CHECKS] + ["negative_amount"])
-    values = [dup_ids.scalar()] + [F.col(n) for n in names[1:]]
-    rows = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("check"),
-                 v.cast("long").alias("violations"))
-        for i, (n, v) in enumerate(zip(names, values))])))
+    rows = None
+    for i, (name, c) in enumerate(zip(names, counts)):
+        row = c.select(F.lit(i + 1).alias("position"), F.lit(name).alias("check"),
+                       F.col("violations").cast("long").alias("violations"))
+        rows = row if rows is None else rows.unionByName(row)
     return rows.withColumn("passed", F.col("violations") == 0)
 
 
