@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.sizing import at_most, shuffle_partitions
+from ledgerlens.operators.sizing import at_most, partitions_for
 from ledgerlens.session import ensure_checkpoint_dir, materialize
 
 _POS_BITS = 33  # monotonically_increasing_id = partition << 33 | position
@@ -38,8 +38,11 @@ def dense_ids(df: DataFrame, order_cols: list[str], id_col: str, *, start: int =
     one record) can spread over several range partitions instead of one; copies
     are indistinguishable, so which copy takes which of their ids does not
     change the table. Use it only directly on a file scan, where that sequence
-    is reproducible. ``small_limit`` > 0 first checks whether the input has at
-    most that many rows and then numbers it with one window, skipping the
+    is reproducible. Without ``partitions``, the range partition count follows
+    the optimizer's size estimate of the input (see
+    :func:`ledgerlens.operators.sizing.partitions_for`). ``small_limit`` > 0
+    first checks whether the input has at most that many rows and then numbers
+    it with one window, skipping the
     materialisation; the result is marked for broadcast, which is safe because
     its size was checked.
     """
@@ -51,7 +54,7 @@ def dense_ids(df: DataFrame, order_cols: list[str], id_col: str, *, start: int =
 
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n_parts = partitions or shuffle_partitions(df)
+    n_parts = partitions or partitions_for(df)
     if tiebreak:
         df = df.withColumn("_ll_tb", F.monotonically_increasing_id())
         keys = keys + [F.col("_ll_tb").asc()]

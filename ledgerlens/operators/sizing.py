@@ -22,3 +22,25 @@ def broadcast_if_small(df: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+# Target bytes per range partition of a sort the planner cannot resize.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (no pass over the data), if known."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # estimates are optional; callers fall back to the setting
+        return None
+
+
+def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """At least the configured shuffle partitions, more when the estimated size
+    of ``df`` needs them to stay near ``target_bytes`` each."""
+    base = shuffle_partitions(df)
+    size = estimated_bytes(df)
+    if not size or size <= 0:
+        return base
+    return max(base, min(1_000_000, -(-size // target_bytes)))
