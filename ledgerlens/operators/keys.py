@@ -2,12 +2,11 @@
 
 A global ``row_number()`` window moves every row into one task, and
 ``monotonically_increasing_id`` is neither dense nor stable. Instead rows are
-range-partitioned and sorted on the key, the sorted partitions are materialised
-once (range boundaries are sampled, so they must not be recomputed), each row's
-position inside its partition is read from ``monotonically_increasing_id`` (which
-encodes partition and position), and a per-partition row count turns positions
-into global ranks. The offset table has one row per partition, so broadcasting
-it is bounded by the partition count.
+range-partitioned and sorted on the key and written once, each with its partition
+and its position there (range boundaries are sampled, so they must not be
+recomputed; ``monotonically_increasing_id`` encodes both numbers). A
+per-partition row count turns positions into global ranks. The offset table has
+one row per partition, so broadcasting it is bounded by the partition count.
 
 Because the id is the row's rank in the key order, it does not depend on how the
 input was partitioned: rebuilding from the same rows gives the same ids.
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.sizing import at_most, partitions_for
-from ledgerlens.session import ensure_checkpoint_dir, materialize
+from ledgerlens.session import work_path
 
 _POS_BITS = 33  # monotonically_increasing_id = partition << 33 | position
 
@@ -53,24 +52,20 @@ def dense_ids(df: DataFrame, order_cols: list[str], id_col: str, *, start: int =
         return F.broadcast(ranked)
 
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n_parts = partitions or partitions_for(df)
     if tiebreak:
         df = df.withColumn("_ll_tb", F.monotonically_increasing_id())
         keys = keys + [F.col("_ll_tb").asc()]
-    sorted_parts = materialize(df.repartitionByRange(n_parts, *keys)
-                               .sortWithinPartitions(*keys))
-    located = (sorted_parts
-               .withColumn("_ll_pid", F.spark_partition_id())
-               .withColumn("_ll_pos", F.monotonically_increasing_id()
-                           - F.shiftleft(F.col("_ll_pid").cast("long"), _POS_BITS)))
+    path = work_path(spark, "numbered")
+    (df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+     .withColumn("_ll_at", F.monotonically_increasing_id()).drop("_ll_tb")
+     .write.parquet(path))
+    located = spark.read.parquet(path).withColumn("_ll_pid", F.shiftright("_ll_at", _POS_BITS))
     counts = located.groupBy("_ll_pid").agg(F.count(F.lit(1)).alias("_ll_n"))
     before = Window.orderBy("_ll_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_ll_pid", F.coalesce(F.sum("_ll_n").over(before), F.lit(0)).alias("_ll_off"))
-    out = (located.join(F.broadcast(offsets), "_ll_pid")
-           .withColumn(id_col, (F.col("_ll_off") + F.col("_ll_pos") + start).cast("long"))
-           .drop("_ll_pid", "_ll_pos", "_ll_off"))
-    if tiebreak:
-        out = out.drop("_ll_tb")
-    return out
+    position = F.col("_ll_at") - F.shiftleft("_ll_pid", _POS_BITS)
+    return (located.join(F.broadcast(offsets), "_ll_pid")
+            .withColumn(id_col, (F.col("_ll_off") + position + start).cast("long"))
+            .drop("_ll_pid", "_ll_at", "_ll_off"))
