@@ -118,14 +118,19 @@ def judge(documents: DataFrame, *, text: str = "text", rules: list[Rule] = RULES
     """
     words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), SPACE), "")
     counted = documents.withColumn("_words", words)
-    counted = counted.withColumns(measures(text)).drop("_words")
+    # A filter on the judgement would be moved below this projection and repeat the
+    # counting for every use of a count. It cannot pass a row number it refers to.
+    counted = counted.withColumns({**measures(text), "_counted": F.monotonically_increasing_id()}).drop("_words")
     broken = [F.when(~_passes(rule), F.lit(rule.measure)) for rule in rules]
     return counted.withColumn("failed_rules", F.array_compact(F.array(*broken)))
 
 
 def good_documents(documents: DataFrame, **options) -> DataFrame:
-    """The documents that break no rule, with their own columns only."""
+    """The documents that break no rule, with their own columns only.
+
+    Options are those of :func:`judge`.
+    """
     names = [F.col(c) for c in documents.columns]
     judged = judge(documents.select(F.struct(*names).alias("_row"), F.col(options.pop("text", "text"))
                                     .alias("text")), **options)
-    return judged.filter(F.size("failed_rules") == 0).select("_row.*")
+    return judged.filter((F.size("failed_rules") == 0) & (F.col("_counted") >= 0)).select("_row.*")
