@@ -17,7 +17,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,14 +55,15 @@ class WordEncoder:
         letters = [w for w in words if w.isalpha()]
         for start in range(0, len(letters), 200):
             part = letters[start:start + 200]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
+            ids = np.array(self.tokenizer.encode_batch_fast(
+                [" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.flatnonzero(self.ends[ids]) + 1
             if len(ends) == len(part):
                 raw, ends = ids.tobytes(), (4 * ends).tolist()
                 for word, a, b in zip(part, [0, *ends], ends):
                     self.known[word] = raw[a:b]
         rest = [w for w in words if w not in self.known]
-        for word, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, np.uint32).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -163,27 +164,34 @@ def write_token_ids(documents: DataFrame, folder: str, tokenizer: str, *, end_id
     rank[counts["id"].to_numpy(np.int64)] = np.arange(len(counts))
     ranks = spark.sparkContext.broadcast(rank)
 
+    # Bounds of the file parts, found on the ids alone, so that only the packed ids
+    # are made and moved, and made once.
+    parts = partitions_for(encoded)
+    bounds = np.unique(encoded.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts))
+
     def shrink(batches):
         for batch in batches:
             both = [pack(ranks.value[ids]) for ids in values(batch)]
+            known = pc.fill_null(batch.column("doc_id"), np.iinfo(np.int64).min)
             yield pa.RecordBatch.from_pydict({
+                "part": pa.array(np.searchsorted(bounds, np.asarray(known), side="right"), pa.int32()),
                 "doc_id": batch.column("doc_id"), "n_ids": batch.column("n_ids"),
                 "control": pa.array([c for c, _ in both], pa.binary()),
                 "data": pa.array([d for _, d in both], pa.binary())})
 
     def place(batches):
-        part, start = TaskContext.get().partitionId(), 0
+        start = 0
         for batch in batches:
             counts = np.asarray(batch.column("n_ids"))
             starts = start + np.cumsum(counts) - counts
             start += int(counts.sum())
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array([part] * len(counts), pa.int32()), "part_start": pa.array(starts, pa.int64()),
+                "part_start": pa.array(starts, pa.int64()),
                 **{c: batch.column(c) for c in batch.schema.names}})
 
-    shape = "doc_id long, n_ids long, control binary, data binary"
-    (encoded.mapInArrow(shrink, shape).repartitionByRange(partitions_for(encoded), "doc_id")
-     .sortWithinPartitions("doc_id").mapInArrow(place, f"part int, part_start long, {shape}")
+    shape = "part int, doc_id long, n_ids long, control binary, data binary"
+    (encoded.mapInArrow(shrink, shape).repartitionById(parts, "part")
+     .sortWithinPartitions("doc_id").mapInArrow(place, f"part_start long, {shape}")
      .write.parquet(f"{folder}/ids"))
 
 
