@@ -40,34 +40,16 @@ class MissingColumnsError(ValueError):
     """Raised with every missing target at once."""
 
 
-def find_column(columns: list[str], candidates: list[str]) -> str | None:
-    """First candidate present, comparing normalised header text."""
-    by_norm: dict[str, str] = {}
-    for c in columns:
-        by_norm.setdefault(normalize_header(c), c)
-    for cand in candidates:
-        hit = by_norm.get(normalize_header(cand))
-        if hit is not None:
-            return hit
-    return None
-
-
-def resolve_columns(df: DataFrame, targets: dict[str, list[str]]) -> DataFrame:
-    """Select one source column per target, matched by normalised name.
-
-    Names are compared after trimming, lower-casing and turning spaces into
-    ``_``; the first alias found wins. Extra columns are dropped. One error lists
-    all targets that could not be found.
+def resolve_columns(df: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Select the source column of each target (target -> source name).
+
+    Names match if they are equal once trimmed, in lower case and with ``_`` for
+    spaces; of several matching columns the leftmost is taken. Other columns are
+    dropped. One error lists all targets without a source.
     """
-    found, missing = {}, []
-    for target, aliases in targets.items():
-        hit = find_column(df.columns, [target] + list(aliases))
-        if hit is None:
-            missing.append(target)
-        else:
-            found[target] = hit
+    present = {normalize_header(c): c for c in reversed(df.columns)}
+    missing = [target for target, source in targets.items() if source not in present]
     if missing:
-        raise MissingColumnsError(
-            "missing required columns: " + ", ".join(missing)
-            + f" (available: {', '.join(df.columns)})")
-    return df.select(*[F.col(quoted(src)).alias(t) for t, src in found.items()])
+        raise MissingColumnsError(f"no column for {', '.join(missing)} among {', '.join(df.columns)}")
+    return df.select(*[F.col(quoted(present[source])).alias(target)
+                       for target, source in targets.items()])

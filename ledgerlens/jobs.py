@@ -27,20 +27,27 @@ def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.processed_transactions(tables.raw_transactions(spark, data_dir))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh folder and return what was written."""
+    path = work_path(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 # ---------------------------------------------------------------- warehouse
 def dim_transaction_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """One id per distinct type text (NULL included), numbered in name order."""
-    return warehouse.dim_transaction_type(_tx(spark, data_dir))
+    return _written(warehouse.dim_transaction_type(_tx(spark, data_dir)), "dim-transaction-type")
 
 
 def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct sender or receiver name with its id and customer/merchant type."""
-    return warehouse.dim_account(_tx(spark, data_dir))
+    return _written(warehouse.dim_account(_tx(spark, data_dir)), "dim-account")
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simulated day, week and hour of every step that occurs."""
-    return warehouse.dim_time(_tx(spark, data_dir))
+    return _written(warehouse.dim_time(_tx(spark, data_dir)), "dim-time")
 
 
 def account_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +57,22 @@ def account_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact of a build: surrogate keys, measures, dense ids."""
-    return warehouse.build_tables(_tx(spark, data_dir)).fact_transactions
+    return build.write_tables(_tx(spark, data_dir), work_path(spark, "fact")).fact_transactions
+
+
+def mule_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that cash out what they just received, with the number of times."""
+    return accounts.mule_accounts(_tx(spark, data_dir))
+
+
+def fraud_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per hour of day and transaction type."""
+    return fraud.fraud_rate_by_hour(_tx(spark, data_dir))
+
+
+def fraud_by_account_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and fraud between customers and merchants."""
+    return fraud.fraud_by_account_types(_tx(spark, data_dir))
 
 
 # ---------------------------------------------------------------- activity
@@ -361,11 +383,8 @@ def account_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension of steps up to 372, merged with the accounts of later steps."""
     tx = _tx(spark, data_dir)
     root = work_path(spark, "dim-account")
-    existing = warehouse.dim_account(tx.filter(F.col("step") <= 372))
-    write_parquet(existing, f"{root}/initial")
-    existing = spark.read.parquet(f"{root}/initial")
-    return build.merge_account_dimension(existing, tx.filter(F.col("step") > 372),
-                                         f"{root}/merged")
+    build.publish_dimension(warehouse.dim_account(tx.filter(F.col("step") <= 372)), root)
+    return build.merge_account_dimension(tx.filter(F.col("step") > 372), root)
 
 
 def _built(spark: SparkSession, data_dir: str) -> warehouse.Warehouse:

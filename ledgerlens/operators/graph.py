@@ -135,5 +135,5 @@ def pagerank(edges: DataFrame, nodes: DataFrame, *, damping: float = 0.85,
         change, dangling = obs.get["change"], obs.get["dangling"]
         state = nxt.drop("_old")
         if change is None or change < tol:
-            break
-    return state.select("node", "rank")
+            return state.select("node", "rank")
+    raise RuntimeError(f"PageRank did not converge within {max_iter} iterations")

@@ -2,14 +2,9 @@
 
 A shuffle join sends every row of one key to one task, so a key holding a large
 share of the rows (a merchant receiving a tenth of all payments) becomes one
-oversized task. :func:`skew_split_lookup` finds the keys that hold more than an
-average partition's share, serves their rows from a broadcast of their few
-dimension rows, and joins all other rows with an ordinary shuffle join.
-
-Busy keys are found on a sample of about ``SAMPLE_ROWS`` key values. The sample
-only chooses the join path: every row is still joined, and a busy key the
-sample misses is merely joined the ordinary way. At most ``4 * partitions``
-keys are treated as busy, which bounds the broadcast dimension rows.
+oversized task. :func:`salted_lookup` counts the rows of each key, spreads the rows of
+busy keys over several salts, and repeats the few dimension rows of those keys
+once per salt, so that the lookup is still a single join.
 """
 
 from __future__ import annotations
@@ -18,32 +13,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.sizing import shuffle_partitions
-
-SAMPLE_ROWS = 200_000
-
-
-def busy_keys(df: DataFrame, key: str, partitions: int | None = None,
-              total: int | None = None, seed: int = 17) -> list:
-    """Keys estimated to hold more than 1/(2 * partitions) of the rows."""
-    n_parts = partitions or shuffle_partitions(df)
-    n = df.count() if total is None else total
-    if n == 0:
-        return []
-    fraction = min(1.0, SAMPLE_ROWS / n)
-    sample = df.select(key) if fraction >= 1.0 else df.select(key).sample(fraction, seed)
-    limit = n * fraction / (2 * n_parts)
-    rows = (sample.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > limit).orderBy(F.desc("_n")).limit(4 * n_parts).collect())
-    return [r[key] for r in rows]
-
-
-def skew_split_lookup(df: DataFrame, dim: DataFrame, key: str,
-                      partitions: int | None = None, total: int | None = None) -> DataFrame:
-    """Inner join of ``df`` with ``dim`` on ``key`` (``dim`` has one row per key)."""
-    hot = busy_keys(df, key, partitions, total)
-    if not hot:
-        return df.join(dim, key)
-    is_hot = F.col(key).isin(*hot)
-    busy_part = df.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key)
-    rest = df.filter(~is_hot).join(dim, key)
-    return busy_part.unionByName(rest)
+from ledgerlens.session import materialize
+
+
+def busy_keys(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """(key, _salts) of every key with more than half an average partition's rows.
+
+    There are at most ``2 * partitions`` of them, so the table can be broadcast.
+    """
+    total = df.count()
+    share = max(1, total // (2 * partitions))
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > share).select(key, F.ceil(F.col("_n") / share).alias("_salts"))
+
+
+def salted_lookup(df: DataFrame, dim: DataFrame, key: str, spread_by: str,
+                  counted: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+    """Inner join of ``df`` with ``dim`` on ``key`` (``dim`` has one row per key).
+
+    ``spread_by`` is a column of ``df`` whose values differ within a key, such as a
+    row id. ``counted`` holds the same keys as ``df`` where counting them there is
+    cheaper, because ``df`` is itself the result of a join.
+    """
+    busy = F.broadcast(materialize(busy_keys(df if counted is None else counted, key,
+                                             partitions or shuffle_partitions(df))))
+    salts = F.coalesce("_salts", F.lit(1)).cast("long")
+    rows = (df.join(busy, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+            .drop("_salts"))
+    copies = (dim.join(busy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+              .drop("_salts"))
+    return rows.join(copies, [key, "_salt"]).drop("_salt")

@@ -27,17 +27,48 @@ def transfer_cashout_chains(tx: DataFrame, window: int = CHAIN_WINDOW) -> DataFr
         "mule", F.col("transfer_step").cast("int"), F.col("cashout_step").cast("int"),
         "transfer_amount", "cashout_amount",
         (F.col("transfer_amount") == F.col("cashout_amount")).alias("same_amount"),
-        ((F.col("_tf") == 1) & (F.col("_cf") == 1)).alias("both_fraud"))
+        # NULL as soon as one label is missing, also next to a 0.
+        F.when(F.col("_tf").isNotNull() & F.col("_cf").isNotNull(),
+               (F.col("_tf") == 1) & (F.col("_cf") == 1)).alias("both_fraud"))
 
 
 TRANSFER_CASHOUT_CHAINS_SQL = f"""WITH {FACT_ROWS_SQL}
 SELECT t.nameDest AS mule, t.step AS transfer_step, c.step AS cashout_step,
        t.amount AS transfer_amount, c.amount AS cashout_amount,
-       t.amount = c.amount AS same_amount, (t.isFraud = 1 AND c.isFraud = 1) AS both_fraud
+       t.amount = c.amount AS same_amount, 
+       CASE WHEN t.isFraud IS NOT NULL AND c.isFraud IS NOT NULL
+            THEN t.isFraud = 1 AND c.isFraud = 1 END AS both_fraud
 FROM fact t JOIN fact c ON c.nameOrig = t.nameDest AND c.step BETWEEN t.step AND t.step + 24
 WHERE t.type = 'TRANSFER' AND c.type = 'CASH_OUT'"""
 
 
+def mule_accounts(tx: DataFrame, window: int = 3) -> DataFrame:
+    """Accounts that cash out an amount within ``window`` steps of receiving it.
+
+    Counts every pair of such a TRANSFER and CASH_OUT. Rows of one account, amount
+    and step are counted before the join, so repeated rows never multiply in it.
+    """
+    rows = fact_rows(tx)
+
+    def moves(kind: str, account: str, step: str, number: str) -> DataFrame:
+        return (rows.filter(F.col("type") == kind)
+                .groupBy(F.col(account).alias("account_name"), "amount", F.col("step").alias(step))
+                .agg(F.count(F.lit(1)).alias(number)))
+
+    received = moves("TRANSFER", "name_dest", "received", "n_in")
+    paid = moves("CASH_OUT", "name_orig", "paid", "n_out")
+    return (received.join(paid, ["account_name", "amount"])
+            .filter(F.col("paid").between(F.col("received"), F.col("received") + window))
+            .groupBy("account_name").agg(F.sum(F.col("n_in") * F.col("n_out")).alias("n_chains")))
+
+
+MULE_ACCOUNTS_SQL = f"""WITH {FACT_ROWS_SQL}
+SELECT t.nameDest AS account_name, count(*) AS n_chains
+FROM fact t JOIN fact c ON c.nameOrig = t.nameDest AND c.amount = t.amount
+     AND c.step BETWEEN t.step AND t.step + 3
+WHERE t.type = 'TRANSFER' AND c.type = 'CASH_OUT' GROUP BY 1"""
+
+
 def account_components(tx: DataFrame) -> DataFrame:
     """Accounts linked by exact-``TRANSFER`` rows, grouped into components."""
     edges = (fact_rows(tx).filter(F.col("type") == "TRANSFER")

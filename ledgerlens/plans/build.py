@@ -9,6 +9,7 @@ leaves the previously published warehouse as the one readers see.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,9 @@ from ledgerlens.plans import quality
 from ledgerlens.plans.warehouse import (Warehouse, account_names, account_type_of, dim_account,
                                         dim_account_type, dim_time, dim_transaction_type,
                                         fact_transactions)
-from ledgerlens.sources.files import new_version, publish, write_parquet
+from ledgerlens.sources.files import new_version, publish, read_published, write_parquet
+
+log = logging.getLogger(__name__)
 
 DIMENSIONS = ["dim_transaction_type", "dim_account_type", "dim_account", "dim_time"]
 
@@ -75,8 +78,11 @@ def build_warehouse(tx: DataFrame, root: str) -> BuildResult:
         part = getattr(written, name).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table"), "n_rows")
         sizes = part if sizes is None else sizes.unionByName(part)
+    reconciliation = quality.reconcile_counts(tx, written.fact_transactions)
+    compared = reconciliation.first()
+    log.info("%s: %d input rows, %d loaded", version, compared["source_rows"], compared["loaded_rows"])
     return BuildResult(version=version, sizes=sizes,
-                       reconciliation=quality.reconcile_counts(tx, written.fact_transactions),
+                       reconciliation=spark.createDataFrame([compared], reconciliation.schema),
                        violations=spark.createDataFrame(rows, violations.schema))
 
 
@@ -111,16 +117,24 @@ def merge_accounts(existing: DataFrame, batch_tx: DataFrame) -> DataFrame:
     return kept.unionByName(added)
 
 
-def merge_account_dimension(existing: DataFrame, batch_tx: DataFrame,
-                            dim_root: str) -> DataFrame:
-    """Merge ``batch_tx`` into the dimension and publish the result in place.
+def merge_account_dimension(batch_tx: DataFrame, dim_root: str) -> DataFrame:
+    """Merge ``batch_tx`` into the account dimension published under ``dim_root``.
 
-    The merged table is materialised in a new version of ``dim_root`` and then
-    published; the returned frame reads what was written.
+    A batch with new names publishes a new version in place of the old one; a batch
+    without any leaves the stored dimension as it is. Returns the stored rows with
+    ``is_new``, which is not part of the table.
     """
     spark = batch_tx.sparkSession
+    existing = read_published(spark, dim_root, "dim_account")
     merged = merge_accounts(existing, batch_tx)
+    known = existing.agg(F.coalesce(F.max("account_id"), F.lit(0))).first()[0]
+    if merged.filter("is_new").limit(1).count():
+        publish_dimension(merged.drop("is_new"), dim_root)
+    return read_published(spark, dim_root, "dim_account").withColumn("is_new", F.col("account_id") > known)
+
+
+def publish_dimension(accounts: DataFrame, dim_root: str) -> None:
+    """Write an account dimension and make it the one that readers of ``dim_root`` see."""
     version = new_version(dim_root)
-    write_parquet(merged, f"{version}/dim_account")
-    publish(spark, version)
-    return spark.read.parquet(f"{version}/dim_account")
+    write_parquet(accounts, f"{version}/dim_account")
+    publish(accounts.sparkSession, version)

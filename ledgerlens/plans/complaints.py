@@ -148,7 +148,7 @@ WHERE complaint_id IS NOT NULL GROUP BY complaint_id HAVING count(*) > 1"""
 
 def typed_complaints(kept: DataFrame) -> DataFrame:
     """Resolve the eight warehouse columns by name, coerce id and date, fill text."""
-    cols = resolve_columns(kept, schemas.COMPLAINT_ALIASES)
+    cols = resolve_columns(kept, schemas.COMPLAINT_SOURCES)
     out = cols.select(
         whole_number("complaint_id").alias("complaint_id"),
         lenient_date("date_received").alias("date_received"),

@@ -61,8 +61,7 @@ def transaction_measures(tx: DataFrame, anchor: str = "2019-01-01") -> DataFrame
         F.col("name_dest").startswith("M").alias("receiver_is_merchant"),
         F.when(F.col("type").isin("TRANSFER", "CASH_OUT"), "money_out")
         .when(F.col("type") == "CASH_IN", "money_in").otherwise("other").alias("flow"),
-        F.try_divide(F.col("amount"), F.col("oldbalance_org")).alias("share_of_balance"),
-        (F.exp(-0.5 * F.pow(y - 10.0, 2)) / F.sqrt(2 * F.pi())).alias("std_normal_at_log_amount"))
+        F.try_divide(F.col("amount"), F.col("oldbalance_org")).alias("share_of_balance"))
 
 
 TRANSACTION_MEASURES_SQL = f"""WITH {FACT_ROWS_SQL}
@@ -76,7 +75,5 @@ SELECT step, type, amount, sim_day, CAST(floor((step - 1) / 168) + 1 AS INTEGER)
        starts_with(nameDest, 'M') AS receiver_is_merchant,
        CASE WHEN type IN ('TRANSFER', 'CASH_OUT') THEN 'money_out'
             WHEN type = 'CASH_IN' THEN 'money_in' ELSE 'other' END AS flow,
-       CASE WHEN oldbalanceOrg <> 0 THEN amount / oldbalanceOrg END AS share_of_balance,
-       exp(-0.5 * pow(CASE WHEN amount > -1 THEN ln(1 + amount) END - 10.0, 2)) / sqrt(2 * pi())
-           AS std_normal_at_log_amount
+       CASE WHEN oldbalanceOrg <> 0 THEN amount / oldbalanceOrg END AS share_of_balance
 FROM fact"""

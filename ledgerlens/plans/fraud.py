@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.operators.keys import dense_ids
 from ledgerlens.operators.percentiles import approx_percentiles, exact_percentiles
+from ledgerlens.functions.simtime import hour_of_day
 from ledgerlens.plans.activity import FACT_ROWS_SQL, TYPE_IDS_SQL
 from ledgerlens.plans.warehouse import dim_transaction_type, fact_rows, with_type_names
 
@@ -298,3 +299,43 @@ UNION ALL SELECT 'median_amount_' || cls, median_amount, cls FROM s WHERE (SELEC
 UNION ALL SELECT 'p95_amount_' || cls, p95, cls FROM s WHERE (SELECT n FROM o) > 0
 UNION ALL SELECT 'p_fraud_given_type', 100.0 * count(CASE WHEN isFraud = 1 THEN 1 END) / nullif(count(isFraud), 0), type
           FROM fact GROUP BY type"""
+
+
+def _labelled(rows: DataFrame, *keys) -> DataFrame:
+    is_fraud = F.coalesce(F.col("is_fraud") == 1, F.lit(False))
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_count"), F.sum("amount").alias("total_amount"),
+        F.count_if(is_fraud).alias("fraud_count"),
+        F.sum(F.when(is_fraud, F.col("amount")).otherwise(0.0)).alias("fraud_amount")
+    ).withColumn("fraud_rate", F.col("fraud_count") / F.col("total_count"))
+
+
+def fraud_rate_by_hour(tx: DataFrame) -> DataFrame:
+    """Share of fraud among all rows of an hour of day and type, over all days."""
+    return _labelled(fact_rows(tx), hour_of_day().alias("hour_of_day"),
+                     F.col("type").alias("transaction_type_name")).drop("total_amount", "fraud_amount")
+
+
+FRAUD_RATE_BY_HOUR_SQL = f"""WITH {FACT_ROWS_SQL}
+SELECT CAST((step - 1) % 24 AS INTEGER) AS hour_of_day, type AS transaction_type_name,
+       count(*) AS total_count, count(*) FILTER (WHERE isFraud = 1) AS fraud_count,
+       count(*) FILTER (WHERE isFraud = 1) / count(*) AS fraud_rate
+FROM fact GROUP BY 1, 2"""
+
+
+def fraud_by_account_types(tx: DataFrame) -> DataFrame:
+    """Volume and fraud by the account types of sender and receiver."""
+    def kind(name: str):
+        return F.when(F.col(name).startswith("M"), "Merchant").otherwise("Customer")
+    return _labelled(fact_rows(tx), kind("name_orig").alias("sender_type"),
+                     kind("name_dest").alias("receiver_type"))
+
+
+FRAUD_BY_ACCOUNT_TYPES_SQL = f"""WITH {FACT_ROWS_SQL}
+SELECT CASE WHEN starts_with(nameOrig, 'M') THEN 'Merchant' ELSE 'Customer' END AS sender_type,
+       CASE WHEN starts_with(nameDest, 'M') THEN 'Merchant' ELSE 'Customer' END AS receiver_type,
+       count(*) AS total_count, sum(amount) AS total_amount,
+       count(*) FILTER (WHERE isFraud = 1) AS fraud_count,
+       coalesce(sum(amount) FILTER (WHERE isFraud = 1), 0) AS fraud_amount,
+       count(*) FILTER (WHERE isFraud = 1) / count(*) AS fraud_rate
+FROM fact GROUP BY 1, 2"""

@@ -45,15 +45,16 @@ def _missing_keys(fact: DataFrame, fk: str, dim: DataFrame, pk: str,
                   broadcast: bool) -> DataFrame:
     """One row: fact rows whose ``fk`` is NULL or absent from ``dim``.
 
-    Only the key column travels: the fact side is projected to ``fk`` before the
-    anti-join, and the dimension side to its distinct keys (broadcast after a size
-    check for the small dimensions, shuffled for the account dimension).
+    Fact rows are counted per key first, so only one row per key reaches the join,
+    however many rows a busy account has. Keys of small dimensions are
+    broadcast after a size check.
     """
     keys = dim.select(F.col(pk).alias("_pk")).distinct()
     if broadcast:
         keys = broadcast_if_small(keys)
-    return (fact.select(fk).join(keys, F.col(fk) == F.col("_pk"), "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations")))
+    counts = fact.groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.join(keys, F.col(fk) == F.col("_pk"), "left_anti")
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")))
 
 
 def _fk_counts(fact: DataFrame, dims: dict[str, DataFrame]) -> list[DataFrame]:
@@ -117,7 +118,7 @@ def constraint_violations(wh: Warehouse, spec=schemas.CONSTRAINTS) -> DataFrame:
     NULL; fk: rows with a non-NULL key absent from the referenced table.
     """
     tables = wh.tables()
-    parts = []
+    parts, checked = [], set()  # tables whose NULLs were counted, all in one scan
     for table, kind, col, ref_table, ref_col in spec:
         df = tables[table]
         name = f"{kind}:{col}"
@@ -126,14 +127,22 @@ def constraint_violations(wh: Warehouse, spec=schemas.CONSTRAINTS) -> DataFrame:
             agg = per_key.agg(F.coalesce(F.sum(F.when(F.col(col).isNull() | (F.col("_n") > 1),
                                                       F.col("_n"))), F.lit(0)).alias("v"))
         elif kind == "not_null":
-            agg = df.agg(F.count_if(F.col(col).isNull()).alias("v"))
+            if table in checked:
+                continue
+            checked.add(table)
+            columns = [c for t, k, c, _, _ in spec if (t, k) == (table, "not_null")]
+            nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+            parts.append(nulls.select(F.lit(table).alias("table"), F.inline(F.array(*[
+                F.struct(F.lit(f"not_null:{c}").alias("constraint"), F.col(c).alias("violations"))
+                for c in columns]))))
+            continue
         elif kind == "fk":
             ref = tables[ref_table].select(F.col(ref_col).alias("_ref")).distinct()
             if ref_table != "dim_account":
                 ref = broadcast_if_small(ref)
-            agg = (df.filter(F.col(col).isNotNull())
+            agg = (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
                    .join(ref, F.col(col) == F.col("_ref"), "left_anti")
-                   .agg(F.count(F.lit(1)).alias("v")))
+                   .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v")))
         else:
             raise ValueError(f"unknown constraint kind {kind!r}")
         parts.append(agg.select(F.lit(table).alias("table"), F.lit(name).alias("constraint"),

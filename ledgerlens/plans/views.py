@@ -13,8 +13,6 @@ directly on the tables:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,26 +25,12 @@ def with_time(fact: DataFrame, time: DataFrame) -> DataFrame:
     return fact.join(broadcast_if_small(time), "step")
 
 
-def with_type(fact: DataFrame, types: DataFrame, how: str = "inner") -> DataFrame:
-    """Fact rows with their type name; ``how="left"`` keeps facts of unknown type."""
-    return fact.join(broadcast_if_small(types), "transaction_type_id", how)
-
-
 def orphan_rows(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
     """Child rows whose key is NULL or matches no parent key."""
     keys = parent.select(F.col(pk).alias("_pk")).distinct()
     return child.join(keys, child[fk] == keys["_pk"], "left_anti")
 
 
-def distinct_keys(df: DataFrame, cols) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def append_rows(*dfs: DataFrame) -> DataFrame:
-    """Concatenate frames by column name."""
-    return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
 def sort_report(df: DataFrame, keys) -> DataFrame:
     """Ascending sort with NULL last, the order reports are read in."""
     return df.orderBy(*[F.asc_nulls_last(k) for k in keys])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.functions.columns import snake_case_columns
 from ledgerlens.functions.simtime import hour_of_day, sim_day, sim_week
-from ledgerlens.operators.joins import skew_split_lookup
+from ledgerlens.operators.joins import salted_lookup
 from ledgerlens.operators.keys import dense_ids
 from ledgerlens.operators.sizing import broadcast_if_small
 
@@ -97,10 +97,8 @@ def fact_transactions(tx: DataFrame, types: DataFrame, accounts: DataFrame) -> D
                               F.col("account_id").alias("sender_account_id"))
     receivers = accounts.select(F.col("account_name").alias("name_dest"),
                                 F.col("account_id").alias("receiver_account_id"))
-    n_rows = rows.count()
-    joined = skew_split_lookup(
-        skew_split_lookup(rows.join(type_ids, "type"), senders, "name_orig", total=n_rows),
-        receivers, "name_dest", total=n_rows)
+    sent = salted_lookup(rows.join(type_ids, "type"), senders, "name_orig", "transaction_id", rows)
+    joined = salted_lookup(sent, receivers, "name_dest", "transaction_id", rows)
     return joined.select(
         "transaction_id", F.col("transaction_type_id").cast("int"), F.col("step").cast("int"),
         "sender_account_id", "receiver_account_id", F.col("amount").cast("double"),

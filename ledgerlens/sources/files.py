@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 
 PUBLISHED_MARKER = "_PUBLISHED"
-NULL_TOKENS = ("NA", "N/A", "NaN", "nan", "NULL", "null", "")
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -29,7 +28,11 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | None = N
 
 
 def read_string_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with every column as text; quoted fields may span lines."""
+    """Header CSV with every column as text; quoted fields may span lines.
+
+    Such a file cannot be split, so one task reads each file: large exports should
+    arrive as many files.
+    """
     return (spark.read.option("header", True).option("multiLine", True)
             .option("quote", '"').option("escape", '"').option("inferSchema", False)
             .csv(path))

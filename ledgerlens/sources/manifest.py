@@ -23,7 +23,7 @@ def run_loads(spark: SparkSession, loads: dict[str, Callable[[], int]]) -> DataF
             rows.append((source, "ok", n, None))
         except Exception as exc:  # every failure is recorded, none is hidden
             message = f"{type(exc).__name__}: {exc}".strip() or type(exc).__name__
-            rows.append((source, "failed", None, message[:2000]))
+            rows.append((source, "failed", None, message))
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 

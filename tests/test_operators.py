@@ -232,14 +232,27 @@ def test_pagerank_matches_power_iteration(spark):
         assert got[x] == pytest.approx(r[idx[x]], rel=1e-8)
 
 
-def test_skew_split_lookup_matches_plain_join(spark):
-    from ledgerlens.operators.joins import busy_keys, skew_split_lookup
+def test_salted_lookup_matches_plain_join(spark):
+    from ledgerlens.operators.joins import busy_keys, salted_lookup
     rows = [("M1", i) for i in range(500)] + [(f"C{i}", i) for i in range(300)] + [("C5", 1)]
     df = spark.createDataFrame(rows, "k string, v int")
     dim = spark.createDataFrame([("M1", 1)] + [(f"C{i}", i + 2) for i in range(300)],
                                 "k string, id int")
-    assert busy_keys(df, "k", partitions=4) == ["M1"]
-    got = sorted(map(tuple, skew_split_lookup(df, dim, "k", partitions=4)
+    assert [tuple(r) for r in busy_keys(df, "k", partitions=4).collect()] == [("M1", 5)]
+    got = sorted(map(tuple, salted_lookup(df, dim, "k", "v", partitions=4)
                      .select("k", "v", "id").collect()))
     want = sorted(map(tuple, df.join(dim, "k").select("k", "v", "id").collect()))
     assert got == want
+
+
+def test_chain_labels_are_unknown_if_either_is(spark):
+    from ledgerlens import schemas
+    from ledgerlens.plans import accounts, warehouse
+    labels = [(None, 0), (None, 1), (None, None), (1, 0), (1, 1)]
+    rows = []
+    for k, (first, second) in enumerate(labels):
+        rows += [(1, "TRANSFER", 5.0 + k, f"C{k}", 5.0, 0.0, f"C1{k}", 0.0, 0.0, first, 0),
+                 (2, "CASH_OUT", 5.0 + k, f"C1{k}", 5.0, 0.0, "C9", 0.0, 0.0, second, 0)]
+    tx = warehouse.processed_transactions(spark.createDataFrame(rows, schemas.RAW_TRANSACTIONS))
+    got = {r["mule"]: r["both_fraud"] for r in accounts.transfer_cashout_chains(tx).collect()}
+    assert got == {"C10": None, "C11": None, "C12": None, "C13": False, "C14": True}

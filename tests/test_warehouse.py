@@ -82,7 +82,7 @@ def test_fraud_summary_edge_cases(spark):
 def _faulty_warehouse(spark, hand_tx):
     wh = warehouse.build_tables(hand_tx)
     fact = wh.fact_transactions
-    broken = fact.unionByName(fact.limit(1)).withColumn(   # a repeated id
+    broken = fact.unionByName(fact.filter("transaction_id = 1")).withColumn(   # a repeated id
         "is_fraud", F.when(F.col("transaction_id") == 2, None).otherwise(F.col("is_fraud")))
     broken = broken.withColumn("amount", F.when(F.col("transaction_id") == 3, -5.0)
                                .otherwise(F.col("amount")))
@@ -154,13 +154,17 @@ def test_account_merge_keeps_ids_and_is_idempotent(spark, hand_tx):
     existing = warehouse.dim_account(early)
     before = {r["account_name"]: r["account_id"] for r in existing.collect()}
     root = work_path(spark, "test-dim-account")
-    merged = build.merge_account_dimension(existing, late, root)
+    build.publish_dimension(existing, root)
+    merged = build.merge_account_dimension(late, root)
     rows = {r["account_name"]: (r["account_id"], r["is_new"]) for r in merged.collect()}
     for name, ident in before.items():
         assert rows[name] == (ident, False)
     new_ids = sorted(i for i, is_new in rows.values() if is_new)
     assert new_ids == list(range(len(before) + 1, len(rows) + 1))
-    again = build.merge_accounts(merged.drop("is_new"), late)
+    version = current_version(spark, root)
+    again = build.merge_account_dimension(late, root)
+    assert current_version(spark, root) == version
+    assert read_published(spark, root, "dim_account").columns == ["account_id", "account_name", "account_type_id"]
     assert again.filter("is_new").count() == 0
     assert {r["account_name"]: r["account_id"] for r in again.collect()} == \
         {k: v[0] for k, v in rows.items()}
