@@ -36,7 +36,9 @@ from ledgerlens.session import work_path
 # root of (all n-grams / slots); more slots suit a larger corpus.
 TABLE_BITS = 22
 _SLICES = 64
-_SIGNATURE_WORDS = 4
+# 64-bit words of the two parity signatures: the short one travels with index keys,
+# the long one, which also tells long texts apart, only with pairs.
+_SIGNATURES = {"signature": 4, "long_signature": 32}
 
 
 def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,18 +163,21 @@ def _describe(documents: DataFrame, doc_id: str, text: str, n: int, percent: int
                 grams, owner = shingles(block.column(text), n)
                 first = np.searchsorted(owner, np.arange(block.num_rows + 1))
                 level = classes.value[(grams >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
-                nodes, rare, cores, signatures, keys = [], [], [], [], []
+                nodes, rare, cores, keys = [], [], [], []
+                signatures: dict[str, list] = {name: [] for name in _SIGNATURES}
                 for start, end in zip(first[:-1], first[1:]):
                     part = grams[start:end]
                     if len(part) == 0:
                         nodes.append(identity(part)), rare.append(0), cores.append(0)
-                        signatures.append(None), keys.append([])
+                        keys.append([])
+                        for found in signatures.values():
+                            found.append(None)
                         continue
                     nodes.append(identity(part))
                     rare.append(int((level[start:end] == 0).sum() * 1000 // len(part)))
-                    odd = np.bincount((part & np.uint64(64 * _SIGNATURE_WORDS - 1)).astype(np.int64),
-                                      minlength=64 * _SIGNATURE_WORDS) & 1
-                    signatures.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                    for name, size in _SIGNATURES.items():
+                        odd = np.bincount((part % np.uint64(64 * size)).astype(np.int64), minlength=64 * size) & 1
+                        signatures[name].append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                     own, core = _index_keys(part, level[start:end], percent)
                     keys.append(own.view(np.int64))
                     cores.append(core)
@@ -181,19 +186,23 @@ def _describe(documents: DataFrame, doc_id: str, text: str, n: int, percent: int
                     "node": pa.array(nodes, pa.int64()),
                     "n_shingles": pa.array(np.diff(first), pa.int64()),
                     "rare": pa.array(rare, pa.int32()),
-                    "signature": pa.array(signatures, pa.list_(pa.int64())),
+                    **{name: pa.array(found, pa.list_(pa.int64())) for name, found in signatures.items()},
                     "core": pa.array(cores, pa.int32()),
                     "keys": pa.array(keys, pa.list_(pa.int64()))})
     return documents.select(doc_id, text).mapInArrow(
         describe, "doc_id long, node long, n_shingles long, rare int, signature array<long>,"
-                  " core int, keys array<long>")
+                  " long_signature array<long>, core int, keys array<long>")
 
 
-def _may_link(a: str, b: str, percent: int):
-    """False only if sizes or signatures prove that two sets cannot link."""
+def _may_link(a: str, b: str, percent: int, signature: str = "signature"):
+    """False only if sizes or signatures prove that two sets cannot link.
+
+    A bit of a signature is the parity of the n-grams that hash to it, so two
+    sets differ in at least as many n-grams as their signatures do in bits.
+    """
     size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    differ = sum((F.bit_count(F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i]))
-                  for i in range(_SIGNATURE_WORDS)), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"{a}.{signature}")[i].bitwiseXOR(F.col(f"{b}.{signature}")[i]))
+                  for i in range(_SIGNATURES[signature])), F.lit(0))
     return ((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
             & ((100 + percent) * differ <= (100 - percent) * (size_a + size_b)))
 
@@ -206,6 +215,8 @@ class _Join:
         self.spark, self.steps = spark, 0
         classes = spark.sparkContext.broadcast(frequency_classes(documents, text, n, TABLE_BITS))
         self.described = self.stored(_describe(documents, doc_id, text, n, percent, classes))
+        self.sets = self.stored(self.described.filter("node is not null").select(
+            "node", "n_shingles", "rare", *_SIGNATURES).dropDuplicates(["node"]))
 
     def stored(self, rows: DataFrame) -> DataFrame:
         self.steps += 1
@@ -224,7 +235,10 @@ class _Join:
     def linked(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of nodes whose full sets reach the threshold."""
         n, text, percent = self.n, self.text, self.percent
-        pairs = self.stored(pairs)
+        sizes = self.sets.select("node", "n_shingles", "long_signature")
+        pairs = self.stored(pairs.join(sizes.alias("s"), F.col("a") == F.col("s.node"))
+                            .join(sizes.alias("t"), F.col("b") == F.col("t.node"))
+                            .filter(_may_link("s", "t", percent, "long_signature")).select("a", "b"))
         needed = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                   .join(self.described.select("node", "doc_id"), "node")
                   .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
@@ -245,18 +259,17 @@ class _Join:
         sets = self.stored(
             self.documents.join(broadcast_if_small(needed.withColumnRenamed("doc_id", "_needed")),
                                 F.col(self.doc_id).eqNullSafe(F.col("_needed"))).select("node", text)
-            .mapInArrow(full, "node long, grams array<long>").dropDuplicates(["node"]))
+            .mapInArrow(full, "node long, grams array<long>"))
         both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
                 .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"))
         common = F.size(F.array_intersect("x", "y"))
         return self.stored(both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common))
-                           .select("a", "b"))
+                           .select("a", "b").distinct())
 
     def groups(self) -> DataFrame:
         """(node, component) of all sets with a link."""
         percent = self.percent
-        sets = self.stored(self.described.filter("node is not null")
-                           .select("node", "n_shingles", "signature", "rare").dropDuplicates(["node"]))
+        sets = self.sets
         rows = self.candidates()
         # The centre of a key is its set with the smallest share of rare n-grams:
         # of edited copies, the one closest to what they have in common.
@@ -266,9 +279,6 @@ class _Join:
             .select("key", F.col("centre.node").alias("b")))
         star = (rows.join(centre, "key").filter("node <> b")
                 .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-        star = (star.join(sets.alias("s"), F.col("a") == F.col("s.node"))
-                .join(sets.alias("t"), F.col("b") == F.col("t.node"))
-                .filter(_may_link("s", "t", percent)).select("a", "b"))
         star = self.linked(star)
         first = self.stored(connected_components(star, "a", "b"))
 
