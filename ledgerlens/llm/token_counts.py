@@ -68,6 +68,7 @@ class PrefixCounter:
         self.longest = max(map(len, self.number))
         self.special = sorted((t["content"] for t in described["added_tokens"]), key=len, reverse=True)
         self.known: dict[str, bytes] = {}
+        self.judged: dict[int, bool] = {}  # pairs of tokens met so far: can they be neighbours?
         self.latest: tuple[bytes, list[int], list[int]] = (b"", [0], [-1])
 
     def _adjacent(self, left: int, right: int) -> bool:
@@ -95,14 +96,22 @@ class PrefixCounter:
         before, counts, last = self.latest
         same = len(commonprefix((before, word)))
         counts, last = counts[:same + 1], last[:same + 1]
-        number, adjacent, longest = self.number.get, self._adjacent, self.longest
+        number, adjacent, longest, judged = self.number.get, self._adjacent, self.longest, self.judged
         for end in range(same + 1, len(word) + 1):
             for start in range(max(0, end - longest), end):
                 token = number(word[start:end])
-                if token is not None and (start == 0 or adjacent(last[start], token)):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
+                if token is None:
+                    continue
+                if start:
+                    pair = last[start] << 32 | token
+                    stays = judged.get(pair)
+                    if stays is None:
+                        stays = judged[pair] = adjacent(last[start], token)
+                    if not stays:
+                        continue
+                counts.append(counts[start] + 1)
+                last.append(token)
+                break
         self.latest = word, counts, last
         return counts
 
@@ -140,7 +149,7 @@ class PrefixCounter:
                 whole = int(self.steps(head).sum()) + 1
                 return np.concatenate([partial, [whole - int(partial.sum())], self.steps(tail)]).astype(np.int8)
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
+            self.known, self.judged = {}, {}
         known, parts = self.known, _PARTS.findall(text)
         for part in sorted(set(parts).difference(known)):
             known[part] = self._part(part)
