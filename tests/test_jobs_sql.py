@@ -16,6 +16,9 @@ from tests.conftest import data_root
 from tests.oracle import assert_same
 
 CASES = [
+    (jobs.mule_accounts, accounts.MULE_ACCOUNTS_SQL),
+    (jobs.fraud_rate_by_hour, fraud.FRAUD_RATE_BY_HOUR_SQL),
+    (jobs.fraud_by_account_types, fraud.FRAUD_BY_ACCOUNT_TYPES_SQL),
     (jobs.dim_transaction_type, warehouse.DIM_TRANSACTION_TYPE_SQL),
     (jobs.dim_account, warehouse.DIM_ACCOUNT_SQL),
     (jobs.dim_time, warehouse.DIM_TIME_SQL),
