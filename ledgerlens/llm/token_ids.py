@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.words import text_blocks
 from ledgerlens.operators.sizing import partitions_for
 
-# Words whose ids a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a Python worker remembers before it forgets those not in use; workers
+# stay alive between jobs, several to an executor, and a word takes about 300 bytes.
+REMEMBERED_WORDS = 400_000
 # What str.split() takes for white space and tokenizers do not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 _PLAIN_SPACE = re.compile(r"[ \t\n\r]+")
@@ -53,8 +55,8 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Encode unknown words of letters together, all others one by one."""
         letters = [w for w in words if w.isalpha()]
-        for start in range(0, len(letters), 200):
-            part = letters[start:start + 200]
+        for start in range(0, len(letters), 1000):
+            part = letters[start:start + 1000]
             ids = np.array(self.tokenizer.encode_batch_fast(
                 [" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.flatnonzero(self.ends[ids]) + 1
@@ -67,21 +69,22 @@ class WordEncoder:
             self.known[word] = np.array(found.ids, np.uint32).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        known = self.known
         split = [_PLAIN_SPACE.split(text) if any(c in text for c in _NOT_SPACE) else text.split()
                  for text in (text or "" for text in texts)]
-        new = set().union(*split).difference(known)
-        # Full stops and commas at the end of a word are tokens of their own.
-        stems = {word: word.rstrip(".,") for word in new}
+        words = set().union(*split)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {"": b""} | {w: self.known[w] for w in words if w in self.known}
+        known = self.known
+        new = words.difference(known)
+        # Punctuation at the end of a word is encoded apart from its letters.
+        stems = {word: word.rstrip(punctuation) for word in new}
         stems = {word: stem for word, stem in stems.items()
                  if stem != word and stem.isalpha() and stem.lower().isalpha()}
         parts = new.difference(stems).union(stems.values(), (w[len(s):] for w, s in stems.items()))
         self._learn([p for p in parts if p not in known])
         for word, stem in stems.items():
             known[word] = known[stem] + known[word[len(stem):]]
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32) for words in split]
+        return [np.frombuffer(b"".join(map(known.__getitem__, text)), np.uint32) for text in split]
 
 
 def _encoder(path: str) -> WordEncoder:
