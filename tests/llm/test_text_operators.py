@@ -65,6 +65,18 @@ def test_token_files_give_back_every_id(spark, documents, texts, nothing):
     assert token_ids.read_token_ids(spark, folder + "-none").count() == 0
 
 
+def test_encoder_forgets_without_changing_ids(texts, monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_WORDS", 50)
+    encoder = token_ids.WordEncoder(_tokenizer("word_bpe_49k.json"))
+    # Made up for the test: punctuation in all places, special tokens inside words.
+    odd = ["ok!! a$$$ b' c's d'' e_ f-. A'S IT'S' ''s", "</s>x x</s> ok[UNK] [UNK].", "İ! ǅ?! ª. x²! a.b, c.,;d;"]
+    for text in [*texts, *odd, *texts]:
+        expected = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert encoder.encode([text])[0].tolist() == expected
+    largest = max(len(set((text or "").split())) for text in [*texts, *odd])
+    assert len(encoder.known) <= 50 + 4 * largest
+
+
 def test_packing_covers_all_lengths():
     values = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1], np.uint32)
     for count in range(len(values) + 1):
