@@ -47,8 +47,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.size = max(vocabulary.values()) + 1
-        self.ends = np.zeros(self.size, bool)
+        size = max(vocabulary.values()) + 1
+        self.kind = np.dtype("<u2" if size <= 65536 else "<u4")
+        self.ends = np.zeros(size, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
@@ -58,17 +59,18 @@ class WordEncoder:
         for start in range(0, len(letters), 1000):
             part = letters[start:start + 1000]
             ids = np.array(self.tokenizer.encode_batch_fast(
-                [" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
+                [" ".join(part)], add_special_tokens=False)[0].ids, self.kind)
             ends = np.flatnonzero(self.ends[ids]) + 1
             if len(ends) == len(part):
-                raw, ends = ids.tobytes(), (4 * ends).tolist()
+                raw, ends = ids.tobytes(), (self.kind.itemsize * ends).tolist()
                 for word, a, b in zip(part, [0, *ends], ends):
                     self.known[word] = raw[a:b]
         rest = [w for w in words if w not in self.known]
         for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+            self.known[word] = np.array(found.ids, self.kind).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text, as numbers of :attr:`kind`."""
         split = [_PLAIN_SPACE.split(text) if any(c in text for c in _NOT_SPACE) else text.split()
                  for text in (text or "" for text in texts)]
         words = set().union(*split)
@@ -84,15 +86,22 @@ class WordEncoder:
         self._learn([p for p in parts if p not in known])
         for word, stem in stems.items():
             known[word] = known[stem] + known[word[len(stem):]]
-        return [np.frombuffer(b"".join(map(known.__getitem__, text)), np.uint32) for text in split]
+        return [np.frombuffer(b"".join(map(known.__getitem__, text)), self.kind) for text in split]
 
 
 def _encoder(path: str) -> WordEncoder:
+    """The encoder that this worker keeps from task to task."""
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
 
 
+def _forget_encoders() -> None:
+    """Free a worker's memory in the steps after encoding; idle workers live on for a
+    while, and with the words of them all an executor could run out of memory."""
+    _encoders.clear()
+
+
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """(control bytes, data bytes) of unsigned 32-bit values, least byte first."""
     values = np.ascontiguousarray(values, "<u4")
@@ -100,9 +109,10 @@ def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     control = np.zeros(-(-len(values) // 4) * 4, np.uint8)
     control[:len(values)] = extra
     control = control.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
-    used = np.arange(4) <= extra[:, None]
+    width = int(extra.max(initial=0)) + 1
+    used = np.arange(width) <= extra[:, None]
     return (np.bitwise_or.reduce(control, axis=1).tobytes(),
-            values.view(np.uint8).reshape(-1, 4)[used].tobytes())
+            values.view(np.uint8).reshape(-1, 4)[:, :width][used].tobytes())
 
 
 # Lengths in bytes of the four values that one control byte describes.
@@ -113,7 +123,8 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` values that :func:`pack` turned into these bytes."""
     lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
     out = np.zeros((count, 4), np.uint8)
-    out[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
+    width = int(lengths.max(initial=1))
+    out[:, :width][np.arange(width) < lengths[:, None]] = np.frombuffer(data, np.uint8)
     return out.view("<u4").reshape(-1)
 
 
@@ -130,15 +141,14 @@ def write_token_ids(documents: DataFrame, folder: str, tokenizer: str, *, end_id
 
     def encode(batches):
         encoder = _encoder(tokenizer)
+        end = np.array([end_id], encoder.kind).tobytes()
         for batch in batches:
             for block in text_blocks(batch, text):
                 ids = encoder.encode(block.column(text).to_pylist())
-                packed = [np.append(x, np.uint32(end_id)) for x in ids]
-                packed = [x.astype("<u2") if encoder.size <= 65536 else x for x in packed]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": block.column(doc_id).cast(pa.int64()),
-                    "n_ids": pa.array([len(x) for x in packed], pa.int64()),
-                    "raw": pa.array([x.tobytes() for x in packed], pa.binary())})
+                    "n_ids": pa.array([len(x) + 1 for x in ids], pa.int64()),
+                    "raw": pa.array([x.tobytes() + end for x in ids], pa.binary())})
 
     documents.select(doc_id, text).mapInArrow(
         encode, "doc_id long, n_ids long, raw binary").write.parquet(f"{folder}/encoded")
@@ -149,6 +159,7 @@ def write_token_ids(documents: DataFrame, folder: str, tokenizer: str, *, end_id
             yield np.frombuffer(raw, "<u2" if len(raw) == 2 * count else "<u4")
 
     def count(batches):
+        _forget_encoders()
         seen = np.zeros(0, np.int64)
         for batch in batches:
             for ids in values(batch):
@@ -173,6 +184,7 @@ def write_token_ids(documents: DataFrame, folder: str, tokenizer: str, *, end_id
     bounds = np.unique(encoded.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts))
 
     def shrink(batches):
+        _forget_encoders()
         for batch in batches:
             both = [pack(ranks.value[ids]) for ids in values(batch)]
             known = pc.fill_null(batch.column("doc_id"), np.iinfo(np.int64).min)
