@@ -29,11 +29,19 @@ def _materialize_with_fingerprint(edges: DataFrame) -> tuple[DataFrame, tuple]:
     return out, (got["n"], got["h1"], got["h2"])
 
 
+def _with_minimum(edges: DataFrame, key: str, value: str) -> DataFrame:
+    """``edges`` with ``_m``, the smallest ``value`` of each ``key``.
+
+    The minima are stored before they are joined back: adaptive execution splits the
+    rows of a hub over several tasks only if neither side of the join is an aggregate.
+    """
+    return edges.join(materialize(edges.groupBy(key).agg(F.min(value).alias("_m"))), key)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = both.groupBy("src").agg(F.min("dst").alias("_m"))
-    return (both.join(low, "src")
+    return (_with_minimum(both, "src", "dst")
             .filter(F.col("dst") > F.col("src"))
             .select(F.col("dst").alias("src"), F.least("src", "_m").alias("dst"))
             .distinct())
@@ -41,10 +49,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    low = oriented.groupBy("u").agg(F.min("v").alias("_m"))
-    joined = oriented.join(low, "u")
-    return (joined.select(F.col("v").alias("src"), F.col("_m").alias("dst"))
-            .unionByName(joined.select(F.col("u").alias("src"), F.col("_m").alias("dst")))
+    return (_with_minimum(oriented, "u", "v")
+            .select(F.explode(F.array("u", "v")).alias("src"), F.col("_m").alias("dst"))
             .filter(F.col("src") != F.col("dst"))
             .distinct())
 

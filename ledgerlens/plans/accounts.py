@@ -9,6 +9,7 @@ from ledgerlens.operators.bandjoin import band_join
 from ledgerlens.operators.graph import connected_components, pagerank
 from ledgerlens.plans.activity import FACT_ROWS_SQL
 from ledgerlens.plans.warehouse import fact_rows
+from ledgerlens.session import materialize
 
 CHAIN_WINDOW = 24
 
@@ -70,11 +71,15 @@ WHERE t.type = 'TRANSFER' AND c.type = 'CASH_OUT' GROUP BY 1"""
 
 
 def account_components(tx: DataFrame) -> DataFrame:
-    """Accounts linked by exact-``TRANSFER`` rows, grouped into components."""
+    """Accounts linked by exact-``TRANSFER`` rows, grouped into components.
+
+    The sizes are stored before they are joined back, so that adaptive execution can
+    split the accounts of a giant component over several tasks.
+    """
     edges = (fact_rows(tx).filter(F.col("type") == "TRANSFER")
              .select(F.col("name_orig").alias("src"), F.col("name_dest").alias("dst")))
-    labels = connected_components(edges)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    labels = materialize(connected_components(edges))
+    sizes = materialize(labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")))
     return labels.join(sizes, "component").select(
         F.col("node").alias("account_name"), "component", "component_size")
 

@@ -210,6 +210,31 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+def test_components_split_the_rows_of_a_hub(spark):
+    settings = {"spark.sql.adaptive.enabled": "true",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        hub = spark.range(1, 20001, numPartitions=8).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+        others = spark.range(30000, 30400, 2).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+        edges = hub.unionByName(others)
+        joined = graph._with_minimum(edges, "src", "dst")
+        assert joined.filter("src = 0 and _m = 1").count() == 20000
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        sizes = graph.connected_components(edges).groupBy("component").count()
+        assert {r["component"]: r["count"] for r in sizes.collect()} == {
+            0: 20001, **{k: 2 for k in range(30000, 30400, 2)}}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
 def test_pagerank_matches_power_iteration(spark):
     rng = random.Random(5)
     names = [f"A{i}" for i in range(60)]
