@@ -215,8 +215,9 @@ class _Join:
         self.spark, self.steps = spark, 0
         classes = spark.sparkContext.broadcast(frequency_classes(documents, text, n, TABLE_BITS))
         self.described = self.stored(_describe(documents, doc_id, text, n, percent, classes))
-        self.sets = self.stored(self.described.filter("node is not null").select(
-            "node", "n_shingles", "rare", *_SIGNATURES).dropDuplicates(["node"]))
+        self.sets = self.stored(self.described.filter("node is not null").groupBy("node").agg(
+            F.min("doc_id").alias("doc_id"),
+            *[F.first(c).alias(c) for c in ("n_shingles", "rare", *_SIGNATURES)]))
 
     def stored(self, rows: DataFrame) -> DataFrame:
         self.steps += 1
@@ -239,10 +240,8 @@ class _Join:
         pairs = self.stored(pairs.join(sizes.alias("s"), F.col("a") == F.col("s.node"))
                             .join(sizes.alias("t"), F.col("b") == F.col("t.node"))
                             .filter(_may_link("s", "t", percent, "long_signature")).select("a", "b"))
-        needed = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                  .join(self.described.select("node", "doc_id"), "node")
-                  .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-        needed = self.stored(needed)
+        needed = self.stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+                             .join(self.sets.select("node", "doc_id"), "node"))
 
         def full(batches):
             for batch in batches:
@@ -314,7 +313,9 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     """
     join = _Join(documents.select(doc_id, text), doc_id, text, n, percent)
     members = join.described.select("doc_id", "node", "n_shingles")
-    grouped = (members.join(join.groups(), "node", "left")
+    # Stored first: adaptive execution splits a large group of equal texts over several
+    # tasks only if the other side of the join is no aggregate.
+    grouped = (members.join(join.stored(join.groups()), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     grouped = join.stored(grouped.select("doc_id", "n_shingles", "component"))
     smallest = join.stored(grouped.filter("component is not null")
