@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import text_blocks
 
-# Steps of distinct words that a Python worker remembers before it starts anew.
+# Steps of distinct words that a Python worker collects before it forgets those that it
+# has not met since the last time; it holds up to twice as many.
 REMEMBERED_WORDS = 600_000
 
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -65,11 +66,13 @@ class PrefixCounter:
             self.merged[pair] = len(self.halves)
             self.number.setdefault(raw(left) + raw(right), len(self.halves))
             self.halves.append(pair)
-        self.longest = max(map(len, self.number))
+        # Tokens, and -1 for what only begins a token.
+        self.begun = {token[:end]: -1 for token in self.number for end in range(1, len(token))} | self.number
         self.special = sorted((t["content"] for t in described["added_tokens"]), key=len, reverse=True)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.judged: dict[int, bool] = {}  # pairs of tokens met so far: can they be neighbours?
-        self.latest: tuple[bytes, list[int], list[int]] = (b"", [0], [-1])
+        self.latest: tuple[bytes, list[int], list[int], list[int]] = (b"", [0], [-1], [0])
 
     def _adjacent(self, left: int, right: int) -> bool:
         """Whether merging leaves these two tokens next to each other.
@@ -93,26 +96,31 @@ class PrefixCounter:
     def byte_counts(self, word: bytes) -> list[int]:
         """Tokens of each prefix of ``word``, in bytes, from the empty one on."""
         # What the word counted before has in common with this one need not be redone.
-        before, counts, last = self.latest
+        before, counts, last, lowest = self.latest
         same = len(commonprefix((before, word)))
-        counts, last = counts[:same + 1], last[:same + 1]
-        number, adjacent, longest, judged = self.number.get, self._adjacent, self.longest, self.judged
+        counts, last, lowest = counts[:same + 1], last[:same + 1], lowest[:same + 1]
+        begun, judged, low = self.begun.get, self.judged, lowest[-1]
         for end in range(same + 1, len(word) + 1):
-            for start in range(max(0, end - longest), end):
-                token = number(word[start:end])
-                if token is None:
-                    continue
-                if start:
+            # No token that starts before ``low`` reaches this far or farther.
+            while (token := begun(word[low:end])) is None:
+                low += 1
+            start = low
+            while True:
+                if token is not None and token >= 0:
+                    if not start:
+                        break
                     pair = last[start] << 32 | token
                     stays = judged.get(pair)
                     if stays is None:
-                        stays = judged[pair] = adjacent(last[start], token)
-                    if not stays:
-                        continue
-                counts.append(counts[start] + 1)
-                last.append(token)
-                break
-        self.latest = word, counts, last
+                        stays = judged[pair] = self._adjacent(last[start], token)
+                    if stays:
+                        break
+                start += 1
+                token = begun(word[start:end])
+            counts.append(counts[start] + 1)
+            last.append(token)
+            lowest.append(low)
+        self.latest = word, counts, last, lowest
         return counts
 
     def char_counts(self, word: str) -> list[int]:
@@ -149,10 +157,12 @@ class PrefixCounter:
                 whole = int(self.steps(head).sum()) + 1
                 return np.concatenate([partial, [whole - int(partial.sum())], self.steps(tail)]).astype(np.int8)
         if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.judged = {}, {}
-        known, parts = self.known, _PARTS.findall(text)
+            self.known, self.older = {}, self.known
+        if len(self.judged) > REMEMBERED_WORDS:
+            self.judged = {}
+        known, older, parts = self.known, self.older, _PARTS.findall(text)
         for part in sorted(set(parts).difference(known)):
-            known[part] = self._part(part)
+            known[part] = older.get(part) or self._part(part)
         return np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int8)
 
 
