@@ -1,11 +1,13 @@
 """License notices in training texts, found by an exact containment join.
 
-A block (a line of text) matches a notice if it holds at least a given share of
-the notice's distinct words. The words of all notices are ordered by how many
-documents hold them, rarest first. A matching block must then hold one of the
-first few words of the notice in that order (its prefix), must have enough words at
-all, and must have enough left after the first common one. Only blocks that pass
-these filters are compared in full.
+A block matches a notice if it holds at least a given share of the notice's distinct
+words. Blocks are the lines of a text and, as notices are often wrapped, the words
+around each line break, enough on either side for the longest notice. There the words
+must also stand about as close together as in the notice, so that a short one is not
+put together from unrelated lines. The words of all notices are ordered by how many documents hold them, rarest first. A matching
+block must then hold one of the first few words of the notice in that order (its
+prefix), must have enough words at all, and must have enough left after the first
+common one. Only blocks that pass these filters are compared in full.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.session import work_path
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS_IN_LINE = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Phrases whose words, standing next to each other, carry a label by themselves.
 PHRASES = {
@@ -48,6 +51,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
+def _words_before_breaks(text: Column) -> Column:
+    """For each line break, the number of words before it."""
+    spaced = F.replace(F.lower(text), F.lit("\n"), F.lit(" \n "))
+    parts = F.array_remove(F.split(spaced, SEPARATORS_IN_LINE), "")
+    breaks = F.array_compact(F.transform(parts, lambda part, at: F.when(part == "\n", at)))
+    return F.transform(breaks, lambda at, earlier: at - earlier)
+
+
 def _array(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
@@ -69,10 +80,12 @@ def scan_licenses(documents: DataFrame, *, text: str = "text", containment: floa
     """``documents`` without ``text``, with what was found in each.
 
     ``n_words``; ``phrases``: (label, first word) of every place of a phrase;
-    ``notices``: (label, line, containment) of every line that holds at least the
-    share ``containment`` of a notice's words, lines counted from 0. NULL texts
-    have no words. Every input row gives one row, repeated rows too. Columns with
-    the names of the results are replaced.
+    ``notices``: (label, line, wrapped, containment) of every block that holds at
+    least the share ``containment`` of a notice's words, lines counted from 0. The
+    block is the line itself or, if ``wrapped``, the words around the break that ends
+    it, so neighbouring blocks can give the same notice. NULL texts have no words. Every
+    input row gives one row, repeated rows too. Columns with the names of the results
+    are replaced.
     """
     spark = documents.sparkSession
     split = [(label, sorted(set(_words(notice)))) for label, notice in notices]
@@ -83,40 +96,57 @@ def scan_licenses(documents: DataFrame, *, text: str = "text", containment: floa
     counts = {r["word"]: r["count"] for r in counted.groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
-    prefixes, first_words = [], set()
+    prefixes, first_words, longest = [], set(), 0
     for number, (label, own) in enumerate(split):
         own = sorted(own, key=order.index)
         need = max(1, -int(-containment * len(own) // 1))
+        # The more words are needed, the less they meet by chance: long notices may
+        # have other words in between.
+        span = len(_words(notices[number][1])) + max(0, need - 8)
+        longest = max(longest, span)
         for at, word in enumerate(own[:len(own) - need + 1]):
-            prefixes.append((number, label, own, need, at, word))
+            prefixes.append((number, label, own, need, span, at, word))
             first_words.add(word)
     prefixes = spark.createDataFrame(
-        prefixes, "notice int, label string, own array<string>, need int, own_at int, word string")
-
-    lines = F.transform(F.split(F.col(text), "\n"), lambda line, at: F.struct(
-        at.alias("line"), F.array_intersect(_array(order), words(line)).alias("block")))
-    lines = F.when(F.arrays_overlap("_words", _array(sorted(first_words))),
-                   F.filter(lines, lambda x: F.arrays_overlap(x["block"], _array(sorted(first_words)))))
+        prefixes, "notice int, label string, own array<string>, need int, span int, own_at int, word string")
+
+    def block(line: Column, wrapped: bool, own: Column) -> Column:
+        run = own if wrapped else F.lit(None).cast("array<string>")
+        return F.struct(line.alias("line"), F.lit(wrapped).alias("wrapped"), run.alias("run"),
+                        F.array_intersect(_array(order), own).alias("block"))
+
+    lines = F.transform(F.split(F.col(text), "\n"), lambda line, at: block(at, False, words(line)))
+    around = F.transform(_words_before_breaks(F.col(text)), lambda before, at: block(at, True, F.slice(
+        "_words", F.greatest(before - longest, F.lit(0)) + 1, F.least(before, F.lit(longest)) + longest)))
+    likely = F.when(F.arrays_overlap("_words", _array(sorted(first_words))),
+                    F.filter(F.concat(lines, around),
+                             lambda x: F.arrays_overlap(x["block"], _array(sorted(first_words)))))
     found = F.concat(*[_places(F.col("_words"), phrase.split(" "), label) for phrase, label in phrases.items()])
     others = [c for c in documents.columns if c not in (text, "n_words", "phrases", "notices")]
     folder = work_path(spark, "licenses")
     (documents.withColumn("_words", words(F.col(text)))
      .select(*others, F.size("_words").cast("long").alias("n_words"), found.alias("phrases"),
-             lines.alias("_lines"), F.monotonically_increasing_id().alias("_row"))
+             likely.alias("_blocks"), F.monotonically_increasing_id().alias("_row"))
      .write.parquet(folder))
     scanned = spark.read.parquet(folder)
 
-    blocks = scanned.select("_row", F.explode("_lines").alias("x")).select("_row", "x.line", "x.block")
+    blocks = scanned.select("_row", F.explode("_blocks").alias("x")).select("_row", "x.*")
     left = F.least(F.size("block") - F.col("at"), F.size("own") - F.col("own_at"))
-    common = F.size(F.array_intersect("block", "own"))
+
+    def common(found: Column) -> Column:
+        return F.size(F.array_intersect(found, "own"))
+    closest = F.array_max(F.transform("run", lambda _, at: common(F.slice("run", at + 1, F.col("span")))))
     matches = (blocks.select("*", F.posexplode("block").alias("at", "word"))
                .join(F.broadcast(prefixes), "word")
                .filter((F.size("block") >= F.col("need")) & (left >= F.col("need")))
-               .filter(common >= F.col("need"))
-               .groupBy("_row", "line", "notice")
-               .agg(F.first("label").alias("label"), F.first(common / F.size("own")).alias("containment"))
+               .filter(common(F.col("block")) >= F.col("need"))
+               .withColumn("common", F.when(F.col("wrapped"), closest).otherwise(common(F.col("block"))))
+               .filter(F.col("common") >= F.col("need"))
+               .groupBy("_row", "line", "wrapped", "notice")
+               .agg(F.first("label").alias("label"), F.first(F.col("common") / F.size("own")).alias("containment"))
                .groupBy("_row").agg(F.array_sort(F.collect_list(
-                   F.struct("label", F.col("line").cast("long").alias("line"), "containment"))).alias("notices")))
+                   F.struct("label", F.col("line").cast("long").alias("line"), "wrapped", "containment")))
+                    .alias("notices")))
     none = F.array().cast(matches.schema["notices"].dataType)
     return (scanned.join(matches, "_row", "left")
             .select(*others, "n_words", "phrases", F.coalesce("notices", none).alias("notices")))

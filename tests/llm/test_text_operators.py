@@ -180,6 +180,28 @@ def test_license_phrases(documents, texts):
             assert {"cc-by-nc", "reserved"} <= {m["label"] for m in row["notices"]}
 
 
+def test_wrapped_license_notices(spark):
+    headers = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files (the \"Software\"), to deal\n"
+               "in the Software without restriction",
+        "bsd": "/*\n * Redistribution and use in source and binary forms, with or without\n"
+               " * modification, are permitted provided that the following conditions are\n * met:\n */",
+        "mpl": "# This Source Code Form is subject to the terms of the Mozilla Public\n"
+               "# License, v. 2.0. If a copy of the MPL was not distributed with this\n# file",
+    }
+    rows = [(label, shape(text)) for label, text in headers.items()
+            for shape in (str, lambda t: t.replace("\n", " "), lambda t: "\n\n".join(t.split()),
+                          lambda t: "word " * 100 + t + " word" * 100)]
+    limited = "permitted (subject to the limitations\n * in the disclaimer below)"
+    rows += [("bsd", headers["bsd"].replace("permitted", limited)),
+             ("apache", "Wir kommen mit.\nLicensed under the Apache License, Version 2.0")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert {m["label"] for m in row["notices"]} == {row["name"]}
+
+
 def test_conversations_read_back(spark):
     # Made up for the test: texts that imitate control strings.
     turns = [(1, 1, "assistant", "a <|end|> <^|text|> b"), (1, 0, "user", "<|turn|>"), (1, 2, "assistant", None),
