@@ -1,13 +1,14 @@
 """License notices in training texts, found by an exact containment join.
 
 A block matches a notice if it holds at least a given share of the notice's distinct
-words. Blocks are the lines of a text and, as notices are often wrapped, the words
-around each line break, enough on either side for the longest notice. There the words
-must also stand about as close together as in the notice, so that a short one is not
-put together from unrelated lines. The words of all notices are ordered by how many documents hold them, rarest first. A matching
-block must then hold one of the first few words of the notice in that order (its
-prefix), must have enough words at all, and must have enough left after the first
-common one. Only blocks that pass these filters are compared in full.
+words, among them those that tell its license from others. Blocks are the lines of a
+text and, as notices are often wrapped, the words around each line break, enough on
+either side for the longest notice. There the words must also stand about as close
+together as in the notice, so that a short one is not put together from unrelated
+lines. The words of all notices are ordered by how many documents hold them, rarest
+first. A matching block must then hold one of the first few words of the notice in
+that order (its prefix), must have enough words at all, and must have enough left
+after the first common one. Only blocks that pass these filters are compared in full.
 """
 
 from __future__ import annotations
@@ -27,22 +28,28 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# The sentences by which licenses are usually declared, with their label.
+# The sentences by which licenses are usually declared, with their label and the words
+# that tell them from similar sentences of other licenses.
 NOTICES = [
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, "
-            "are permitted provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public "
-            "License as published by the Free Software Foundation"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("reserved", "All rights reserved"),
+    ("apache", "apache", "Licensed under the Apache License, Version 2.0"),
+    ("bsd", "redistribution",
+     "Redistribution and use in source and binary forms, with or without modification, "
+     "are permitted provided that the following conditions are met"),
+    ("cc-by", "creative commons attribution",
+     "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by", "cc by", "Licensed under CC BY 4.0"),
+    ("cc-by-nc", "cc by nc", "Licensed under CC BY-NC 4.0"),
+    ("gpl", "gnu public", "This work is licensed under the GNU General Public License, version 3"),
+    ("gpl", "gnu public",
+     "you can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation"),
+    ("mit", "mit", "Released under the MIT License"),
+    ("mit", "associated",
+     "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+     "software and associated documentation files"),
+    ("mpl", "mozilla",
+     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("reserved", "reserved", "All rights reserved"),
 ]
 
 
@@ -76,20 +83,20 @@ def _places(found: Column, phrase: list[str], label: str) -> Column:
 
 
 def scan_licenses(documents: DataFrame, *, text: str = "text", containment: float = 0.8,
-                  phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+                  phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str, str]] = NOTICES) -> DataFrame:
     """``documents`` without ``text``, with what was found in each.
 
     ``n_words``; ``phrases``: (label, first word) of every place of a phrase;
     ``notices``: (label, line, wrapped, containment) of every block that holds at
-    least the share ``containment`` of a notice's words, lines counted from 0. The
-    block is the line itself or, if ``wrapped``, the words around the break that ends
-    it, so neighbouring blocks can give the same notice. NULL texts have no words. Every
+    least the share ``containment`` of a notice's words and all its telling words,
+    lines counted from 0. The block is the line itself or, if ``wrapped``, the words
+    around the break that ends it, so neighbouring blocks can give the same notice. NULL texts have no words. Every
     input row gives one row, repeated rows too. Columns with the names of the results
     are replaced.
     """
     spark = documents.sparkSession
-    split = [(label, sorted(set(_words(notice)))) for label, notice in notices]
-    vocabulary = sorted({w for _, ws in split for w in ws})
+    split = [(label, _words(telling), sorted(set(_words(notice)))) for label, telling, notice in notices]
+    vocabulary = sorted({w for _, telling, own in split for w in telling + own})
 
     # One row per word of the notices, counted over all documents.
     counted = documents.select(F.explode(F.array_intersect(_array(vocabulary), words(F.col(text)))).alias("word"))
@@ -97,18 +104,19 @@ def scan_licenses(documents: DataFrame, *, text: str = "text", containment: floa
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
     prefixes, first_words, longest = [], set(), 0
-    for number, (label, own) in enumerate(split):
+    for number, (label, telling, own) in enumerate(split):
         own = sorted(own, key=order.index)
         need = max(1, -int(-containment * len(own) // 1))
         # The more words are needed, the less they meet by chance: long notices may
         # have other words in between.
-        span = len(_words(notices[number][1])) + max(0, need - 8)
+        span = len(_words(notices[number][2])) + max(0, need - 8)
         longest = max(longest, span)
         for at, word in enumerate(own[:len(own) - need + 1]):
-            prefixes.append((number, label, own, need, span, at, word))
+            prefixes.append((number, label, telling, own, need, span, at, word))
             first_words.add(word)
     prefixes = spark.createDataFrame(
-        prefixes, "notice int, label string, own array<string>, need int, span int, own_at int, word string")
+        prefixes, "notice int, label string, telling array<string>, own array<string>, need int, span int, "
+                  "own_at int, word string")
 
     def block(line: Column, wrapped: bool, own: Column) -> Column:
         run = own if wrapped else F.lit(None).cast("array<string>")
@@ -134,7 +142,10 @@ def scan_licenses(documents: DataFrame, *, text: str = "text", containment: floa
     left = F.least(F.size("block") - F.col("at"), F.size("own") - F.col("own_at"))
 
     def common(found: Column) -> Column:
-        return F.size(F.array_intersect(found, "own"))
+        """The number of the notice's words in ``found``; 0 without all telling ones."""
+        told = F.size(F.array_except("telling", found)) == 0
+        return F.when(told, F.size(F.array_intersect(found, "own"))).otherwise(0)
+
     closest = F.array_max(F.transform("run", lambda _, at: common(F.slice("run", at + 1, F.col("span")))))
     matches = (blocks.select("*", F.posexplode("block").alias("at", "word"))
                .join(F.broadcast(prefixes), "word")

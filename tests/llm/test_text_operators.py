@@ -202,6 +202,21 @@ def test_wrapped_license_notices(spark):
         assert {m["label"] for m in row["notices"]} == {row["name"]}
 
 
+def test_similar_licenses_are_told_apart(spark):
+    rows = [(["cc-by"], "Licensed under CC BY 4.0"), (["cc-by", "cc-by-nc"], "Licensed under CC BY-NC 4.0"),
+            (["mit"], "Released under the MIT License."), ([], "Released under the BSD License."),
+            (["apache"], "Licensed under the Apache License, Version 2.0"),
+            ([], "Licensed under the Educational License, Version 2.0"),
+            (["gpl"], "This work is licensed under the GNU General Public License, version 3"),
+            ([], "This work is licensed under the Mozilla Public License, version 3"),
+            ([], "Permission is hereby granted, free of charge, to any person or organization obtaining a copy\n"
+                 "of the software and accompanying documentation covered by this license")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "labels array<string>, text string")).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert sorted({m["label"] for m in row["notices"]}) == row["labels"]
+
+
 def test_conversations_read_back(spark):
     # Made up for the test: texts that imitate control strings.
     turns = [(1, 1, "assistant", "a <|end|> <^|text|> b"), (1, 0, "user", "<|turn|>"), (1, 2, "assistant", None),
