@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.rows import numbered
 from ledgerlens.operators.sizing import partitions_for
 from ledgerlens.session import work_path
 
@@ -84,7 +85,7 @@ def _moment(knots: Knots, share: Column) -> Column:
 
 def curriculum(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                source: str = "source", schedules: Callable[[list], dict] = by_turn,
-               amount: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+               amount: float = 1.5, most: float = 2.0, seed: int = 0, row: str | None = None) -> DataFrame:
     """(doc_id, source, size, source_size, target, moments) of every document.
 
     ``schedules`` gives each source its schedule. The mix holds ``amount`` times the
@@ -93,15 +94,17 @@ def curriculum(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     the mix leaves the document out. Each source's words differ from its ``target``
     by less than one document. The result does not depend on partitioning. NULL
     and empty texts have size 0 and are read as often as their neighbours. Repeated
-    rows count each; NULL sources form one source; other columns are ignored.
+    rows count each; NULL sources form one source; other columns are ignored. If
+    ``row`` names a column that numbers the rows, the result has it too, as ``row``.
 
     One row per source goes to the driver; documents never do.
     """
     spark = documents.sparkSession
     folder = work_path(spark, "curriculum")
-    order = ["source", "turn", "doc_id", "size"]
+    order = ["source", "turn", "doc_id", "size", *(["content", "row"] if row else [])]
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                            word_count(text).alias("size"), F.xxhash64(F.lit(seed), doc_id).alias("turn"))
+                            word_count(text).alias("size"), F.xxhash64(F.lit(seed), doc_id).alias("turn"),
+                            *([F.xxhash64(text).alias("content"), F.col(row).alias("row")] if row else []))
     (rows.repartitionByRange(partitions_for(rows), *order).sortWithinPartitions(*order)
      .withColumn("part", F.spark_partition_id()).write.parquet(folder))
     rows = spark.read.parquet(folder)
@@ -119,7 +122,7 @@ def curriculum(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         [(s, sizes[s], targets[s], kinds.index(list(knots[s]))) for s in sizes],
         "s string, source_size long, target double, kind int")
 
-    inside = Window.partitionBy("part", "source").orderBy("turn", "doc_id", "size").rowsBetween(
+    inside = Window.partitionBy("part", "source").orderBy(*order[1:]).rowsBetween(
         Window.unboundedPreceding, -1)
     rows = (rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
             .join(F.broadcast(parts), (F.col("part") == F.col("p")) & F.col("source").eqNullSafe(F.col("s")))
@@ -138,18 +141,18 @@ def curriculum(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         return found
 
     return rows.select("doc_id", "source", "size", "source_size", "target",
-                       F.transform(reads, moment).alias("moments"))
+                       F.transform(reads, moment).alias("moments"), *(["row"] if row else []))
 
 
 def mixed_documents(documents: DataFrame, *, doc_id: str = "doc_id", **options) -> DataFrame:
     """The rows of ``documents`` in training order, each as often as it is read.
 
-    Options are those of :func:`curriculum`. Rows that repeat an id are all read at
-    the moments of one of them. The rows are range-partitioned and sorted by moment.
+    Options are those of :func:`curriculum`. Rows that repeat an id or have none are
+    read at their own moments. The rows are range-partitioned and sorted by moment.
     """
-    plan = curriculum(documents, doc_id=doc_id, **options)
-    plan = plan.groupBy(F.col("doc_id").alias("_plan_id")).agg(F.min("moments").alias("_moments"))
-    read = (documents.join(plan, F.col(doc_id).eqNullSafe(F.col("_plan_id")))
-            .withColumn("_moment", F.explode("_moments")))
+    stored = numbered(documents, "_row")
+    plan = curriculum(stored, doc_id=doc_id, row="_row", **options)
+    plan = plan.select(F.col("row").alias("_row"), F.col("moments").alias("_moments"))
+    read = stored.join(plan, "_row").withColumn("_moment", F.explode("_moments"))
     return (read.repartitionByRange(partitions_for(documents), "_moment", doc_id)
             .sortWithinPartitions("_moment", doc_id).select(*documents.columns))

@@ -162,6 +162,15 @@ def test_mix_meets_its_targets(documents, texts, nothing):
     assert mixing.mixed_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_mix_reads_rows_without_ids_of_their_own(spark, doc_id):
+    rows = spark.createDataFrame([(doc_id, f"text {k}", "a", "") for k in range(40)], DOCUMENTS)
+    read = [r["text"] for r in mixing.mixed_documents(rows, amount=0.5).collect()]
+    assert len(read) == len(set(read)) == 20
+    again = [r["text"] for r in mixing.mixed_documents(rows.repartition(3), amount=0.5).collect()]
+    assert sorted(again) == sorted(read)
+
+
 def test_shards_are_equal_and_reproducible(documents, texts, nothing):
     def places(rows):
         return {r["doc_id"]: (r["shard"], r["slot"]) for r in sharding.shard_documents(rows, shards=7).collect()}
