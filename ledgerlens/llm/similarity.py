@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.rows import numbered
 from ledgerlens.llm.words import NOT_SPACE, mix, text_blocks, word_hashes
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.operators.sizing import broadcast_if_small
@@ -326,12 +327,15 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
 
 def keep_one_per_group(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                        n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those whose group holds a document with a smaller id.
+    """One document of each group: that with the smallest id, NULL last.
 
-    Texts without words and rows with a NULL id stay. Rows that repeat an id stay
-    or go together.
+    Of rows that repeat the smallest id, or that all have none, the first stored one
+    stays. Texts without words all stay.
     """
-    groups = similar_groups(documents, doc_id=doc_id, text=text, n=n, percent=percent)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select(
-        F.col("doc_id").alias(doc_id)).distinct()
-    return documents.join(copies, doc_id, "left_anti")
+    stored = numbered(documents, "_row")
+    groups = similar_groups(stored, doc_id="_row", text=text, n=n, percent=percent)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.col("_row").alias("_row")))
+    kept = (stored.select("_row", F.col(doc_id)).join(groups, "_row")
+            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
+    return stored.join(kept, "_row", "left_semi").select(*documents.columns)

@@ -118,6 +118,17 @@ def test_near_duplicates(spark, documents, texts, nothing):
     assert similarity.similar_groups(nothing).count() == 0
 
 
+def test_one_row_stays_of_each_group(spark, documents, texts):
+    same, other = "the same text in several rows", "another text that has no id at all"
+    rows = [(4, same), (4, same), (None, same), (9, same), (None, other), (None, other), (5, None), (5, None), (3, "")]
+    rows = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in similarity.keep_one_per_group(rows).collect()]
+    assert sorted(kept, key=str) == sorted([(4, same), (None, other), (5, None), (5, None), (3, "")], key=str)
+    groups = brute.components(list(enumerate(texts)), 5, 80)
+    assert sorted(r["doc_id"] for r in similarity.keep_one_per_group(documents).collect()) == \
+        sorted(i for i, (_, component) in groups.items() if i == component)
+
+
 @pytest.mark.parametrize("frequent", [False, True])
 def test_index_keys_never_miss_a_similar_pair(frequent):
     draw = np.random.default_rng(1)
