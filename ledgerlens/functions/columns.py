@@ -44,10 +44,12 @@ def resolve_columns(df: DataFrame, targets: dict[str, str]) -> DataFrame:
     """Select the source column of each target (target -> source name).
 
     Names match if they are equal once trimmed, in lower case and with ``_`` for
-    spaces; of several matching columns the leftmost is taken. Other columns are
-    dropped. One error lists all targets without a source.
+    spaces; of several matching columns the leftmost is taken. Where no column
+    matches, ``-`` counts as ``_`` too. Other columns are dropped. One error lists all
+    targets without a source.
     """
-    present = {normalize_header(c): c for c in reversed(df.columns)}
+    present = {normalize_header(c).replace("-", "_"): c for c in reversed(df.columns)}
+    present |= {normalize_header(c): c for c in reversed(df.columns)}
     missing = [target for target, source in targets.items() if source not in present]
     if missing:
         raise MissingColumnsError(f"no column for {', '.join(missing)} among {', '.join(df.columns)}")

@@ -28,10 +28,28 @@ def shuffle_partitions(df: DataFrame) -> int:
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
+def _known_bytes(plan, unknown: int) -> float:
+    """Size of a plan from those of its tables whose size is known.
+
+    Spark gives rows without statistics, such as created ones, a size that stands for
+    "unknown", and multiplies the sizes of joined tables; here sizes are added up.
+    """
+    size = int(str(plan.stats().sizeInBytes()))
+    inputs = [plan.children().apply(i) for i in range(plan.children().size())]
+    if not inputs:
+        return size if size < unknown else 0
+    known = sum(_known_bytes(child, unknown) for child in inputs)
+    if len(inputs) > 1:
+        return known
+    # What a projection or another step on a single input keeps of it.
+    return known * size / max(1, int(str(inputs[0].stats().sizeInBytes())))
+
+
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` (no pass over the data), if known."""
     try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        unknown = df.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+        return int(_known_bytes(df._jdf.queryExecution().optimizedPlan(), unknown)) or None
     except Exception:  # estimates are optional; callers fall back to the setting
         return None
 

@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import bandjoin, density, graph, keys, percentiles, ranking
+from ledgerlens.operators import bandjoin, density, graph, keys, percentiles, ranking, sizing
 from ledgerlens.operators.correlation import relationship_summary
+from ledgerlens.session import work_path
 
 
 def _values(seed=3, n=3000):
@@ -281,3 +282,15 @@ def test_chain_labels_are_unknown_if_either_is(spark):
     tx = warehouse.processed_transactions(spark.createDataFrame(rows, schemas.RAW_TRANSACTIONS))
     got = {r["mule"]: r["both_fraud"] for r in accounts.transfer_cashout_chains(tx).collect()}
     assert got == {"C10": None, "C11": None, "C12": None, "C13": False, "C14": True}
+
+
+def test_size_estimates_add_up_known_tables_only(spark):
+    path = work_path(spark, "test-sizes")
+    spark.range(200_000).withColumn("v", F.rand(1)).write.parquet(path)
+    stored = spark.read.parquet(path)
+    created = spark.createDataFrame([(1, 0.5)], "id long, v double")
+    alone = sizing.estimated_bytes(stored)
+    assert sizing.estimated_bytes(created) is None
+    assert sizing.estimated_bytes(stored.unionByName(created)) == alone
+    assert sizing.estimated_bytes(stored.join(stored.withColumnRenamed("v", "w"), "id")) <= 4 * alone
+    assert sizing.partitions_for(stored.unionByName(created), alone // 20) in (20, 21)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.plans import activity, build, fraud, quality, warehouse
 from ledgerlens.session import work_path
-from ledgerlens.sources.files import current_version
+from ledgerlens.sources.files import current_version, read_published
 
 # A small invented log whose results are worked out by hand.
 HAND_ROWS = [
