@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.words import ALPHANUMERIC, text_blocks, word_hashes
+from ledgerlens.session import work_path
 
 # Bytes of benchmark text searched in one pass over the training texts.
 TEST_BLOCK_BYTES = 32_000_000
@@ -148,8 +149,9 @@ class _Benchmark:
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[tuple[list, list]]:
-    """The benchmark, streamed through the driver in blocks of bounded size."""
-    ids, texts, size = [], [], 0
+    """The benchmark, streamed through the driver in blocks of bounded size; one
+    empty block if there is none."""
+    ids, texts, size, any_block = [], [], 0, False
     rows = benchmark.select(F.col(item_id).cast("string"), F.col(text)).toLocalIterator()
     for item, words in rows:
         ids.append(item)
@@ -157,8 +159,8 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[tuple[lis
         size += len(words or "")
         if size >= TEST_BLOCK_BYTES:
             yield ids, texts
-            ids, texts, size = [], [], 0
-    if ids:
+            ids, texts, size, any_block = [], [], 0, True
+    if ids or not any_block:
         yield ids, texts
 
 
@@ -178,8 +180,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, *, text: str =
     default), so that texts need not be carried along.
 
     The benchmark is the query set: it is sent to all tasks in blocks of bounded
-    size, each searched in a pass of its own within the same stage. The training
-    texts are neither shuffled nor gathered.
+    size, one after the other, each searched in a pass of its own. The training texts
+    are neither shuffled nor gathered.
     """
     spark = documents.sparkSession
     keep = [c for c in (keep or documents.columns) if c not in ("n_words", "matches")]
@@ -206,9 +208,14 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, *, text: str =
                     yield pa.RecordBatch.from_pydict(values)
         return search
 
-    blocks = [spark.sparkContext.broadcast(_Benchmark(ids, texts, window))
-              for ids, texts in _blocks(benchmark, item_id, item_text)]
-    for shared in blocks or [spark.sparkContext.broadcast(_Benchmark([], [], window))]:
+    shared, folder = None, work_path(spark, "benchmark-matches")
+    for number, (ids, texts) in enumerate(_blocks(benchmark, item_id, item_text)):
+        if shared is not None:
+            # What an earlier block gave is stored, so that only one is in memory.
+            out.write.parquet(f"{folder}/{number}")
+            out = spark.read.parquet(f"{folder}/{number}")
+            shared.destroy()
+        shared = spark.sparkContext.broadcast(_Benchmark(ids, texts, window))
         out = out.mapInArrow(searching(shared), out.schema)
     return out.select(*keep, "n_words", "matches")
 
@@ -224,11 +231,13 @@ def matched_words(matches: str = "matches"):
         F.greatest(seen["end"], span["end"]).alias("end")), lambda seen: seen["n"])
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def decontaminate(documents: DataFrame, benchmark: DataFrame, *, text: str = "text", **options) -> DataFrame:
     """The documents without a verbatim match with the benchmark, unchanged.
 
-    Options are those of :func:`benchmark_matches`.
+    Options are those of :func:`benchmark_matches`, except ``keep``. Columns may have
+    any names, also those that the search itself uses.
     """
-    found = benchmark_matches(documents, benchmark, **options)
-    return found.filter(F.size("matches") == 0).select(
-        *[c for c in documents.columns if c in found.columns])
+    names = documents.columns
+    plain = documents.toDF(*[f"column_{at}" for at in range(len(names))])
+    found = benchmark_matches(plain, benchmark, text=f"column_{names.index(text)}", **options)
+    return found.filter(F.size("matches") == 0).select(*plain.columns).toDF(*names)

@@ -45,15 +45,32 @@ def permuted(number: Column, total: int, seed: int) -> Column:
     # For large ranges 64 steps suffice: each leads outside with a chance of
     # one in the square root of the range.
     steps = max(1, min(a * b - total, 64))
+    lost = F.raise_error(F.lit("a row number found no place in the permuted range")).cast("long")
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), walk(number),
-                       lambda at, _: F.when(at < total, at).otherwise(walk(at)))
+                       lambda at, _: F.when(at < total, at).otherwise(walk(at)),
+                       lambda at: F.when(at < total, at).otherwise(lost))
+
+
+def _place(number: Column, total: int, length: int, seed: int) -> Column:
+    """``number`` permuted within its stretch of ``length`` numbers; the last stretch
+    may be shorter."""
+    full = total // length * length
+    start = F.floor(number / length).cast("long") * length
+    last = F.lit(full) + permuted(number - full, total - full, seed)
+    if full == 0:
+        return last
+    place = start + permuted(number - start, length, seed)
+    return place if full == total else F.when(number < full, place).otherwise(last)
 
 
 def shard_documents(documents: DataFrame, *, shards: int = 16, seed: int = 0,
-                    order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+                    order: tuple[str, ...] = ("doc_id",), stretches: int = 1) -> DataFrame:
     """``documents`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0 in each).
 
     The numbers of rows per shard differ by one at most, and slots have no gaps.
+    With ``stretches`` above 1, the rows in ``order`` are cut into about so many
+    equal stretches and shuffled within each only, so that readers who go through
+    the slots meet the stretches one after the other, as a curriculum needs it.
     The same rows in the same ``order`` get the same places, however they are
     partitioned; rows that tie in ``order`` may swap places, NULLs come
     first. Columns called ``shard`` or ``slot`` are replaced.
@@ -61,8 +78,8 @@ def shard_documents(documents: DataFrame, *, shards: int = 16, seed: int = 0,
     rows = documents.drop("shard", "slot")
     numbered = dense_ids(rows, list(order), "_number", start=0)
     total = numbered.count()
-    place = permuted(F.col("_number"), total, seed)
-    return (numbered.withColumn("_place", place)
+    length = max(1, -(-total // (shards * stretches))) * shards
+    return (numbered.withColumn("_place", _place(F.col("_number"), total, length, seed))
             .withColumns({"shard": (F.col("_place") % shards).cast("int"),
                           "slot": F.floor(F.col("_place") / shards).cast("long")})
             .drop("_number", "_place"))

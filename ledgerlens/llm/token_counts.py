@@ -68,7 +68,8 @@ class PrefixCounter:
             self.halves.append(pair)
         # Tokens, and -1 for what only begins a token.
         self.begun = {token[:end]: -1 for token in self.number for end in range(1, len(token))} | self.number
-        self.special = sorted((t["content"] for t in described["added_tokens"]), key=len, reverse=True)
+        special = sorted((t["content"] for t in described["added_tokens"]), key=len, reverse=True)
+        self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.judged: dict[int, bool] = {}  # pairs of tokens met so far: can they be neighbours?
@@ -149,17 +150,24 @@ class PrefixCounter:
 
     def steps(self, text: str) -> np.ndarray:
         """Change of the token count with each character of ``text``."""
-        for special in self.special:
-            if special in text:
-                head, tail = text.split(special, 1)
-                # Up to its last character a special token is ordinary text.
-                partial = self.steps(head + special[:-1])
-                whole = int(self.steps(head).sum()) + 1
-                return np.concatenate([partial, [whole - int(partial.sum())], self.steps(tail)]).astype(np.int8)
         if len(self.known) > REMEMBERED_WORDS:
             self.known, self.older = {}, self.known
         if len(self.judged) > REMEMBERED_WORDS:
             self.judged = {}
+        if self.special is None or not self.special.search(text):
+            return self._plain_steps(text)
+        found, at = [], 0
+        for match in self.special.finditer(text):
+            # Up to its last character a special token is ordinary text.
+            before = self._plain_steps(text[at:match.start()])
+            partial = self._plain_steps(text[at:match.end() - 1])
+            whole = int(before.sum(dtype=np.int64)) + 1 - int(partial.sum(dtype=np.int64))
+            found += [partial, np.array([whole], np.int8)]
+            at = match.end()
+        return np.concatenate([*found, self._plain_steps(text[at:])])
+
+    def _plain_steps(self, text: str) -> np.ndarray:
+        """Steps of a text without special tokens."""
         known, older, parts = self.known, self.older, _PARTS.findall(text)
         for part in sorted(set(parts).difference(known)):
             known[part] = older.get(part) or self._part(part)
