@@ -8,6 +8,8 @@ folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,9 +63,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+_notes: list[list[str]] = []
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
+    for made in _notes:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def noted_work_paths() -> Iterator[list[str]]:
+    """A list that receives every folder handed out by :func:`work_path` inside the block."""
+    made: list[str] = []
+    _notes.append(made)
+    try:
+        yield made
+    finally:
+        _notes.remove(made)
+
+
+def remove_work_paths(spark: SparkSession, made: list[str]) -> None:
+    """Delete folders noted by :func:`noted_work_paths`, and clear the list."""
+    for path in made:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+    made.clear()
 
 
 def materialize(df):
