@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (decontamination, licenses, mixing, pii, quality, sharding, similarity,
-                            token_counts, token_ids)
+from ledgerlens.llm import (decontamination, hard_negatives, licenses, mixing, pii, quality, secrets,
+                            sharding, similarity, token_counts, token_ids, whitening)
 from ledgerlens.session import work_path
 
 
@@ -126,3 +126,32 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                         (F.size("matches") > 0).alias("contaminated"),
                         F.array_max("matches.n_words").alias("longest_match"))
+
+
+def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three hardest negatives for each of the five nearest positives of every
+    50th vector. Every 7th label is moved on by one, which makes labels that disagree
+    with their neighbourhood."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_table(spark, sf_dir, "embeddings").withColumn("label", moved))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets found in each document: counts by kind and all spans."""
+    found = secrets.scan_versions(_table(spark, sf_dir, "documents").select("doc_id", "text"),
+                                  work_path(spark, "secret-ledger"))
+    kinds = ("assign", "access", "hex")
+    return found.select(
+        "doc_id", *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds],
+        F.sha2(pii.span_list(F.filter("secrets", lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256"),
+        pii.span_list("secrets").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first four whitened coordinates of every vector, a row for each."""
+    found = whitening.whiten(_table(spark, sf_dir, "embeddings").select("vec_id", "embedding"), components=4)
+    return found.select("vec_id", F.posexplode("whitened").alias("at", "whitened"), "n", "deviation", "explained",
+                        "identity_error").select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), "n",
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get("explained", F.col("at")).alias("explained"), "identity_error")

@@ -119,3 +119,28 @@ def water_level(sizes, amount=1.5, most=2.0):
         else:
             high = level
     return {s: min(high * weight[s], most * sizes[s]) for s in sizes}
+
+
+def secret_spans(text: str) -> list[tuple[str, int, int]]:
+    """(kind, start, end) by start, then kind, of matches that are long enough."""
+    assign = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    found = [(m.start(), 0, "assign", m.end()) for m in assign.finditer(text) if len(m.group(1)) >= 6]
+    found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m.group()) >= 20]
+    found += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m.group()) >= 24]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def hard_negatives(rows, every):
+    """(anchor, positive, rank, negative, their scores) by comparing all pairs."""
+    import math
+    good = {i: ([math.floor(256 * float(c)) for c in v], label) for i, (v, label) in rows
+            if label is not None and v is not None and all(c is not None and math.isfinite(c) for c in v)}
+    out = []
+    for anchor, (x, label) in good.items():
+        if anchor % every:
+            continue
+        scores = sorted((-sum(a * b for a, b in zip(x, y)), i) for i, (y, _) in good.items() if i != anchor)
+        for p, positive in [(-s, i) for s, i in scores if good[i][1] == label][:5]:
+            fits = [(-s, i) for s, i in scores if good[i][1] != label and 50 * p <= -100 * s <= 95 * p][:3]
+            out += [(anchor, positive, rank, i, p, s) for rank, (s, i) in enumerate(fits, 1)]
+    return sorted(out)
