@@ -141,8 +141,12 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = secrets.scan_versions(_table(spark, sf_dir, "documents").select("doc_id", "text"),
                                   work_path(spark, "secret-ledger"))
     kinds = ("assign", "access", "hex")
+
+    def number(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds],
+        "doc_id", *[number(k) for k in kinds],
         F.sha2(pii.span_list(F.filter("secrets", lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256"),
         pii.span_list("secrets").alias("spans"))
 
