@@ -10,16 +10,18 @@ production use.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens import tables
-from ledgerlens.plans import (accounts, activity, build, complaints, derived, distributions,
-                              fraud, macro, model, quality, warehouse)
-from ledgerlens.session import materialize, work_path
+from ledgerlens import schemas, tables
+from ledgerlens.plans import (accounts, activity, build, cases, complaints, derived, distributions,
+                              fraud, macro, model, profiles, quality, reports, views, warehouse)
+from ledgerlens.session import checkpoint_root, materialize, work_path
 from ledgerlens.sources import complaints as complaint_sources
 from ledgerlens.sources import manifest, series, transactions
-from ledgerlens.sources.files import write_parquet
+from ledgerlens.sources.files import current_version, table_folders, write_parquet
 from ledgerlens.streaming import transactions as streams
 
 
@@ -197,6 +199,16 @@ def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.fraud_summary(_tx(spark, data_dir))
 
 
+def drain_measures_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both definitions of balance drain compared per transaction type."""
+    return fraud.drain_measures_by_type(_tx(spark, data_dir))
+
+
+def fraud_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of simple fraud rules."""
+    return fraud.fraud_rule_backtest(_tx(spark, data_dir))
+
+
 # ---------------------------------------------------------------- complaints
 def _complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.complaint_rows(spark, data_dir)
@@ -237,6 +249,38 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return complaints.duplicate_complaint_ids(_complaints(spark, data_dir))
 
 
+def company_complaint_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint count, timeliness, relief and delay per company."""
+    return complaints.company_complaint_scorecard(_complaints(spark, data_dir))
+
+
+def canonical_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one row per case as the complaints table, and set all other rows aside."""
+    root = work_path(spark, "complaints-table")
+    states = _written(cases.case_states(_complaints(spark, data_dir)), "complaint-states")
+    return complaint_sources.publish_cases(states, root)
+
+
+def open_complaint_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open cases of each company that the later export answers, repeats or lacks."""
+    return cases.open_complaint_followup(_complaints(spark, data_dir),
+                                         tables.read_table(spark, data_dir, "complaint_updates"))
+
+
+def issue_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues per month against their usual number."""
+    return cases.issue_surges(_complaints(spark, data_dir))
+
+
+def complaints_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complaints of the first export, with the later export merged into them."""
+    root = work_path(spark, "complaints-upsert")
+    kept = complaints.typed_complaints(complaints.kept_complaints(_complaints(spark, data_dir)))
+    write_parquet(complaint_sources.latest_per_complaint(kept), f"{root}/current")
+    update = complaints.kept_complaints(tables.read_table(spark, data_dir, "complaint_updates"))
+    return complaint_sources.upsert_complaints(spark.read.parquet(f"{root}/current"), update, f"{root}/table")
+
+
 # ---------------------------------------------------------------- macro
 def normalize_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three macro series as one typed (series, date, value) table."""
@@ -282,6 +326,13 @@ def macro_relationship_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read_table(spark, data_dir, "fx_obs"))
 
 
+def macro_lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of monthly totals with macro series 0 to 12 months earlier."""
+    return macro.macro_lag_correlations(
+        _tx(spark, data_dir), tables.read_table(spark, data_dir, "unrate_obs"),
+        tables.read_table(spark, data_dir, "fx_obs"))
+
+
 # ---------------------------------------------------------------- distributions
 def fit_log_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal fit of log(1 + amount) for TRANSFER and CASH_OUT."""
@@ -388,8 +439,41 @@ def account_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _built(spark: SparkSession, data_dir: str) -> warehouse.Warehouse:
-    """The five tables of a build, written once (unpublished) so checks scan files."""
-    return build.write_tables(_tx(spark, data_dir), work_path(spark, "warehouse-checks"))
+    """The stored build of a data folder, which all checks share; written by the first."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return build.stored_warehouse(_tx(spark, data_dir), f"{checkpoint_root(spark)}/ledgerlens/builds/{name}")
+
+
+def _stored_complaints(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Kept complaints as typed rows, repeated rows and ids included, written to ``folder``."""
+    write_parquet(complaints.typed_complaints(complaints.kept_complaints(_complaints(spark, data_dir))), folder)
+    return spark.read.parquet(folder)
+
+
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse of steps up to 372, then the later steps loaded into it as a batch."""
+    tx, root = _tx(spark, data_dir), work_path(spark, "warehouse")
+    build.build_warehouse(tx.filter(F.col("step") <= 372), root)
+    return build.load_batch(tx.filter(F.col("step") > 372), root)
+
+
+def warehouse_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the six tables, open them and four views to SQL, and count their rows."""
+    root = work_path(spark, "warehouse")
+    build.build_warehouse(_tx(spark, data_dir), root)
+    _stored_complaints(spark, data_dir, f"{root}-complaints")
+    version = current_version(spark, root)
+    folders = {name: table_folders(spark, version, name) for name in schemas.WAREHOUSE_TABLES}
+    return views.name_sizes(spark, views.open_to_sql(spark, {**folders, "complaints": [f"{root}-complaints"]}))
+
+
+def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the warehouse once, write every report from it, and list control totals."""
+    folder = work_path(spark, "reports")
+    wh = build.write_tables(_tx(spark, data_dir), f"{folder}/warehouse")
+    return reports.write_reports(wh, _stored_complaints(spark, data_dir, f"{folder}/complaints"),
+                                 tables.read_table(spark, data_dir, "unrate_obs"),
+                                 tables.read_table(spark, data_dir, "fx_obs"), f"{folder}/reports")
 
 
 def null_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,6 +523,21 @@ def receiver_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.receiver_pagerank(_tx(spark, data_dir))
 
 
+def receiver_pagerank_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of accounts by the money they receive."""
+    return accounts.receiver_pagerank_weighted(_tx(spark, data_dir))
+
+
+def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every account sent and received, with how many partners, and when."""
+    return profiles.account_profiles(_tx(spark, data_dir))
+
+
+def canonical_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log with unified spellings and collapsed copies; return it."""
+    return _written(profiles.canonical_transactions(_tx(spark, data_dir)), "canonical-transactions")
+
+
 def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on steps up to 600, save the model, score later fact rows."""
     rows = fraud.fact_rows_with_ids(_tx(spark, data_dir))

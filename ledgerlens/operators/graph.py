@@ -7,6 +7,8 @@ the current iteration.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -85,61 +87,58 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             .select("node", F.coalesce("component", "node").alias("component")))
 
 
-def pagerank(edges: DataFrame, nodes: DataFrame, *, damping: float = 0.85,
-             tol: float = 1e-12, max_iter: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, nodes: DataFrame, *, damping: float = 0.85, weight: str | None = None,
+             tol: float = 1e-10) -> DataFrame:
     """(node, rank): PageRank with uniform teleport and dangling mass spread evenly.
 
-    rank(v) = (1 - d)/N + d * (sum over edges u->v of rank(u)/outdeg(u)
-    + sum over nodes u without out-edges of rank(u)/N). Edges must be distinct.
-    Power iteration stops when the L1 change falls below ``tol``.
-
-    Per iteration, shares (one row per node) are joined to the edges by source
-    and summed per target with partial aggregation, so a much-paid account is
-    combined on the map side. Sources with more out-edges than an average
-    partition holds (at most twice the partition count of them, known exactly
-    from the out-degrees) get their shares from a broadcast instead of a
-    shuffle join, so one busy sender cannot overload a task. The state is
-    checkpointed every iteration: it is read three times per step, so an uncut
-    lineage would grow geometrically.
+    rank(v) = (1 - d)/N + d * (sum over edges u->v of rank(u) * share(u, v)
+    + sum over nodes u without out-edges of rank(u)/N), where a node's shares are equal
+    or follow ``weight`` (above 0). Edges must be distinct.
+
+    Teleport and dangling mass give every node the same amount, so ranks are
+    proportional to y(v) = 1 + d * (sum of y(u) * share(u, v)), which needs neither. Only
+    nodes with out-edges pass anything on. So the sum runs over these alone: each
+    round passes on what the round before brought, and ends when nothing is left, after
+    as many rounds as the longest path has nodes. Only cycles, where each turn keeps the
+    share d, go on until less than ``tol`` of a node's rank is missing. A last pass
+    over all edges gives the other nodes theirs, and all ranks are scaled to sum to 1.
+
+    Every round's result is stored, so a lost executor costs one round, and both sides
+    of its join are stored tables, so Spark can split a busy node over several tasks.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    outdeg = materialize(edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")))
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_edges = outdeg.agg(F.coalesce(F.sum("_deg"), F.lit(0))).first()[0]
-    busy = [r["src"] for r in outdeg.filter(F.col("_deg") > max(1, n_edges // (2 * n_parts)))
-            .select("src").collect()]
-    state = materialize(nodes.join(outdeg.withColumnRenamed("src", "node"), "node", "left")
-                        .select("node", "_deg", F.lit(1.0 / n).alias("rank")))
-    links = materialize(edges.select("src", "dst"))
-    is_busy = F.col("src").isin(*busy) if busy else F.lit(False)
-    dangling = state.filter(F.col("_deg").isNull()).agg(
-        F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iter):
-        share = state.filter(F.col("_deg").isNotNull()).select(
-            F.col("node").alias("src"), (F.col("rank") / F.col("_deg")).alias("_share"))
-        contributions = links.filter(~is_busy).join(share, "src")
-        if busy:
-            contributions = contributions.unionByName(
-                links.filter(is_busy).join(F.broadcast(share.filter(is_busy)), "src"))
-        incoming = (contributions.groupBy("dst")
-                    .agg(F.sum("_share").alias("_in")).withColumnRenamed("dst", "node"))
-        new_rank = ((1 - damping) / n
-                    + damping * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling) / n))
-        nxt = (state.join(incoming, "node", "left")
-               .select("node", "_deg", new_rank.alias("rank"), F.col("rank").alias("_old")))
-        # The change and the next dangling mass are observed while the new state
-        # is checkpointed, so each iteration runs a single pass.
-        obs = Observation()
-        nxt = materialize(nxt.observe(
-            obs, F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
-            F.coalesce(F.sum(F.when(F.col("_deg").isNull(), F.col("rank"))), F.lit(0.0))
-            .alias("dangling")))
-        change, dangling = obs.get["change"], obs.get["dangling"]
-        state = nxt.drop("_old")
-        if change is None or change < tol:
-            return state.select("node", "rank")
-    raise RuntimeError(f"PageRank did not converge within {max_iter} iterations")
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = edges.select("src", "dst", (F.col(weight) if weight else F.lit(1.0)).cast("double").alias("w"))
+    out = materialize(links.groupBy("src").agg(F.sum("w").alias("_all")))
+    links = materialize(links.join(out, "src").select("src", "dst", (F.col("w") / F.col("_all")).alias("share")))
+
+    # What a node pays itself comes back at once: a geometric series.
+    own = links.filter("src = dst").select("src", (1 / (1 - damping * F.col("share"))).alias("_own"))
+    payers = materialize(out.select("src").join(own, "src", "left")
+                         .select(F.col("src").alias("node"), F.coalesce("_own", F.lit(1.0)).alias("part")))
+    inner = materialize(links.filter("src <> dst").join(payers.withColumnRenamed("node", "dst"), "dst")
+                        .select("src", "dst", (damping * F.col("share") * F.col("part")).alias("pull")))
+    brought, parts = payers, [payers]
+    for _ in range(MAX_ROUNDS):
+        watch = Observation()
+        brought = materialize(
+            inner.join(brought.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("pull") * F.col("part")).alias("part"))
+            .observe(watch, F.coalesce(F.sum("part"), F.lit(0.0)).alias("left")))
+        parts.append(brought)
+        if watch.get["left"] * damping / (1 - damping) < tol:
+            break
+        if len(parts) > 20:
+            parts = [_summed(parts)]
+    else:
+        raise RuntimeError(f"PageRank did not converge within {MAX_ROUNDS} rounds")
+    incoming = links.join(_summed(parts), F.col("src") == F.col("node")).groupBy("dst").agg(
+        F.sum(F.col("share") * F.col("part")).alias("_in"))
+    watch = Observation()
+    ranks = materialize(nodes.join(incoming, F.col("node") == F.col("dst"), "left")
+                        .select("node", (1 + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
+                        .observe(watch, F.sum("rank").alias("total")))
+    return ranks.select("node", (F.col("rank") / F.lit(watch.get["total"])).alias("rank"))
+
+
+def _summed(parts: list[DataFrame]) -> DataFrame:
+    return materialize(reduce(DataFrame.unionByName, parts).groupBy("node").agg(F.sum("part").alias("part")))

@@ -91,3 +91,16 @@ def receiver_pagerank(tx: DataFrame, damping: float = 0.85) -> DataFrame:
     nodes = rows.select(F.explode(F.array("name_orig", "name_dest")).alias("node")).distinct()
     return pagerank(edges, nodes, damping=damping).select(
         F.col("node").alias("account_name"), "rank")
+
+
+def receiver_pagerank_weighted(tx: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank in which accounts pass on their rank in proportion to what they paid.
+
+    Amounts of 0 or less link nobody, but their accounts still have a rank.
+    """
+    rows = fact_rows(tx)
+    edges = (rows.filter(F.col("amount") > 0)
+             .groupBy(F.col("name_orig").alias("src"), F.col("name_dest").alias("dst"))
+             .agg(F.sum("amount").alias("paid")))
+    nodes = rows.select(F.explode(F.array("name_orig", "name_dest")).alias("node")).distinct()
+    return pagerank(edges, nodes, damping=damping, weight="paid").select(F.col("node").alias("account_name"), "rank")

@@ -1,19 +1,19 @@
 """Transaction activity: volumes, amounts and busy accounts over simulated time.
 
-Every analysis aggregates the fact rows first and attaches the small type
-dimension afterwards, so the only large work is one scan and one partial/final
-hash aggregation per query.
+Every analysis aggregates first and attaches the small type dimension afterwards,
+so the only large work is one scan and one partial/final hash aggregation per query.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.simtime import sim_day
 from ledgerlens.operators.percentiles import approx_percentiles
 from ledgerlens.operators.ranking import top_k_with_ties
 from ledgerlens.plans.warehouse import dim_transaction_type, fact_rows, with_type_names
+from ledgerlens.session import materialize
 
 AMOUNT_TYPES = ("TRANSFER", "CASH_OUT")
 
@@ -28,15 +28,24 @@ TYPE_IDS_SQL = """types AS (
     FROM (SELECT DISTINCT type AS t FROM mobile_txns))"""
 
 
-def _typed(agg: DataFrame, tx: DataFrame) -> DataFrame:
-    return with_type_names(agg, dim_transaction_type(tx))
+def totals_by_type(tx: DataFrame, keys: dict[str, Column], totals: dict[str, Column]) -> DataFrame:
+    """``totals`` of the fact rows per type and ``keys``, with type names and ids.
+
+    Ids number the types of all rows, also of those that are no fact rows. So all rows
+    are grouped, the two kinds apart, in one scan of the log; the groups are stored,
+    and ids and totals are both taken from them.
+    """
+    is_fact = F.col("type").isNotNull() & F.col("name_orig").isNotNull() & F.col("name_dest").isNotNull()
+    groups = materialize(
+        tx.groupBy(F.col("type").alias("type"), is_fact.alias("_fact"), *[c.alias(k) for k, c in keys.items()])
+        .agg(*[c.alias(k) for k, c in totals.items()]))
+    return with_type_names(groups.filter("_fact").withColumnRenamed("type", "transaction_type_name").drop("_fact"),
+                           dim_transaction_type(groups))
 
 
 def daily_volume(tx: DataFrame) -> DataFrame:
-    agg = (fact_rows(tx).groupBy(sim_day().alias("sim_day"),
-                                 F.col("type").alias("transaction_type_name"))
-           .agg(F.count(F.lit(1)).alias("volume")))
-    return _typed(agg, tx).select("sim_day", "transaction_type_id", "transaction_type_name",
+    agg = totals_by_type(tx, {"sim_day": sim_day()}, {"volume": F.count(F.lit(1))})
+    return agg.select("sim_day", "transaction_type_id", "transaction_type_name",
                                   "volume")
 
 
@@ -56,10 +65,8 @@ SELECT sim_day, count(*) AS fraud_count FROM fact WHERE isFraud = 1 GROUP BY sim
 
 
 def daily_mean_amount(tx: DataFrame) -> DataFrame:
-    agg = (fact_rows(tx).groupBy(sim_day().alias("sim_day"),
-                                 F.col("type").alias("transaction_type_name"))
-           .agg(F.avg("amount").alias("mean_amount")))
-    return _typed(agg, tx).select("sim_day", "transaction_type_id", "transaction_type_name",
+    agg = totals_by_type(tx, {"sim_day": sim_day()}, {"mean_amount": F.avg("amount")})
+    return agg.select("sim_day", "transaction_type_id", "transaction_type_name",
                                   "mean_amount")
 
 
@@ -79,11 +86,9 @@ def monthly_volume(tx: DataFrame, whole_months: bool = False) -> DataFrame:
     """
     day = sim_day()
     bucket = (F.floor((day - 1) / 30) + 1).cast("double") if whole_months else day / 30.0
-    agg = (fact_rows(tx).groupBy(F.col("type").alias("transaction_type_name"),
-                                 bucket.alias("sim_month"))
-           .agg(F.sum("amount").alias("total_amount"),
-                F.count(F.lit(1)).alias("transaction_count")))
-    return _typed(agg, tx).select("transaction_type_id", "transaction_type_name", "sim_month",
+    agg = totals_by_type(tx, {"sim_month": bucket},
+                         {"total_amount": F.sum("amount"), "transaction_count": F.count(F.lit(1))})
+    return agg.select("transaction_type_id", "transaction_type_name", "sim_month",
                                   "total_amount", "transaction_count")
 
 
@@ -96,10 +101,9 @@ GROUP BY t.transaction_type_id, f.type, CAST(f.sim_day AS DOUBLE) / 30"""
 
 
 def step_type_totals(tx: DataFrame) -> DataFrame:
-    agg = (fact_rows(tx).groupBy(F.col("step"), F.col("type").alias("transaction_type_name"))
-           .agg(F.count(F.lit(1)).alias("transaction_count"),
-                F.sum("amount").alias("total_amount")))
-    return _typed(agg, tx).select(sim_day().alias("sim_day"), "step", "transaction_type_id",
+    agg = totals_by_type(tx, {"step": F.col("step")},
+                         {"transaction_count": F.count(F.lit(1)), "total_amount": F.sum("amount")})
+    return agg.select(sim_day().alias("sim_day"), "step", "transaction_type_id",
                                   "transaction_type_name", "transaction_count", "total_amount")
 
 

@@ -184,3 +184,28 @@ SELECT 'duplicate_complaint_id', count(*) FILTER (WHERE id IS NOT NULL AND n > 1
 
 
 INGEST_COMPLAINTS_SQL = f"WITH {KEPT_SQL} SELECT * FROM kept"
+
+
+RELIEF = ("Closed with monetary relief", "Closed with non-monetary relief")
+
+
+def company_complaint_scorecard(raw: DataFrame) -> DataFrame:
+    """Per company: complaints, shares answered in time and with relief, and the mean
+    days until the company had the complaint. Spellings that differ in case or
+    surrounding spaces are one company."""
+    days = F.datediff(lenient_date("date_sent_to_company"), lenient_date("date_received"))
+    share = lambda rows: F.count_if(rows) * 100 / F.count(F.lit(1))
+    return kept_complaints(raw).groupBy(F.upper(F.trim("company")).alias("company")).agg(
+        F.count(F.lit(1)).alias("complaint_count"),
+        share(F.col("timely_response") == "Yes").alias("timely_pct"),
+        share(F.col("company_response_to_consumer").isin(*RELIEF)).alias("relief_pct"),
+        F.avg(days).alias("mean_days_to_company"))
+
+
+COMPANY_COMPLAINT_SCORECARD_SQL = f"""WITH {KEPT_SQL}
+SELECT upper(trim(company, ' ')) AS company, count(*) AS complaint_count,
+       100.0 * count(*) FILTER (WHERE timely_response = 'Yes') / count(*) AS timely_pct,
+       100.0 * count(*) FILTER (WHERE company_response_to_consumer IN
+           ('Closed with monetary relief', 'Closed with non-monetary relief')) / count(*) AS relief_pct,
+       avg({lenient_date_sql('date_sent_to_company')} - {lenient_date_sql('date_received')}) AS mean_days_to_company
+FROM kept GROUP BY 1"""

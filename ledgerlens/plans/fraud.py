@@ -14,15 +14,18 @@ from ledgerlens import schemas
 from ledgerlens.operators.keys import dense_ids
 from ledgerlens.operators.percentiles import approx_percentiles, exact_percentiles
 from ledgerlens.functions.simtime import hour_of_day
-from ledgerlens.plans.activity import FACT_ROWS_SQL, TYPE_IDS_SQL
-from ledgerlens.plans.warehouse import dim_transaction_type, fact_rows, with_type_names
+from ledgerlens.plans.activity import FACT_ROWS_SQL, TYPE_IDS_SQL, totals_by_type
+from ledgerlens.plans.warehouse import fact_rows
 
 TAIL_PROBS = {"p75": 0.75, "p90": 0.90, "p95": 0.95, "p99": 0.99}
 CLASS_PROBS = {"median_amount": 0.5, "p95": 0.95}
 
 
-def balance_drain(old="oldbalance_org", new="newbalance_orig") -> F.Column:
-    return F.col(old) - F.col(new)
+def balance_drain(drain: str = "balance_change") -> F.Column:
+    """What left the sender's balance: all of it (``balance_change``, the measure of the
+    warehouse) or only what the amount does not explain (``residual``)."""
+    change = F.col("oldbalance_org") - F.col("newbalance_orig")
+    return {"balance_change": change, "residual": change - F.col("amount")}[drain]
 
 
 def fraud_class(label="is_fraud") -> F.Column:
@@ -32,10 +35,8 @@ def fraud_class(label="is_fraud") -> F.Column:
 
 
 def fraud_by_type(tx: DataFrame) -> DataFrame:
-    agg = (fact_rows(tx).groupBy(F.col("type").alias("transaction_type_name"))
-           .agg(F.count(F.lit(1)).alias("total_count"),
-                F.count_if(F.col("is_fraud") == 1).alias("fraud_count")))
-    out = with_type_names(agg, dim_transaction_type(tx))
+    out = totals_by_type(tx, {}, {"total_count": F.count(F.lit(1)),
+                                  "fraud_count": F.count_if(F.col("is_fraud") == 1)})
     return out.select("transaction_type_id", "transaction_type_name", "total_count",
                       "fraud_count",
                       (F.col("fraud_count") / F.col("total_count")).alias("fraud_rate"))
@@ -125,13 +126,13 @@ SELECT 100.0 * count(CASE WHEN isFraud = 1 AND newbalanceOrig = 0 THEN 1 END) /
 FROM fact"""
 
 
-def abs_drains(tx: DataFrame) -> DataFrame:
-    return fact_rows(tx).select(F.abs(balance_drain()).alias("abs_drain"), "is_fraud")
+def abs_drains(tx: DataFrame, drain: str = "balance_change") -> DataFrame:
+    return fact_rows(tx).select(F.abs(balance_drain(drain)).alias("abs_drain"), "is_fraud")
 
 
-def drain_percentiles(tx: DataFrame, probs=TAIL_PROBS) -> DataFrame:
+def drain_percentiles(tx: DataFrame, probs=TAIL_PROBS, drain: str = "balance_change") -> DataFrame:
     """Exact continuous percentiles of |drain| over all fact rows (one row)."""
-    return exact_percentiles(abs_drains(tx), "abs_drain", probs)
+    return exact_percentiles(abs_drains(tx, drain), "abs_drain", probs)
 
 
 DRAIN_PERCENTILES_SQL = f"""WITH {FACT_ROWS_SQL}
@@ -145,14 +146,14 @@ def approx_drain_percentiles(tx: DataFrame, probs=TAIL_PROBS, accuracy: int = 10
     return approx_percentiles(abs_drains(tx), "abs_drain", probs, accuracy=accuracy)
 
 
-def fraud_given_threshold(tx: DataFrame, probs=TAIL_PROBS) -> DataFrame:
+def fraud_given_threshold(tx: DataFrame, probs=TAIL_PROBS, drain: str = "balance_change") -> DataFrame:
     """Fraud fraction among rows with |drain| strictly above each tail percentile.
 
     The four thresholds are one row of scalars, read once and used as literals
     in a single aggregation over the fact rows.
     """
-    thresholds = drain_percentiles(tx, probs).first()
-    d = abs_drains(tx).filter(F.col("abs_drain").isNotNull())
+    thresholds = drain_percentiles(tx, probs, drain).first()
+    d = abs_drains(tx, drain).filter(F.col("abs_drain").isNotNull())
     aggs = []
     for label in probs:
         t = thresholds[label]
@@ -182,8 +183,9 @@ SELECT t.threshold_label, t.threshold_value,
 FROM t, d GROUP BY t.threshold_label, t.threshold_value"""
 
 
-def drain_inconsistency(tx: DataFrame, tol: float = 1.0) -> DataFrame:
-    d = balance_drain()
+def drain_inconsistency(tx: DataFrame, tol: float = 1.0, drain: str = "balance_change") -> DataFrame:
+    """Percentage of fact rows whose |drain| exceeds ``tol``."""
+    d = balance_drain(drain)
     return fact_rows(tx).agg(
         (F.try_divide(F.count_if(F.abs(d) > tol).cast("double"), F.count(d)) * 100)
         .alias("inconsistency_pct"))
@@ -212,10 +214,10 @@ def fact_rows_with_ids(tx: DataFrame) -> DataFrame:
                      tiebreak=True)
 
 
-def balance_anomalies(tx: DataFrame, tol: float = 0.01) -> DataFrame:
+def balance_anomalies(tx: DataFrame, tol: float = 0.01, drain: str = "balance_change") -> DataFrame:
     """Non-fraud rows whose sender balance moved by more than ``tol``."""
     rows = fact_rows_with_ids(tx)
-    d = balance_drain()
+    d = balance_drain(drain)
     return (rows.filter((F.col("is_fraud") == 0) & (F.abs(d) > tol))
             .select("transaction_id", "amount", d.alias("balance_drain"),
                     F.col("is_fraud").cast("boolean").alias("is_fraud")))
@@ -339,3 +341,83 @@ SELECT CASE WHEN starts_with(nameOrig, 'M') THEN 'Merchant' ELSE 'Customer' END
        coalesce(sum(amount) FILTER (WHERE isFraud = 1), 0) AS fraud_amount,
        count(*) FILTER (WHERE isFraud = 1) / count(*) AS fraud_rate
 FROM fact GROUP BY 1, 2"""
+
+
+def drain_measures_by_type(tx: DataFrame) -> DataFrame:
+    """Both readings of the balance drain side by side, per type.
+
+    Counts rows off by more than 1, and ordinary rows off by more than 0.01.
+    """
+    kinds = ("balance_change", "residual")
+    off = {k: F.abs(balance_drain(k)) for k in kinds}
+    counts = fact_rows(tx).groupBy(F.col("type").alias("transaction_type_name")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(off[k] > 1).alias(f"{k}_1") for k in kinds],
+        *[F.count_if((off[k] > 0.01) & (F.col("is_fraud") == 0)).alias(f"{k}_2") for k in kinds])
+    return counts.select("transaction_type_name", "n_rows", F.inline(F.array(*[F.struct(
+        F.lit(k).alias("measure"), F.col(f"{k}_1").alias("n_inconsistent"),
+        F.col(f"{k}_2").alias("n_anomalies")) for k in kinds]))).select(
+        "transaction_type_name", "measure", "n_rows", "n_inconsistent",
+        (100 * F.col("n_inconsistent") / F.col("n_rows")).alias("inconsistency_pct"), "n_anomalies")
+
+
+DRAIN_MEASURES_BY_TYPE_SQL = f"""WITH {FACT_ROWS_SQL},
+m AS (SELECT type, isFraud, 'balance_change' AS measure, oldbalanceOrg - newbalanceOrig AS v FROM fact
+      UNION ALL SELECT type, isFraud, 'residual', oldbalanceOrg - newbalanceOrig - amount FROM fact)
+SELECT type AS transaction_type_name, measure, count(*) AS n_rows,
+       count(*) FILTER (WHERE abs(v) > 1) AS n_inconsistent,
+       100.0 * count(*) FILTER (WHERE abs(v) > 1) / count(*) AS inconsistency_pct,
+       count(*) FILTER (WHERE isFraud = 0 AND abs(v) > 0.01) AS n_anomalies
+FROM m GROUP BY type, measure"""
+
+
+def fraud_rules(thresholds: dict[str, float | None]) -> dict[str, F.Column]:
+    """The rules by name, over ``amount``, ``drain`` and the log's own columns."""
+    above = {c: F.col(c) > F.lit(t).cast("double") for c, t in thresholds.items()}
+    emptied = (F.col("oldbalance_org") > 0) & (F.col("newbalance_orig") == 0)
+    return {
+        "flagged": F.col("is_flagged_fraud") == 1,
+        "large_amount": above["amount"],
+        "large_drain": above["drain"],
+        "emptied": emptied,
+        "combined": above["amount"] & above["drain"] & emptied,
+    }
+
+
+def fraud_rule_backtest(tx: DataFrame, tail: float = 0.95) -> DataFrame:
+    """What each rule selects among labelled fact rows, and how much fraud it catches.
+
+    "Large" means above the ``tail`` percentile of the same rows. Both percentiles come
+    from one selection over (measure, value) rows, and all rules from one aggregation.
+    """
+    rows = fact_rows(tx).filter(F.col("is_fraud").isNotNull()).withColumn("drain", F.abs(balance_drain()))
+    measures = ("amount", "drain")
+    values = rows.select(F.inline(F.array(*[F.struct(
+        F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])))
+    limits = {r["measure"]: r["limit"] for r in
+              exact_percentiles(values, "value", {"limit": tail}, ["measure"]).collect()}
+    rules = fraud_rules({m: limits.get(m) for m in measures})
+    fraud = F.col("is_fraud") == 1
+    counts = rows.agg(F.count_if(fraud).alias("_fraud"),
+                      *[F.count_if(rule).alias(f"{name}_n") for name, rule in rules.items()],
+                      *[F.count_if(rule & fraud).alias(f"{name}_f") for name, rule in rules.items()])
+    ratio = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole))
+    return counts.select(F.inline(F.array(*[F.struct(
+        F.lit(name).alias("rule"), F.col(f"{name}_n").alias("n_selected"), F.col(f"{name}_f").alias("n_fraud"),
+        ratio(f"{name}_f", f"{name}_n").alias("precision"), ratio(f"{name}_f", "_fraud").alias("recall"))
+        for name in rules])))
+
+
+FRAUD_RULE_BACKTEST_SQL = f"""WITH {FACT_ROWS_SQL},
+r AS (SELECT *, abs(oldbalanceOrg - newbalanceOrig) AS drain FROM fact WHERE isFraud IS NOT NULL),
+p AS (SELECT quantile_cont(amount, 0.95) AS a, quantile_cont(drain, 0.95) AS d FROM r),
+f AS (SELECT isFraud, isFlaggedFraud = 1 AS flagged, amount > a AS large_amount, drain > d AS large_drain,
+             oldbalanceOrg > 0 AND newbalanceOrig = 0 AS emptied FROM r, p),
+s AS (SELECT isFraud, unnest(['flagged', 'large_amount', 'large_drain', 'emptied', 'combined']) AS rule,
+             unnest([flagged, large_amount, large_drain, emptied, large_amount AND large_drain AND emptied]) AS hit
+      FROM f),
+names AS (SELECT unnest(['flagged', 'large_amount', 'large_drain', 'emptied', 'combined']) AS rule)
+SELECT rule, count(*) FILTER (WHERE hit) AS n_selected, count(*) FILTER (WHERE hit AND isFraud = 1) AS n_fraud,
+       count(*) FILTER (WHERE hit AND isFraud = 1) / nullif(count(*) FILTER (WHERE hit), 0) AS precision,
+       count(*) FILTER (WHERE hit AND isFraud = 1) / nullif(count(*) FILTER (WHERE isFraud = 1), 0) AS recall
+FROM names LEFT JOIN s USING (rule) GROUP BY rule"""

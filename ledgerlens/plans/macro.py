@@ -15,7 +15,7 @@ from ledgerlens import schemas
 from ledgerlens.functions.columns import MissingColumnsError, quoted
 from ledgerlens.functions.parsing import iso_date, number
 from ledgerlens.functions.simtime import step_month
-from ledgerlens.operators.correlation import relationship_summary
+from ledgerlens.operators.correlation import pearson, relationship_summary
 from ledgerlens.plans.activity import FACT_ROWS_SQL
 from ledgerlens.plans.warehouse import fact_rows
 
@@ -199,3 +199,45 @@ def macro_relationship_summary(tx: DataFrame, unrate: DataFrame, fx: DataFrame,
     case2 = relationship_summary(fx_vs_transfer(tx, fx, anchor), "usd_eur",
                                  "transfer_amount", CASE_FX)
     return case1.unionByName(case2)
+
+
+def macro_lag_correlations(tx: DataFrame, unrate: DataFrame, fx: DataFrame, anchor: str = DEFAULT_ANCHOR,
+                           max_lag: int = 12) -> DataFrame:
+    """(label, lag, n_months, pearson): do monthly totals follow a series with a delay?
+
+    At lag k the total of a month is paired with the mean of the series k months
+    earlier. Each month of a series is spread over all lags before one join on month, and
+    one aggregation gives all correlations; a lag without pairs still has its row.
+    """
+    totals = {"unemployment": monthly_cash_out_volume(tx, anchor).toDF("month", "total"),
+              "usd_eur": monthly_transfer_amount(tx, anchor).toDF("month", "total")}
+    series = {"unemployment": normalize_series(unrate, "unemployment_rate"), "usd_eur": normalize_series(fx, "usd_eur")}
+    label = lambda rows, name: rows.select(F.lit(name).alias("label"), "month", F.col(rows.columns[-1]).cast("double"))
+    means = [label(s.groupBy(F.trunc("date", "month").alias("month")).agg(F.avg("value").alias("value")), name)
+             for name, s in series.items()]
+    wanted = [label(t, name) for name, t in totals.items()]
+    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag")
+    led = (means[0].unionByName(means[1]).select("*", lags)
+           .withColumn("month", F.add_months("month", F.col("lag"))))
+    pairs = led.join(wanted[0].unionByName(wanted[1]), ["label", "month"]).dropna()
+    every = tx.sparkSession.createDataFrame([(name,) for name in series], "label string").select("label", lags)
+    found = pairs.groupBy("label", "lag").agg(F.count(F.lit(1)).alias("n_months"), pearson("value", "total").alias("pearson"))
+    return every.join(found, ["label", "lag"], "left").select(
+        "label", "lag", F.coalesce("n_months", F.lit(0)).cast("long").alias("n_months"), "pearson")
+
+
+MACRO_LAG_CORRELATIONS_SQL = f"""WITH {_monthly_sql(DEFAULT_ANCHOR)},
+t AS (SELECT 'unemployment' AS label, month, CAST(sum(transaction_count) AS DOUBLE) AS total FROM mt
+      WHERE transaction_type_name = 'CASH_OUT' GROUP BY month
+      UNION ALL SELECT 'usd_eur', month, sum(total_amount) FROM mt
+      WHERE transaction_type_name = 'TRANSFER' GROUP BY month),
+s AS (SELECT CASE series WHEN 'usd_eur' THEN series ELSE 'unemployment' END AS label,
+             CAST(date_trunc('month', date) AS DATE) AS month, avg(value) AS value
+      FROM ({NORMALIZE_SERIES_SQL}) WHERE series <> 'cpi' GROUP BY ALL),
+k AS (SELECT label, CAST(lag AS INTEGER) AS lag FROM (VALUES ('unemployment'), ('usd_eur')) v(label), range(13) r(lag)),
+p AS (SELECT k.label, k.lag, t.total, s.value FROM k JOIN t ON t.label = k.label
+      JOIN s ON s.label = k.label AND s.month = CAST(t.month - to_months(k.lag) AS DATE))
+SELECT k.label, k.lag, count(p.total) AS n_months,
+       CASE WHEN count(p.total) > 1 AND stddev_pop(p.total) > 0 AND stddev_pop(p.value) > 0
+            THEN corr(p.value, p.total) END AS pearson
+FROM k LEFT JOIN p ON p.label = k.label AND p.lag = k.lag GROUP BY k.label, k.lag"""

@@ -111,13 +111,15 @@ def raise_on_failure(report: DataFrame, id_col: str = "position") -> None:
         raise QualityError(f"quality check failed: {row}")
 
 
-def constraint_violations(wh: Warehouse, spec=schemas.CONSTRAINTS) -> DataFrame:
+def constraint_violations(wh: Warehouse, spec=schemas.CONSTRAINTS,
+                          references: Warehouse | None = None) -> DataFrame:
     """(table, constraint, violations) for the declared PK, NOT NULL and FK rules.
 
     pk: rows whose key is NULL or shared with another row; not_null: rows with
-    NULL; fk: rows with a non-NULL key absent from the referenced table.
+    NULL; fk: rows with a non-NULL key absent from the referenced table, which is
+    looked up in ``references`` if ``wh`` holds only a part of all rows.
     """
-    tables = wh.tables()
+    tables, referenced = wh.tables(), (references or wh).tables()
     parts, checked = [], set()  # tables whose NULLs were counted, all in one scan
     for table, kind, col, ref_table, ref_col in spec:
         df = tables[table]
@@ -137,7 +139,7 @@ def constraint_violations(wh: Warehouse, spec=schemas.CONSTRAINTS) -> DataFrame:
                 for c in columns]))))
             continue
         elif kind == "fk":
-            ref = tables[ref_table].select(F.col(ref_col).alias("_ref")).distinct()
+            ref = referenced[ref_table].select(F.col(ref_col).alias("_ref")).distinct()
             if ref_table != "dim_account":
                 ref = broadcast_if_small(ref)
             agg = (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))

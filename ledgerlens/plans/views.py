@@ -1,9 +1,7 @@
-"""The warehouse as SQL: tables and named views over a built or published warehouse.
+"""The stored warehouse as SQL.
 
-:func:`register_views` exposes the five warehouse tables, the complaints table
-when given, and four analysis views to ``spark.sql`` as temporary views, so
-analysts can query the warehouse in SQL. The view functions are also usable
-directly on the tables:
+:func:`open_to_sql` gives analysts the five warehouse tables, the complaints table and
+four views in ``spark.sql``. The views are SQL over the stored tables:
 
 * ``v_monthly_volume`` - amount and count per type and ``sim_day / 30`` bucket
 * ``v_fraud_by_type`` - count, fraud count and fraud fraction per type id
@@ -16,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import quoted
 from ledgerlens.operators.sizing import broadcast_if_small
-from ledgerlens.plans.warehouse import Warehouse
 
 
 def with_time(fact: DataFrame, time: DataFrame) -> DataFrame:
@@ -36,49 +34,47 @@ def sort_report(df: DataFrame, keys) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
 
 
-def monthly_volume_view(fact: DataFrame, time: DataFrame, whole_months: bool = False):
-    day = F.col("sim_day")
-    bucket = (F.floor((day - 1) / 30) + 1).cast("double") if whole_months else day / 30.0
-    return (with_time(fact, time).groupBy("transaction_type_id", bucket.alias("sim_month"))
-            .agg(F.sum("amount").alias("total_amount"),
-                 F.count(F.lit(1)).alias("transaction_count")))
-
-
-def fraud_by_type_view(fact: DataFrame) -> DataFrame:
-    return (fact.groupBy("transaction_type_id")
-            .agg(F.count(F.lit(1)).alias("total_count"),
-                 F.count_if(F.col("is_fraud")).alias("fraud_count"))
-            .withColumn("fraud_rate", F.col("fraud_count") / F.col("total_count")))
-
-
-def monthly_complaints_view(complaints: DataFrame) -> DataFrame:
-    return (complaints.groupBy("product", F.date_format("date_received", "yyyy-MM")
-                               .alias("year_month"))
-            .agg(F.count(F.lit(1)).alias("complaint_count")))
-
-
-def balance_anomalies_view(fact: DataFrame, tol: float = 0.01) -> DataFrame:
-    return (fact.filter(~F.col("is_fraud") & (F.abs("balance_drain") > tol))
-            .select("transaction_id", "amount", "balance_drain", "is_fraud"))
-
-
-def register_views(spark: SparkSession, wh: Warehouse,
-                   complaints: DataFrame | None = None) -> list[str]:
-    """Create temporary views for the tables and analysis views; return their names."""
-    names = []
-    for name, df in wh.tables().items():
-        df.createOrReplaceTempView(name)
-        names.append(name)
-    views = {
-        "v_monthly_volume": monthly_volume_view(wh.fact_transactions, wh.dim_time),
-        "v_fraud_by_type": fraud_by_type_view(wh.fact_transactions),
-        "v_balance_anomalies": balance_anomalies_view(wh.fact_transactions),
-    }
-    if complaints is not None:
-        complaints.createOrReplaceTempView("complaints")
-        names.append("complaints")
-        views["v_monthly_complaints"] = monthly_complaints_view(complaints)
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-        names.append(name)
-    return names
+# ``{home}`` stands for the database of the tables.
+VIEWS = {
+    "v_monthly_volume": """SELECT transaction_type_id, sim_day / 30 AS sim_month, sum(amount) AS total_amount,
+       count(*) AS transaction_count
+FROM {home}fact_transactions JOIN {home}dim_time USING (step) GROUP BY transaction_type_id, sim_day / 30""",
+    "v_fraud_by_type": """SELECT transaction_type_id, count(*) AS total_count, count_if(is_fraud) AS fraud_count,
+       count_if(is_fraud) / count(*) AS fraud_rate
+FROM {home}fact_transactions GROUP BY transaction_type_id""",
+    "v_monthly_complaints": """SELECT product, date_format(date_received, 'yyyy-MM') AS year_month,
+       count(*) AS complaint_count
+FROM {home}complaints GROUP BY product, date_format(date_received, 'yyyy-MM')""",
+    "v_balance_anomalies": """SELECT transaction_id, amount, balance_drain, is_fraud
+FROM {home}fact_transactions WHERE NOT is_fraud AND abs(balance_drain) > 0.01D""",
+}
+
+
+def _files(folder: str) -> str:
+    return "SELECT * FROM parquet.`" + folder.replace("`", "``") + "`"
+
+
+def open_to_sql(spark: SparkSession, folders: dict[str, list[str]], database: str | None = None) -> dict[str, str]:
+    """Make stored tables and the views over them known to SQL.
+
+    ``folders`` lists the folders of each table (see
+    :func:`ledgerlens.sources.files.table_folders`). Without ``database`` the names
+    last as long as the session; with it they go into that database of the catalog,
+    where other sessions find them. Call it again after a load, since a view keeps to
+    the files it was made for. Returns the kind of each name, ``table`` or ``view``.
+    """
+    scope, home = "TEMPORARY VIEW", ""
+    if database is not None:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        scope, home = "VIEW", f"{quoted(database)}."
+    for name, parts in folders.items():
+        spark.sql(f"CREATE OR REPLACE {scope} {home}{name} AS " + " UNION ALL ".join(map(_files, parts)))
+    for name, query in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE {scope} {home}{name} AS " + query.format(home=home))
+    return {**dict.fromkeys(folders, "table"), **dict.fromkeys(VIEWS, "view")}
+
+
+def name_sizes(spark: SparkSession, kinds: dict[str, str]) -> DataFrame:
+    """(name, kind, n_rows) of names that SQL knows."""
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS name, '{kind}' AS kind, count(*) AS n_rows FROM {name}" for name, kind in kinds.items()))

@@ -87,10 +87,11 @@ def dim_time(tx: DataFrame) -> DataFrame:
                         sim_week().alias("sim_week"), hour_of_day().alias("hour_of_day"))
 
 
-def fact_transactions(tx: DataFrame, types: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Natural keys swapped for surrogate ids, measures added, ids 1..n."""
+def fact_transactions(tx: DataFrame, types: DataFrame, accounts: DataFrame,
+                      first_id: int = 1) -> DataFrame:
+    """Natural keys swapped for surrogate ids, measures added, ids from ``first_id`` on."""
     rows = dense_ids(fact_rows(tx), schemas.TRANSACTION_COLUMNS, "transaction_id",
-                     tiebreak=True)
+                     start=first_id, tiebreak=True)
     type_ids = broadcast_if_small(types.select(
         F.col("transaction_type_name").alias("type"), "transaction_type_id"))
     senders = accounts.select(F.col("account_name").alias("name_orig"),
@@ -139,6 +140,22 @@ def build_tables(tx: DataFrame) -> Warehouse:
     )
 
 
+def stored_transactions(wh: Warehouse) -> DataFrame:
+    """The fact as processed transactions, so that analyses of the log can run on a
+    stored build. Accounts appear by their id; ``transaction_id`` comes along."""
+    types = broadcast_if_small(wh.dim_transaction_type)
+    return wh.fact_transactions.join(types, "transaction_type_id").select(
+        "transaction_id", "step", F.col("transaction_type_name").alias("type"), "amount",
+        F.col("sender_account_id").cast("string").alias("name_orig"),
+        F.col("old_balance_sender").alias("oldbalance_org"),
+        F.col("new_balance_sender").alias("newbalance_orig"),
+        F.col("receiver_account_id").cast("string").alias("name_dest"),
+        F.col("old_balance_receiver").alias("oldbalance_dest"),
+        F.col("new_balance_receiver").alias("newbalance_dest"),
+        F.col("is_fraud").cast("int").alias("is_fraud"),
+        F.col("is_flagged_fraud").cast("int").alias("is_flagged_fraud"))
+
+
 def with_type_names(df: DataFrame, types: DataFrame) -> DataFrame:
     """Add ``transaction_type_id`` to rows carrying ``transaction_type_name``."""
     return df.join(broadcast_if_small(types), "transaction_type_name")

@@ -40,6 +40,7 @@ SERIES_TABLES = {"UNRATE": "unrate_obs", "CPIAUCSL": "cpi_obs", "DEXUSEU": "fx_o
 LANDED = {
     "mobile_txns": RAW_TRANSACTIONS,
     "complaint_rows": RAW_COMPLAINTS,
+    "complaint_updates": RAW_COMPLAINTS,
 }
 
 # Columns of the complaints table and the export columns that they come from.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.plans.cases import canonical_complaints
 from ledgerlens.plans.complaints import complaint_checks, kept_complaints, typed_complaints
 from ledgerlens.sources.files import (new_version, publish, read_string_csv, write_parquet)
 
@@ -52,20 +53,14 @@ COMPLAINT_COLUMNS = ["complaint_id", "date_received", "product", "sub_product",
                      "company", "state", "resolution"]
 
 
-class ComplaintLoadError(ValueError):
-    """Complaint rows cannot be keyed."""
-
-
 def latest_per_complaint(typed: DataFrame) -> DataFrame:
     """One row per complaint id: the record furthest along.
 
     A closed response beats ``In progress`` (an older export of the same case);
     then the later receipt date wins; remaining ties take the largest record, so
-    the choice does not depend on row order. Rows with a NULL id cannot be keyed
-    and are refused.
+    the choice does not depend on row order. Rows without an id are left out.
     """
-    if not typed.filter(F.col("complaint_id").isNull()).isEmpty():
-        raise ComplaintLoadError("complaint rows without a usable complaint_id")
+    typed = typed.filter(F.col("complaint_id").isNotNull())
     record = F.struct(*[F.col(c) for c in COMPLAINT_COLUMNS])
     rank = F.struct((F.col("resolution") != IN_PROGRESS).alias("_closed"),
                     F.col("date_received").alias("_date"), record.alias("_rec"))
@@ -78,25 +73,33 @@ def upsert_complaints(current: DataFrame, export: DataFrame, table_root: str) ->
 
     Complaints whose id already exists take the export's record (``updated``,
     or ``unchanged`` when the record is identical); new ids are ``inserted``;
-    complaints absent from the export stay as they are (``unchanged``). The
-    merged table is written to a new version of ``table_root`` and published;
-    the returned frame reads it back with the ``change`` of every row.
+    complaints absent from the export stay as they are (``unchanged``). Export rows
+    without a usable id (``PENDING``, say) cannot be keyed; they are set aside in the
+    table ``complaints_without_id`` of the same version. The merged table is written to
+    a new version of ``table_root`` and published; the returned frame reads it back with
+    the ``change`` of every row.
     """
     spark = export.sparkSession
-    incoming = latest_per_complaint(typed_complaints(export))
-    old = current.select(*COMPLAINT_COLUMNS)
-    old_rec = old.select("complaint_id", F.struct(*[F.col(c) for c in COMPLAINT_COLUMNS[1:]])
-                         .alias("_old"))
-    new_rows = (incoming.join(old_rec, "complaint_id", "left")
-                .withColumn("change", F.when(F.col("_old").isNull(), "inserted")
-                            .when(F.col("_old") == F.struct(*[F.col(c) for c in
-                                                             COMPLAINT_COLUMNS[1:]]), "unchanged")
-                            .otherwise("updated"))
-                .drop("_old"))
-    kept = (old.join(incoming.select("complaint_id"), "complaint_id", "left_anti")
-            .withColumn("change", F.lit("unchanged")))
-    merged = new_rows.unionByName(kept)
+    typed = typed_complaints(export)
     version = new_version(table_root)
+    write_parquet(typed.filter(F.col("complaint_id").isNull()), f"{version}/complaints_without_id")
+    record = F.struct(*[F.col(c) for c in COMPLAINT_COLUMNS])
+    old = current.select("complaint_id", record.alias("_old"))
+    new = latest_per_complaint(typed).select("complaint_id", record.alias("_new"))
+    change = (F.when(F.col("_old").isNull(), "inserted")
+              .when(F.col("_new").isNull() | F.col("_old").eqNullSafe(F.col("_new")), "unchanged").otherwise("updated"))
+    merged = (old.join(new, "complaint_id", "full").withColumn("change", change)
+              .withColumn("_row", F.coalesce("_new", "_old")).select("_row.*", "change"))
     write_parquet(merged, f"{version}/complaints")
     publish(spark, version)
     return spark.read.parquet(f"{version}/complaints")
+
+
+def publish_cases(states: DataFrame, table_root: str) -> DataFrame:
+    """Replace the complaints table with the accepted rows of ``states`` (see
+    :func:`ledgerlens.plans.cases.case_states`); the others go to ``complaints_set_aside``."""
+    version = new_version(table_root)
+    write_parquet(states.filter(~F.col("accepted")).drop("accepted"), f"{version}/complaints_set_aside")
+    write_parquet(canonical_complaints(states), f"{version}/complaints")
+    publish(states.sparkSession, version)
+    return states.sparkSession.read.parquet(f"{version}/complaints")

@@ -5,10 +5,14 @@ written into a new version folder ``<root>/v=<stamp>``; only after every table i
 written and validated does a ``_PUBLISHED`` marker appear in it. Readers take
 the newest marked version, so a failed or half-written run never replaces the
 previous data and a group of tables changes all at once.
+
+A version can hold a record, which names the folders that make up each table. A load
+that only adds rows writes these alone and lists the folders of earlier versions too.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -17,6 +21,7 @@ from pyspark.sql.types import StructType
 
 
 PUBLISHED_MARKER = "_PUBLISHED"
+RECORD = "_TABLES.json"
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -95,8 +100,37 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def write_record(spark: SparkSession, version: str, record: dict) -> None:
+    """Store what a version holds: ``tables`` (folders of each table, relative to the
+    root of all versions), ``rows`` of each, and anything else its writer notes."""
+    fs, p = _fs(spark, f"{version}/{RECORD}")
+    out = fs.create(p, True)
+    out.write(bytearray(json.dumps(record, indent=1).encode()))
+    out.close()
+
+
+def read_record(spark: SparkSession, version: str) -> dict | None:
+    fs, p = _fs(spark, f"{version}/{RECORD}")
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def table_folders(spark: SparkSession, version: str, table: str) -> list[str]:
+    """All folders of a table as a version sees it."""
+    record = read_record(spark, version)
+    if record is None:
+        return [f"{version}/{table}"]
+    root = version.rsplit("/", 1)[0]
+    return [f"{root}/{folder}" for folder in record["tables"][table]]
+
+
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{version}/{table}")
+    return spark.read.parquet(*table_folders(spark, version, table))

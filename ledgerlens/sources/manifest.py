@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MANIFEST_SCHEMA = "source string, status string, n_rows bigint, error string"
 
 
 def run_loads(spark: SparkSession, loads: dict[str, Callable[[], int]]) -> DataFrame:
-    """Run each load; one failure neither stops nor rolls back the others.
+    """Run all loads at the same time; one failure neither stops nor rolls back the others.
 
-    A load returns the number of rows it wrote. The manifest records the true
-    outcome: ``ok`` with the row count, or ``failed`` with the error message and
-    a NULL count.
+    Each load submits its Spark jobs from a thread of its own, so that small loads fill
+    the executors that a large one leaves idle. A load returns the number of rows it
+    wrote. The manifest records the true outcome, in the order of ``loads``: ``ok`` with
+    the row count, or ``failed`` with the error message and a NULL count.
     """
-    rows = []
-    for source, load in loads.items():
+    def outcome(source: str) -> tuple:
         try:
-            n = int(load())
-            rows.append((source, "ok", n, None))
+            return source, "ok", int(loads[source]()), None
         except Exception as exc:  # every failure is recorded, none is hidden
-            message = f"{type(exc).__name__}: {exc}".strip() or type(exc).__name__
-            rows.append((source, "failed", None, message))
+            return source, "failed", None, f"{type(exc).__name__}: {exc}".strip()
+
+    with ThreadPoolExecutor(max_workers=max(1, len(loads))) as threads:
+        rows = list(threads.map(inheritable_thread_target(spark)(outcome), loads))
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 

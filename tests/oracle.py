@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("mobile_txns", "complaint_rows", "unrate_obs", "cpi_obs", "fx_obs")
+TABLES = ("mobile_txns", "complaint_rows", "complaint_updates", "unrate_obs", "cpi_obs", "fx_obs")
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:

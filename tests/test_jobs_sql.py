@@ -8,14 +8,24 @@ import os
 import pytest
 
 from ledgerlens import jobs
-from ledgerlens.plans import (accounts, activity, build, complaints, derived, distributions, fraud,
-                              macro, quality, warehouse)
+from ledgerlens.plans import (accounts, activity, build, cases, complaints, derived, distributions, fraud,
+                              macro, profiles, quality, warehouse)
 from ledgerlens.sources import manifest, series, transactions
 from ledgerlens.streaming import transactions as streams
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
 CASES = [
+    (jobs.canonical_complaints, cases.CANONICAL_COMPLAINTS_SQL),
+    (jobs.open_complaint_followup, cases.OPEN_COMPLAINT_FOLLOWUP_SQL),
+    (jobs.issue_surges, cases.ISSUE_SURGES_SQL),
+    (jobs.warehouse_incremental_load, build.WAREHOUSE_INCREMENTAL_LOAD_SQL),
+    (jobs.account_profiles, profiles.ACCOUNT_PROFILES_SQL),
+    (jobs.canonical_transactions, profiles.CANONICAL_TRANSACTIONS_SQL),
+    (jobs.fraud_rule_backtest, fraud.FRAUD_RULE_BACKTEST_SQL),
+    (jobs.drain_measures_by_type, fraud.DRAIN_MEASURES_BY_TYPE_SQL),
+    (jobs.macro_lag_correlations, macro.MACRO_LAG_CORRELATIONS_SQL),
+    (jobs.company_complaint_scorecard, complaints.COMPANY_COMPLAINT_SCORECARD_SQL),
     (jobs.mule_accounts, accounts.MULE_ACCOUNTS_SQL),
     (jobs.fraud_rate_by_hour, fraud.FRAUD_RATE_BY_HOUR_SQL),
     (jobs.fraud_by_account_types, fraud.FRAUD_BY_ACCOUNT_TYPES_SQL),

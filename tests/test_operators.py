@@ -236,26 +236,37 @@ def test_components_split_the_rows_of_a_hub(spark):
             spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
 
 
-def test_pagerank_matches_power_iteration(spark):
-    rng = random.Random(5)
-    names = [f"A{i}" for i in range(60)]
-    edges = sorted({(rng.choice(names[:40]), rng.choice(names)) for _ in range(150)})
-    nodes = sorted({a for a, _ in edges} | {b for _, b in edges})
-    e = spark.createDataFrame(edges, "src string, dst string")
-    nd = spark.createDataFrame([(x,) for x in nodes], "node string")
-    got = {r["node"]: r["rank"] for r in graph.pagerank(e, nd).collect()}
-    idx = {x: i for i, x in enumerate(nodes)}
-    n = len(nodes)
-    src = np.array([idx[a] for a, _ in edges])
-    dst = np.array([idx[b] for _, b in edges])
-    deg = np.bincount(src, minlength=n).astype(float)
+def _power_iteration(edges, nodes):
+    idx, n = {x: i for i, x in enumerate(nodes)}, len(nodes)
+    src, dst = (np.array([idx[e[k]] for e in edges]) for k in (0, 1))
+    weight = np.array([e[2] for e in edges], float)
+    out = np.bincount(src, weight, minlength=n)
     r = np.full(n, 1 / n)
     for _ in range(2000):
-        share = r[src] / deg[src]
-        r = 0.15 / n + 0.85 * (np.bincount(dst, weights=share, minlength=n) + r[deg == 0].sum() / n)
-    assert abs(sum(got.values()) - 1) < 1e-9
-    for x in nodes:
-        assert got[x] == pytest.approx(r[idx[x]], rel=1e-8)
+        r = 0.15 / n + 0.85 * (np.bincount(dst, r[src] * weight / out[src], minlength=n) + r[out == 0].sum() / n)
+    return dict(zip(nodes, r))
+
+
+@pytest.mark.parametrize("weight", [None, "w"])
+def test_pagerank_matches_power_iteration(spark, weight):
+    # A cycle of two, nodes that pay themselves (one of them nobody else), a chain,
+    # and nodes that pay nobody or are linked with nobody.
+    edges = [("a", "b", 3.0), ("b", "a", 1.0), ("a", "a", 2.0), ("b", "c", 5.0), ("s", "s", 1.0), ("c", "d", 1.0),
+             ("d", "e", 1.0), ("c", "e", 9.0), ("x", "a", 0.5)]
+    nodes = sorted({n for e in edges for n in e[:2]} | {"alone"})
+    rows = spark.createDataFrame(edges, "src string, dst string, w double")
+    got = {r["node"]: r["rank"] for r in graph.pagerank(
+        rows, spark.createDataFrame([(x,) for x in nodes], "node string"), weight=weight).collect()}
+    want = _power_iteration([(*e[:2], e[2] if weight else 1) for e in edges], nodes)
+    assert got == pytest.approx(want, rel=1e-9) and sum(got.values()) == pytest.approx(1)
+
+
+def test_pagerank_without_cycles_takes_few_rounds(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_ROUNDS", 4)
+    edges = spark.createDataFrame([(k, k + 1) for k in range(0, 40) if k % 4 < 3], "src long, dst long")
+    ranks = graph.pagerank(edges, spark.range(40).toDF("node"))
+    assert ranks.count() == 40
+    assert graph.pagerank(edges.limit(0), spark.range(0).toDF("node")).count() == 0
 
 
 def test_salted_lookup_matches_plain_join(spark):

@@ -45,3 +45,27 @@ def test_complaint_scan_reads_only_needed_columns(spark, sf0001):
     schema = plan[plan.index("ReadSchema: "):].split("\n")[0]
     assert "consumer_complaint_narrative" not in schema
     assert "product" in schema and "issue" in schema
+
+
+@pytest.mark.parametrize("job", [jobs.daily_volume, jobs.daily_mean_amount, jobs.monthly_volume,
+                                 jobs.step_type_totals, jobs.fraud_by_type], ids=lambda j: j.__name__)
+def test_type_ids_need_no_further_scan_of_the_log(spark, sf0001, job, monkeypatch):
+    from ledgerlens.plans import activity
+    stored = []
+    store = activity.materialize
+    monkeypatch.setattr(activity, "materialize", lambda df: stored.append(_plan(df)) or store(df))
+    result = job(spark, sf0001)
+    assert [plan.count("FileScan") for plan in stored] == [1]
+    assert "FileScan" not in _plan(result)
+
+
+def test_reports_agree_with_the_analyses_of_the_log(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.plans.reports import CONTROL_COLUMNS
+    rows = {r["report"]: r for r in jobs.analysis_reports(spark, sf0001).collect()}
+    assert list(rows) == list(CONTROL_COLUMNS)
+    for name, column in CONTROL_COLUMNS.items():
+        n, total = getattr(jobs, name)(spark, sf0001).agg(F.count(F.lit(1)), F.sum(F.col(column).cast("double"))).first()
+        assert rows[name]["n_rows"] == n
+        assert rows[name]["control_total"] == pytest.approx(total, rel=1e-9)

@@ -6,6 +6,8 @@ import os
 import tempfile
 
 import pytest
+
+from ledgerlens.session import work_path
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
@@ -159,3 +161,52 @@ def test_series_store_and_manifest_failure(spark):
     assert out["transactions"]["status"] == "failed" and out["transactions"]["n_rows"] is None
     assert out["transactions"]["error"]
     assert out["macro_series"]["status"] == "ok" and out["macro_series"]["n_rows"] == 3
+
+
+def test_loads_run_at_the_same_time_and_fail_apart(spark):
+    from threading import Barrier
+
+    from ledgerlens.sources import manifest
+    together = Barrier(3, timeout=60)  # opens only if three loads wait at once
+
+    def load(n):
+        together.wait()
+        return spark.range(n).count()
+
+    def broken():
+        together.wait()
+        raise ValueError("no such source")
+
+    got = manifest.run_loads(spark, {"a": lambda: load(5), "b": broken, "c": lambda: load(7)}).collect()
+    assert [tuple(r) for r in got] == [("a", "ok", 5, None), ("b", "failed", None, "ValueError: no such source"),
+                                       ("c", "ok", 7, None)]
+
+
+def test_upsert_updates_inserts_and_sets_aside(spark):
+    from ledgerlens.sources import complaints as source
+    from ledgerlens.sources.files import read_published
+    names = "complaint_id string, date_received string, product string, sub_product string, issue string, " \
+            "company string, state string, company_response_to_consumer string"
+    row = lambda ident, response, issue="i": (ident, "2024-01-02", "Credit card", None, issue, "A", None, response)
+    before = spark.createDataFrame([row("1", "In progress"), row("2", "Closed"), row("3", "Closed")], names)
+    export = spark.createDataFrame([row("1.0", "Closed"), row("1", "In progress"), row("2", "Closed"), row("4", "Closed"),
+                                    row("4", "Closed"), row("PENDING", "In progress")], names)
+    root = work_path(spark, "test-upsert")
+    current = source.latest_per_complaint(source.typed_complaints(before))
+    got = {r["complaint_id"]: (r["change"], r["resolution"]) for r in source.upsert_complaints(current, export, root).collect()}
+    assert got == {1: ("updated", "Closed"), 2: ("unchanged", "Closed"), 3: ("unchanged", "Closed"), 4: ("inserted", "Closed")}
+    assert read_published(spark, root, "complaints_without_id").count() == 1
+
+
+def test_one_row_per_case_or_none(spark):
+    from ledgerlens.plans import cases
+    names = "complaint_id string, date_received string, product string, sub_product string, issue string, " \
+            "company string, state string, company_response_to_consumer string"
+    row = lambda ident, response, issue="i": (ident, None, "Credit card", None, issue, "A", None, response)
+    rows = [row("1", "In progress"), row("1", "Closed"), row("1.0", "Closed"), row("2", "Closed"), row("2", None),
+            row("3", "In progress"), row("3", "In progress"), row("4", "In progress"), row("4", "In progress", "j"),
+            row(None, "Closed"), row("x", "Closed")]
+    states = cases.case_states(spark.createDataFrame(rows, names))
+    got = {r["complaint_id"]: (r["resolution"], r["n_rows"]) for r in cases.canonical_complaints(states).collect()}
+    assert got == {1: ("Closed", 3), 3: ("In progress", 2)}
+    assert states.agg({"n_rows": "sum"}).first()[0] == len(rows)

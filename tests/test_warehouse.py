@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.plans import activity, build, fraud, quality, warehouse
 from ledgerlens.session import work_path
-from ledgerlens.sources.files import current_version, read_published
+from ledgerlens.sources.files import current_version, read_published, table_folders
 
 # A small invented log whose results are worked out by hand.
 HAND_ROWS = [
@@ -170,19 +170,99 @@ def test_account_merge_keeps_ids_and_is_idempotent(spark, hand_tx):
         {k: v[0] for k, v in rows.items()}
 
 
-def test_views_over_the_warehouse(spark, hand_tx):
+def test_views_over_the_stored_warehouse(spark, hand_tx):
+    from ledgerlens.plans import views
+    root = work_path(spark, "test-sql")
+    build.build_warehouse(hand_tx.filter("step < 100"), root)
+    build.load_batch(hand_tx.filter("step >= 100"), root)
+    cases = spark.createDataFrame([(1, "Credit card", "2024-01-05"), (2, "Credit card", "2024-01-09"), (3, "x", None)],
+                                  "complaint_id long, product string, date_received string")
+    cases.withColumn("date_received", F.col("date_received").cast("date")).write.parquet(f"{root}-complaints")
+    folders = {t: table_folders(spark, current_version(spark, root), t) for t in schemas.WAREHOUSE_TABLES}
+    folders["complaints"] = [f"{root}-complaints"]
+    for database in (None, "test_ledger"):
+        kinds = views.open_to_sql(spark, folders, database)
+        place = f"{database}." if database else ""
+        sizes = {r["name"]: r["n_rows"] for r in views.name_sizes(
+            spark, {place + name: kind for name, kind in kinds.items()}).collect()}
+        assert sizes == {place + k: v for k, v in {
+            "dim_transaction_type": 5, "dim_account_type": 2, "dim_account": 6, "dim_time": 6, "fact_transactions": 8,
+            "complaints": 3, "v_monthly_volume": 8, "v_fraud_by_type": 5, "v_monthly_complaints": 2,
+            "v_balance_anomalies": 3}.items()}
+        by_type = spark.sql(f"SELECT t.transaction_type_name, v.fraud_rate FROM {place}v_fraud_by_type v "
+                            f"JOIN {place}dim_transaction_type t USING (transaction_type_id)").collect()
+        assert {r[0]: r[1] for r in by_type}["CASH_OUT"] == 0.5
+        assert {r[0] for r in spark.sql(f"SELECT sim_month FROM {place}v_monthly_volume").collect()} >= {1 / 30, 1.0}
+    spark.sql("DROP DATABASE test_ledger CASCADE")
+
+
+def test_orphans_and_report_order(spark, hand_tx):
     from ledgerlens.plans import views
     wh = warehouse.build_tables(hand_tx)
-    names = views.register_views(spark, wh)
-    assert {"fact_transactions", "v_monthly_volume", "v_fraud_by_type",
-            "v_balance_anomalies"} <= set(names)
-    by_type = spark.sql("SELECT t.transaction_type_name, v.fraud_rate FROM v_fraud_by_type v "
-                        "JOIN dim_transaction_type t USING (transaction_type_id)").collect()
-    assert {r[0]: r[1] for r in by_type}["CASH_OUT"] == 0.5
-    assert spark.sql("SELECT count(*) FROM v_balance_anomalies").first()[0] == 3
-    days = spark.sql("SELECT sim_month FROM v_monthly_volume").collect()
-    assert {r[0] for r in days} >= {1 / 30, 1.0}
-    orphans = views.orphan_rows(wh.fact_transactions, wh.dim_time, "step", "step")
-    assert orphans.count() == 0
+    assert views.orphan_rows(wh.fact_transactions, wh.dim_time, "step", "step").count() == 0
     report = views.sort_report(spark.createDataFrame([(2,), (None,), (1,)], "k int"), ["k"])
     assert [r[0] for r in report.collect()] == [1, 2, None]
+
+
+def _by_name(spark, root):
+    """The fact with names in place of ids, to compare builds that number differently."""
+    wh = build.read_warehouse(spark, current_version(spark, root))
+    assert wh.fact_transactions.select("transaction_id").distinct().count() == wh.fact_transactions.count()
+    named = wh.fact_transactions.join(wh.dim_transaction_type, "transaction_type_id")
+    for side in ("sender", "receiver"):
+        names = wh.dim_account.select(F.col("account_id").alias(f"{side}_account_id"), F.col("account_name").alias(side))
+        named = named.join(names, f"{side}_account_id")
+    return sorted(map(str, named.drop("transaction_id", "transaction_type_id", "sender_account_id",
+                                      "receiver_account_id").collect()))
+
+
+def test_batch_load_adds_files_and_keeps_old_ones(spark, hand_tx):
+    root, whole = work_path(spark, "test-load"), work_path(spark, "test-load-whole")
+    extra = spark.createDataFrame([(800, None, 1.0, "C1", 0.0, 0.0, "C77", 0.0, 0.0, 0, 0)] + HAND_ROWS[-1:],
+                                  schemas.RAW_TRANSACTIONS)
+    late = hand_tx.filter("step > 25").unionByName(warehouse.processed_transactions(extra))
+    build.build_warehouse(hand_tx.filter("step <= 25"), root)
+    first = build.read_warehouse(spark, current_version(spark, root))
+    before = {name: (set(t.inputFiles()), t.collect()) for name, t in first.tables().items()}
+    growth = {r["table"]: tuple(r)[1:] for r in build.load_batch(late, root).collect()}
+    assert growth == {"dim_transaction_type": (4, 2, 6), "dim_account_type": (2, 0, 2), "dim_account": (5, 2, 7),
+                      "dim_time": (3, 4, 7), "fact_transactions": (4, 5, 9)}
+    after = build.read_warehouse(spark, current_version(spark, root)).tables()
+    for name, (files, rows) in before.items():
+        assert files <= set(after[name].inputFiles())
+        assert set(rows) <= set(after[name].collect())
+    build.build_warehouse(hand_tx.unionByName(warehouse.processed_transactions(extra)), whole)
+    assert _by_name(spark, root) == _by_name(spark, whole)
+    version = current_version(spark, root)
+    again = build.load_batch(late.repartition(3).orderBy("amount"), root).collect()
+    assert current_version(spark, root) == version and {r["rows_added"] for r in again} == {0}
+    bad = spark.createDataFrame([(None, "PAYMENT", 5.0, "C9", 0.0, 0.0, "M1", 0.0, 0.0, 0, 0)], schemas.RAW_TRANSACTIONS)
+    with pytest.raises(build.WarehouseBuildError, match="not_null:step"):
+        build.load_batch(warehouse.processed_transactions(bad), root)
+    assert current_version(spark, root) == version
+
+
+def test_checks_share_one_stored_build(spark, hand_tx):
+    root = work_path(spark, "test-builds")
+    one = build.stored_warehouse(hand_tx, root).fact_transactions.inputFiles()
+    assert build.stored_warehouse(hand_tx.repartition(4), root).fact_transactions.inputFiles() == one
+    assert build.stored_warehouse(hand_tx.limit(3), root).fact_transactions.inputFiles() != one
+
+
+def test_both_readings_of_the_drain(hand_tx):
+    # Off by more than the amount explains: old - new - amount is -400, -1000, -300 for three rows.
+    residual = {"drain": "residual"}
+    assert fraud.drain_inconsistency(hand_tx, **residual).first()[0] == pytest.approx(37.5)
+    assert fraud.drain_inconsistency(hand_tx).first()[0] == pytest.approx(62.5)
+    assert {r["amount"] for r in fraud.balance_anomalies(hand_tx, **residual).collect()} == {200.0, 300.0}
+    assert fraud.drain_percentiles(hand_tx, {"top": 1.0}, **residual).first()["top"] == 1000
+    above = fraud.fraud_given_threshold(hand_tx, {"half": 0.5}, **residual).first()
+    assert (above["threshold_value"], above["p_fraud_given_threshold"]) == (0, pytest.approx(1 / 3))
+
+
+def test_rules_on_a_hand_worked_log(hand_tx):
+    got = {r["rule"]: tuple(r)[1:] for r in fraud.fraud_rule_backtest(hand_tx).collect()}
+    assert got == {"flagged": (1, 1, 1.0, 1 / 3), "large_amount": (1, 1, 1.0, 1 / 3), "large_drain": (1, 0, 0.0, 0.0),
+                   "emptied": (2, 2, 1.0, 2 / 3), "combined": (0, 0, None, 0.0)}
+    none = {tuple(r)[1:] for r in fraud.fraud_rule_backtest(hand_tx.limit(0)).collect()}
+    assert none == {(0, 0, None, None)}
