@@ -52,6 +52,7 @@ class WordEncoder:
         self.ends = np.zeros(size, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
+        self.used: set[str] = set()  # words met again after they were learned
 
     def _learn(self, words: list[str]) -> None:
         """Encode unknown words of letters together, all others one by one."""
@@ -69,24 +70,51 @@ class WordEncoder:
         for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, self.kind).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text, as numbers of :attr:`kind`."""
-        split = [_PLAIN_SPACE.split(text) if any(c in text for c in _NOT_SPACE) else text.split()
-                 for text in (text or "" for text in texts)]
-        words = set().union(*split)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""} | {w: self.known[w] for w in words if w in self.known}
+    def encode(self, texts: pa.Array | list[str | None]) -> list[np.ndarray]:
+        """The ids of each text, as numbers of :attr:`kind`.
+
+        Arrow splits the texts and numbers their distinct words, so that only these are
+        looked up one by one; numpy then puts the ids of all words in a row.
+        """
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        if pc.any(pc.match_substring_regex(texts, f"[{_NOT_SPACE}]")).as_py():
+            split = pa.array([_PLAIN_SPACE.split(text) if any(c in text for c in _NOT_SPACE) else text.split()
+                              for text in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            split = pc.utf8_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), np.asarray(coded.indices)
         known = self.known
-        new = words.difference(known)
+        distinct = set(words)
+        new = distinct.difference(known)
+        self.used |= distinct.difference(new)
+        if len(known) > REMEMBERED_WORDS:
+            # Most words never come back; those that did are kept, if they are not too many.
+            if len(self.used) > REMEMBERED_WORDS // 2:
+                self.used = distinct.difference(new)
+            known = self.known = {"": b""} | {w: known[w] for w in self.used}
         # Punctuation at the end of a word is encoded apart from its letters.
-        stems = {word: word.rstrip(punctuation) for word in new}
-        stems = {word: stem for word, stem in stems.items()
-                 if stem != word and stem.isalpha() and stem.lower().isalpha()}
-        parts = new.difference(stems).union(stems.values(), (w[len(s):] for w, s in stems.items()))
+        parts, stems = set(), {}
+        for word in new:
+            if not word[-1].isalnum():
+                stem = word.rstrip(punctuation)
+                if stem != word and stem.isalpha() and stem.lower().isalpha():
+                    stems[word] = stem
+                    parts.update((stem, word[len(stem):]))
+                    continue
+            parts.add(word)
         self._learn([p for p in parts if p not in known])
         for word, stem in stems.items():
             known[word] = known[stem] + known[word[len(stem):]]
-        return [np.frombuffer(b"".join(map(known.__getitem__, text)), self.kind) for text in split]
+
+        found = [known[word] for word in words]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
+        starts = np.cumsum(lengths) - lengths
+        ends = np.concatenate([[0], np.cumsum(lengths[codes])])
+        shift = starts[codes] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), self.kind)[np.arange(ends[-1]) + np.repeat(shift, lengths[codes])]
+        offsets = np.asarray(split.offsets) - split.offsets[0].as_py()
+        return np.split(ids, ends[offsets[1:-1]]) if len(texts) else []
 
 
 def _encoder(path: str) -> WordEncoder:
@@ -144,7 +172,7 @@ def write_token_ids(documents: DataFrame, folder: str, tokenizer: str, *, end_id
         end = np.array([end_id], encoder.kind).tobytes()
         for batch in batches:
             for block in text_blocks(batch, text):
-                ids = encoder.encode(block.column(text).to_pylist())
+                ids = encoder.encode(block.column(text))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": block.column(doc_id).cast(pa.int64()),
                     "n_ids": pa.array([len(x) + 1 for x in ids], pa.int64()),
