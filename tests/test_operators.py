@@ -305,3 +305,14 @@ def test_size_estimates_add_up_known_tables_only(spark):
     assert sizing.estimated_bytes(stored.unionByName(created)) == alone
     assert sizing.estimated_bytes(stored.join(stored.withColumnRenamed("v", "w"), "id")) <= 4 * alone
     assert sizing.partitions_for(stored.unionByName(created), alone // 20) in (20, 21)
+
+
+def test_kde_of_skewed_values_equals_the_direct_sum(spark):
+    rng = np.random.default_rng(7)
+    vals = np.concatenate([rng.lognormal(8, 2, 3000), np.zeros(2000), -rng.lognormal(6, 1, 500)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    got = density.gaussian_kde(df, "v", points=120).orderBy("i").toPandas()
+    h = vals.std(ddof=1) * len(vals) ** -0.2
+    want = np.exp(-0.5 * ((got["x"].to_numpy()[:, None] - vals) / h) ** 2).sum(1) / (len(vals) * h * math.sqrt(2 * math.pi))
+    assert np.abs(got["density"] - want).max() < 1e-10 * want.max()
+    assert np.allclose(got["density"], want, rtol=1e-9, atol=1e-14 * want.max())
