@@ -585,3 +585,24 @@ def complaint_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fact row: simulated time, log amount, drains, flags, ratio."""
     return derived.transaction_measures(_tx(spark, data_dir))
+
+
+# ---------------------------------------------------------------- ordered values
+def fraud_measure_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each transaction measure alone separates fraud, per type."""
+    return fraud.fraud_measure_separation(_tx(spark, data_dir))
+
+
+def log_normal_fit_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of log amounts from their fitted curves, and of the two types."""
+    return distributions.log_normal_fit_test(_tx(spark, data_dir))
+
+
+def account_balance_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between successive steps of each account, and how many are broken."""
+    return accounts.account_balance_continuity(_tx(spark, data_dir))
+
+
+def macro_controlled_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals regressed on all three macro series together."""
+    return macro.macro_controlled_regression(_tx(spark, data_dir), normalize_series(spark, data_dir))

@@ -9,6 +9,7 @@ aggregated row with Apache Commons Math, which ships with Spark.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,46 @@ def relationship_summary(df: DataFrame, x: str, y: str, label: str) -> DataFrame
         F.lit(label).alias("label"), "pearson", spearman.scalar().alias("spearman"),
         "ols_slope", "ols_intercept", F.col("pearson").alias("ols_rvalue"),
         pvalue.alias("ols_pvalue"))
+
+
+def multiple_regression(df: DataFrame, y: str, xs: list[str]) -> DataFrame:
+    """Ordinary least squares of ``y`` on an intercept and ``xs``: one row per term with
+    (term, n, coefficient, std_error, p_value).
+
+    Spark sums up the centred products of all rows; only that matrix, as wide as the
+    number of terms, is solved on the driver. Residuals are then summed in a pass of their
+    own, because taking them from the matrix would cancel digits when the fit is good.
+    Rows with a NULL are left out. All figures are NULL without a degree of freedom or
+    with linearly dependent terms; ``p_value`` also when ``std_error`` is 0.
+    """
+    names = [*xs, y]
+    rows = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in names]).dropna())
+    n, *means = rows.agg(F.count(F.lit(1)), *[F.avg(c) for c in names]).first()
+    free = n - len(xs) - 1
+    figures = [(None, None)] * (len(xs) + 1)
+    if free > 0:
+        centred = [F.col(c) - m for c, m in zip(names, means)]
+        products = np.array(rows.agg(*[F.sum(a * b) for a in centred for b in centred]).first(),
+                            dtype=float).reshape(len(names), -1)
+        spread, inner = products[:-1, :-1], products[:-1, -1]
+        scale = np.sqrt(np.diag(spread))
+        varies = scale > 1e-12 * np.sqrt(n) * np.abs(means[:-1])
+        if varies.all() and np.linalg.eigvalsh(spread / np.outer(scale, scale))[0] > 1e-12:
+            inverse = np.linalg.inv(spread / np.outer(scale, scale)) / np.outer(scale, scale)
+            slopes = inverse @ inner
+            fitted = sum((c * float(b) for c, b in zip(centred, slopes)), F.lit(0.0))
+            variance = rows.agg(F.sum(F.pow(centred[-1] - fitted, 2))).first()[0] / free
+            at = np.array(means[:-1])
+            errors = np.sqrt(variance * np.array([1 / n + at @ inverse @ at, *np.diag(inverse)]))
+            figures = list(zip([means[-1] - float(at @ slopes), *slopes.tolist()], errors.tolist()))
+    terms = df.sparkSession.createDataFrame(
+        [(term, n, *pair) for term, pair in zip(["intercept", *xs], figures)],
+        "term string, n long, coefficient double, std_error double")
+    ratio = F.try_divide("coefficient", "std_error")
+    return terms.select("*", _beta_tail(free / (free + ratio * ratio), F.lit(free / 2.0)).alias("p_value"))
+
+
+def _beta_tail(x: Column, a: Column) -> Column:
+    """Two-sided p-value of a t statistic: the regularised incomplete beta I(x; a, 1/2)."""
+    return F.try_reflect(F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"),
+                         x.cast("double"), a.cast("double"), F.lit(0.5)).cast("double")

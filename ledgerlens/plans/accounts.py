@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.bandjoin import band_join
 from ledgerlens.operators.graph import connected_components, pagerank
+from ledgerlens.operators.ordered import with_earlier
 from ledgerlens.plans.activity import FACT_ROWS_SQL
 from ledgerlens.plans.warehouse import fact_rows
 from ledgerlens.session import materialize
@@ -104,3 +105,50 @@ def receiver_pagerank_weighted(tx: DataFrame, damping: float = 0.85) -> DataFram
              .agg(F.sum("amount").alias("paid")))
     nodes = rows.select(F.explode(F.array("name_orig", "name_dest")).alias("node")).distinct()
     return pagerank(edges, nodes, damping=damping, weight="paid").select(F.col("node").alias("account_name"), "rank")
+
+
+def account_balance_continuity(tx: DataFrame, tol: float = 0.01, partitions: int | None = None) -> DataFrame:
+    """(account_name, n_links, n_broken, max_gap): do balances carry over between steps?
+
+    A link is a pair of successive steps of an account. Entries of one step have no order,
+    so its gap is the smallest difference between any closing balance of the earlier step
+    and any opening balance of the later one. In value order the closest closing balance
+    is a neighbour, so no pairs are formed, and a busy account spreads over partitions.
+    """
+    entry = lambda name, opening, closing: F.struct(
+        F.col(name).alias("account_name"), "step", F.col(opening).cast("double").alias("opening"),
+        F.col(closing).cast("double").alias("closing"))
+    entries = fact_rows(tx).select(F.inline(F.array(
+        entry("name_orig", "oldbalance_org", "newbalance_orig"),
+        entry("name_dest", "oldbalance_dest", "newbalance_dest"))))
+    by_step = Window.partitionBy("account_name").orderBy("step")  # one row per simulated hour at most
+    steps = materialize(entries.select("account_name", "step").distinct().select(
+        "account_name", "step", F.lead("step").over(by_step).alias("_next"),
+        F.lag("step").over(by_step).isNotNull().alias("_follows"))
+        .filter(F.col("_next").isNotNull() | F.col("_follows")))
+    none = F.lit(None).cast("double")
+    ends = entries.join(steps, ["account_name", "step"]).select("account_name", F.inline(F.array(
+        F.struct(F.col("_next").alias("link"), F.col("closing").alias("value"), F.col("closing"), none.alias("opening")),
+        F.struct(F.when(F.col("_follows"), F.col("step")).alias("link"), F.col("opening").alias("value"),
+                 none.alias("closing"), F.col("opening"))))).filter(F.col("link").isNotNull())
+    values = ends.groupBy("account_name", "link", "value").agg(F.max("closing").alias("closing"),
+                                                               F.max("opening").alias("opening"))
+    near = with_earlier(values, ["account_name", "link"], "value",
+                        {"closed": ("max", "closing"), "opened": ("max", "opening")}, partitions)
+    gap = F.least(F.abs(F.col("opening") - F.col("closing")), F.col("opening") - F.col("closed"),
+                  F.col("closing") - F.col("opened"))
+    return (near.groupBy("account_name", "link").agg(F.min(gap).alias("gap")).groupBy("account_name")
+            .agg(F.count(F.lit(1)).alias("n_links"), F.count_if(F.col("gap") > tol).alias("n_broken"),
+                 F.max("gap").alias("max_gap")))
+
+
+ACCOUNT_BALANCE_CONTINUITY_SQL = f"""WITH {FACT_ROWS_SQL},
+e AS (SELECT nameOrig AS account_name, step, oldbalanceOrg AS opening, newbalanceOrig AS closing FROM fact
+      UNION ALL SELECT nameDest, step, oldbalanceDest, newbalanceDest FROM fact),
+s AS (SELECT *, lead(step) OVER (PARTITION BY account_name ORDER BY step) AS later
+      FROM (SELECT DISTINCT account_name, step FROM e)),
+g AS (SELECT s.account_name, s.step, min(abs(b.opening - a.closing)) AS gap
+      FROM s JOIN e a ON a.account_name = s.account_name AND a.step = s.step
+      JOIN e b ON b.account_name = s.account_name AND b.step = s.later GROUP BY ALL)
+SELECT account_name, count(*) AS n_links, count(*) FILTER (WHERE gap > 0.01) AS n_broken, max(gap) AS max_gap
+FROM g GROUP BY account_name"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators.keys import dense_ids
+from ledgerlens.operators.ordered import with_earlier
 from ledgerlens.operators.percentiles import approx_percentiles, exact_percentiles
 from ledgerlens.functions.simtime import hour_of_day
 from ledgerlens.plans.activity import FACT_ROWS_SQL, TYPE_IDS_SQL, totals_by_type
@@ -421,3 +422,58 @@ SELECT rule, count(*) FILTER (WHERE hit) AS n_selected, count(*) FILTER (WHERE h
        count(*) FILTER (WHERE hit AND isFraud = 1) / nullif(count(*) FILTER (WHERE hit), 0) AS precision,
        count(*) FILTER (WHERE hit AND isFraud = 1) / nullif(count(*) FILTER (WHERE isFraud = 1), 0) AS recall
 FROM names LEFT JOIN s USING (rule) GROUP BY rule"""
+
+
+def measure_values() -> dict[str, F.Column]:
+    """The single numbers of a transaction that a fraud rule can look at."""
+    return {"amount": F.col("amount"), "oldbalanceOrg": F.col("oldbalance_org"),
+            "newbalanceOrig": F.col("newbalance_orig"), "oldbalanceDest": F.col("oldbalance_dest"),
+            "newbalanceDest": F.col("newbalance_dest"), "balance_change": balance_drain(),
+            "residual": balance_drain("residual"),
+            "hour_of_day": hour_of_day(F.col("step"))}
+
+
+def fraud_measure_separation(tx: DataFrame, partitions: int | None = None) -> DataFrame:
+    """How well each measure alone tells fraud from ordinary rows, per transaction type.
+
+    ``auc`` is the share of (fraud, ordinary) pairs of a type in which the fraud row has
+    the larger value, equal values counting half: 0.5 is no separation, 0 and 1 are
+    complete ones. Rows are counted per value first, so a balance of 0 that half of all
+    rows share is one row afterwards, and no pair is ever formed: a value's ordinary rows
+    below it come from running counts in value order. A NULL value forms no pairs.
+    Types that lack either class have no rows.
+    """
+    keys = ["transaction_type_name", "measure"]
+    values = F.array(*[F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value"))
+                       for name, value in measure_values().items()])
+    labelled = fact_rows(tx).filter(F.col("is_fraud").isin(0, 1))
+    per_value = (labelled.select(F.col("type").alias("transaction_type_name"), "is_fraud", F.inline(values))
+                 .groupBy(*keys, "value").agg(F.count_if(F.col("is_fraud") == 1).alias("fraud"),
+                                              F.count_if(F.col("is_fraud") == 0).alias("ordinary")))
+    known = F.col("value").isNotNull()
+    ranked = with_earlier(per_value.withColumn("compared", F.when(known, F.col("ordinary")).otherwise(0)),
+                          keys, "value", {"below": ("sum", "compared")}, partitions)
+    won = F.col("fraud").cast("double") * (F.col("below") + F.col("compared") / 2)
+    pairs = F.sum(F.when(known, F.col("fraud"))).cast("double") * F.sum("compared")
+    return (ranked.groupBy(*keys)
+            .agg(F.sum("fraud").alias("n_fraud"), F.sum("ordinary").alias("n_ordinary"),
+                 F.try_divide(F.sum(F.when(known, won)), pairs).alias("auc"))
+            .filter((F.col("n_fraud") > 0) & (F.col("n_ordinary") > 0)))
+
+
+FRAUD_MEASURE_SEPARATION_SQL = f"""WITH {FACT_ROWS_SQL},
+w AS (SELECT type, isFraud, CAST(amount AS DOUBLE) AS amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest,
+             newbalanceDest, oldbalanceOrg - newbalanceOrig AS balance_change,
+             oldbalanceOrg - newbalanceOrig - amount AS residual,
+             CAST((step - 1) % 24 AS DOUBLE) AS hour_of_day
+      FROM fact WHERE isFraud IN (0, 1)),
+m AS (UNPIVOT w ON amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest, balance_change,
+                   residual, hour_of_day INTO NAME measure VALUE v),
+g AS (SELECT type, measure, v, count(*) FILTER (WHERE isFraud = 1) AS f,
+             count(*) FILTER (WHERE isFraud = 0) AS o FROM m GROUP BY ALL),
+b AS (SELECT *, coalesce(sum(o) OVER (PARTITION BY type, measure ORDER BY v
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)
+SELECT type AS transaction_type_name, measure, CAST(sum(f) AS BIGINT) AS n_fraud,
+       CAST(sum(o) AS BIGINT) AS n_ordinary,
+       CAST(sum(f * (below + o / 2)) AS DOUBLE) / (sum(f) * sum(o)) AS auc
+FROM b GROUP BY type, measure HAVING sum(f) > 0 AND sum(o) > 0"""

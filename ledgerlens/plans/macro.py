@@ -15,7 +15,7 @@ from ledgerlens import schemas
 from ledgerlens.functions.columns import MissingColumnsError, quoted
 from ledgerlens.functions.parsing import iso_date, number
 from ledgerlens.functions.simtime import step_month
-from ledgerlens.operators.correlation import pearson, relationship_summary
+from ledgerlens.operators.correlation import multiple_regression, pearson, relationship_summary
 from ledgerlens.plans.activity import FACT_ROWS_SQL
 from ledgerlens.plans.warehouse import fact_rows
 
@@ -241,3 +241,20 @@ SELECT k.label, k.lag, count(p.total) AS n_months,
        CASE WHEN count(p.total) > 1 AND stddev_pop(p.total) > 0 AND stddev_pop(p.value) > 0
             THEN corr(p.value, p.total) END AS pearson
 FROM k LEFT JOIN p ON p.label = k.label AND p.lag = k.lag GROUP BY k.label, k.lag"""
+
+
+def macro_controlled_regression(tx: DataFrame, series: DataFrame, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
+    """Do cash-outs still follow unemployment, and transfers the exchange rate, once prices
+    and the other series are held constant?
+
+    ``series`` is the typed long table of all three series. Observations are the months
+    that have the outcome and a mean of every series; each outcome gives one row per term.
+    """
+    terms = ["unemployment_rate", "usd_eur", "cpi"]
+    monthly = monthly_series_mean(series).groupBy("month").agg(
+        *[F.max(F.when(F.col("series") == s, F.col("value"))).alias(s) for s in terms])
+    outcomes = [monthly_cash_out_volume(tx, anchor), monthly_transfer_amount(tx, anchor)]
+    fits = [multiple_regression(o.join(monthly, "month"), o.columns[-1], terms).select(
+        F.lit(o.columns[-1]).alias("outcome"), "term", F.col("n").alias("n_months"), "coefficient",
+        "std_error", "p_value") for o in outcomes]
+    return fits[0].unionByName(fits[1])
