@@ -69,3 +69,21 @@ def dense_ids(df: DataFrame, order_cols: list[str], id_col: str, *, start: int =
     return (located.join(F.broadcast(offsets), "_ll_pid")
             .withColumn(id_col, (F.col("_ll_off") + position + start).cast("long"))
             .drop("_ll_pid", "_ll_at", "_ll_off"))
+
+
+def gapless_range(df: DataFrame, key: str) -> tuple[int, int] | None:
+    """First and last value of an integer key that has no NULL, repeat or gap; else None.
+
+    Such a table holds exactly the keys between the two, so a foreign key is checked by
+    comparing it with them instead of by a join. Each key sets one bit, and as many
+    distinct bits as rows leave no room for repeats or gaps. Meant for tables stored in key
+    order, as :func:`dense_ids` leaves them: each task then fills only a few bitmaps.
+    """
+    bits = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key)))
+    buckets = df.groupBy(F.bitmap_bucket_number(key).alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_rows"), bits.alias("_distinct"),
+        F.min(key).alias("_first"), F.max(key).alias("_last"))
+    rows, distinct, first, last = buckets.agg(
+        F.sum("_rows"), F.sum(F.when(F.col("_bucket").isNotNull(), F.col("_distinct"))),
+        F.min("_first"), F.max("_last")).first()
+    return (first, last) if rows and rows == distinct == last - first + 1 else None

@@ -6,10 +6,13 @@ first failing row into an error for pipelines that must stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.operators.keys import gapless_range
 from ledgerlens.operators.sizing import broadcast_if_small
 from ledgerlens.plans.activity import FACT_ROWS_SQL
 from ledgerlens.plans.warehouse import Warehouse, fact_rows
@@ -57,19 +60,41 @@ def _missing_keys(fact: DataFrame, fk: str, dim: DataFrame, pk: str,
             .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")))
 
 
-def _fk_counts(fact: DataFrame, dims: dict[str, DataFrame]) -> list[DataFrame]:
-    return [_missing_keys(fact, fk, dims[dim], pk, dim != "dim_account")
+def _report(df: DataFrame, checks: list[tuple[dict, Column | DataFrame]]) -> DataFrame:
+    """One row per check: its labels, then ``violations``.
+
+    A check is an aggregate over ``df``, all of which share one scan, or a table with
+    the one row ``violations`` where rows had to be compared with others.
+    """
+    def literals(labels):
+        return [F.lit(value).alias(name) for name, value in labels.items()]
+
+    scanned = [(labels, c) for labels, c in checks if isinstance(c, Column)]
+    parts = [c.select(*literals(labels), F.col("violations").cast("long").alias("violations"))
+             for labels, c in checks if isinstance(c, DataFrame)]
+    if scanned:
+        row = df.agg(*[c.alias(f"_{i}") for i, (_, c) in enumerate(scanned)])
+        parts.append(row.select(F.inline(F.array(*[
+            F.struct(*literals(labels), F.col(f"_{i}").cast("long").alias("violations"))
+            for i, (labels, _) in enumerate(scanned)]))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _fk_counts(fact: DataFrame, dims: dict[str, DataFrame]) -> list[Column | DataFrame]:
+    """Fact rows whose key is NULL or unmatched, per foreign key.
+
+    A dimension whose keys have no gap needs no join, only its first and last key.
+    """
+    spans = {dim: gapless_range(dims[dim], pk) for _, dim, pk in FK_CHECKS}
+    return [F.count_if(~F.coalesce(F.col(fk).between(*spans[dim]), F.lit(False))) if spans[dim]
+            else _missing_keys(fact, fk, dims[dim], pk, dim != "dim_account")
             for fk, dim, pk in FK_CHECKS]
 
 
 def foreign_key_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """(fk, dim_table, violations): fact rows whose key is NULL or unmatched."""
-    parts = [c.select(F.lit(fk).alias("fk"), F.lit(dim).alias("dim_table"), "violations")
-             for c, (fk, dim, _) in zip(_fk_counts(fact, dims), FK_CHECKS)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _report(fact, [({"fk": fk, "dim_table": dim}, count)
+                          for count, (fk, dim, _) in zip(_fk_counts(fact, dims), FK_CHECKS)])
 
 
 def quality_report(wh: Warehouse) -> DataFrame:
@@ -77,19 +102,12 @@ def quality_report(wh: Warehouse) -> DataFrame:
     fact = wh.fact_transactions
     dup_ids = (fact.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
                .filter(F.col("_n") > 1).agg(F.count(F.lit(1)).alias("violations")))
-    simple = fact.agg(F.count_if(F.col("is_fraud").isNull()).alias("null_is_fraud"),
-                      F.count_if(F.col("amount") < 0).alias("negative_amount"))
-    counts = ([dup_ids, simple.select(F.col("null_is_fraud").alias("violations"))]
-              + _fk_counts(fact, wh.tables())
-              + [simple.select(F.col("negative_amount").alias("violations"))])
-    names = (["duplicate_transaction_id", "null_is_fraud"]
-             + [f"fk_{fk}" for fk, _, _ in FK_CHECKS] + ["negative_amount"])
-    rows = None
-    for i, (name, c) in enumerate(zip(names, counts)):
-        row = c.select(F.lit(i + 1).alias("position"), F.lit(name).alias("check"),
-                       F.col("violations").cast("long").alias("violations"))
-        rows = row if rows is None else rows.unionByName(row)
-    return rows.withColumn("passed", F.col("violations") == 0)
+    counts = [dup_ids, F.count_if(F.col("is_fraud").isNull()), *_fk_counts(fact, wh.tables()),
+              F.count_if(F.col("amount") < 0)]
+    names = ["duplicate_transaction_id", "null_is_fraud", *[f"fk_{fk}" for fk, _, _ in FK_CHECKS], "negative_amount"]
+    return _report(fact, [({"position": i + 1, "check": name}, count)
+                          for i, (name, count) in enumerate(zip(names, counts))]) \
+        .withColumn("passed", F.col("violations") == 0)
 
 
 QUALITY_REPORT_SQL = f"""WITH {FACT_ROWS_SQL}
@@ -117,42 +135,35 @@ def constraint_violations(wh: Warehouse, spec=schemas.CONSTRAINTS,
 
     pk: rows whose key is NULL or shared with another row; not_null: rows with
     NULL; fk: rows with a non-NULL key absent from the referenced table, which is
-    looked up in ``references`` if ``wh`` holds only a part of all rows.
+    looked up in ``references`` if ``wh`` holds only a part of all rows. Keys of
+    dimensions are counted one by one only if they repeat, are NULL or have gaps.
     """
     tables, referenced = wh.tables(), (references or wh).tables()
-    parts, checked = [], set()  # tables whose NULLs were counted, all in one scan
-    for table, kind, col, ref_table, ref_col in spec:
-        df = tables[table]
-        name = f"{kind}:{col}"
+    dimensions = {(ref_table, ref_col) for _, _, _, ref_table, ref_col in spec if ref_table}
+    spans = {(table, col): gapless_range(referenced[table], col) for table, col in dimensions}
+
+    def violations(table, kind, col, ref_table, ref_col):
+        df, key = tables[table], F.col(col)
+        if kind == "not_null":
+            return F.count_if(key.isNull())
         if kind == "pk":
+            if spans.get((table, col)):  # no key of the whole table repeats, so none here
+                return F.count_if(key.isNull())
             per_key = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-            agg = per_key.agg(F.coalesce(F.sum(F.when(F.col(col).isNull() | (F.col("_n") > 1),
-                                                      F.col("_n"))), F.lit(0)).alias("v"))
-        elif kind == "not_null":
-            if table in checked:
-                continue
-            checked.add(table)
-            columns = [c for t, k, c, _, _ in spec if (t, k) == (table, "not_null")]
-            nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-            parts.append(nulls.select(F.lit(table).alias("table"), F.inline(F.array(*[
-                F.struct(F.lit(f"not_null:{c}").alias("constraint"), F.col(c).alias("violations"))
-                for c in columns]))))
-            continue
-        elif kind == "fk":
-            ref = referenced[ref_table].select(F.col(ref_col).alias("_ref")).distinct()
-            if ref_table != "dim_account":
-                ref = broadcast_if_small(ref)
-            agg = (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-                   .join(ref, F.col(col) == F.col("_ref"), "left_anti")
-                   .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v")))
-        else:
-            raise ValueError(f"unknown constraint kind {kind!r}")
-        parts.append(agg.select(F.lit(table).alias("table"), F.lit(name).alias("constraint"),
-                                F.col("v").cast("long").alias("violations")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            return per_key.agg(F.coalesce(F.sum(F.when(key.isNull() | (F.col("_n") > 1), F.col("_n"))),
+                                          F.lit(0)).alias("violations"))
+        if kind == "fk":
+            if spans[ref_table, ref_col]:
+                return F.count_if(~key.between(*spans[ref_table, ref_col]))
+            return _missing_keys(df.filter(key.isNotNull()), col, referenced[ref_table], ref_col,
+                                 ref_table != "dim_account")
+        raise ValueError(f"unknown constraint kind {kind!r}")
+
+    checks = {}
+    for table, kind, col, *ref in spec:
+        checks.setdefault(table, []).append(
+            ({"table": table, "constraint": f"{kind}:{col}"}, violations(table, kind, col, *ref)))
+    return reduce(DataFrame.unionByName, [_report(tables[table], found) for table, found in checks.items()])
 
 
 def reconcile_counts(source: DataFrame, fact: DataFrame) -> DataFrame:

@@ -88,6 +88,19 @@ def test_dense_ids_small_path(spark):
     assert got == {None: 1, "a": 2, "b": 3}
 
 
+@pytest.mark.parametrize("ids,want", [
+    (range(1, 70_001), (1, 70_000)),          # spans several bitmaps
+    ([5, 3, 4], (3, 5)),
+    ([-1, 0, 1], (-1, 1)),
+    ([1, 2, 4], None),                        # a gap
+    ([1, 2, 2, 4], None),                     # a repeat that makes up for a gap
+    ([1, 2, None], None),
+    ([], None)])
+def test_gapless_range(spark, ids, want):
+    df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(3)
+    assert keys.gapless_range(df, "id") == want
+
+
 @pytest.mark.parametrize("limit", [100_000, 0])
 def test_average_ranks(spark, limit):
     vals = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.plans import activity, build, fraud, quality, warehouse
-from ledgerlens.session import work_path
+from ledgerlens.session import materialize, work_path
 from ledgerlens.sources.files import current_version, read_published, table_folders
 
 # A small invented log whose results are worked out by hand.
@@ -94,6 +94,18 @@ def _faulty_warehouse(spark, hand_tx):
                                wh.dim_time, broken)
 
 
+def test_dense_keys_are_checked_without_a_join(spark, hand_tx):
+    wh = warehouse.build_tables(hand_tx)
+    gaps = wh.dim_account.filter("account_id <> 2")
+    lost = wh.fact_transactions.filter("sender_account_id = 2 OR receiver_account_id = 2").count()
+    for accounts, joins, missing in ((wh.dim_account, False, 0), (gaps, True, lost)):
+        dims = {**wh.tables(), "dim_account": accounts, "dim_time": spark.range(1, 1000).toDF("step")}
+        report = quality.foreign_key_violations(materialize(wh.fact_transactions), dims)
+        assert ("Join" in report._jdf.queryExecution().executedPlan().toString()) == joins
+        assert sum(r["violations"] for r in report.collect()) == missing
+    assert lost > 0
+
+
 def test_quality_report_catches_every_fault(spark, hand_tx):
     wh = _faulty_warehouse(spark, hand_tx)
     report = {r["check"]: r["violations"] for r in quality.quality_report(wh).collect()}
