@@ -50,7 +50,33 @@ NOTICES = [
     ("mpl", "mozilla",
      "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("reserved", "reserved", "All rights reserved"),
+    ("lgpl", "lesser",
+     "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+     "License as published by the Free Software Foundation"),
+    ("agpl", "affero",
+     "you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+     "License as published by the Free Software Foundation"),
+    ("isc", "purpose fee",
+     "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+     "without fee is hereby granted"),
+    ("epl", "eclipse",
+     "This program and the accompanying materials are made available under the terms of the "
+     "Eclipse Public License 2.0"),
+    ("unlicense", "unencumbered", "This is free and unencumbered software released into the public domain"),
+    ("cc0", "waived",
+     "To the extent possible under law, the author has waived all copyright and related or "
+     "neighboring rights to this work"),
+    ("cc-by-sa", "cc by sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-sa", "commons sharealike",
+     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nc", "commons noncommercial",
+     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 ]
+# Machine-readable lines name the license by its short identifier; versions don't matter.
+NOTICES += [(label, f"spdx {name}", f"SPDX-License-Identifier: {name}") for label, name in [
+    ("agpl", "AGPL"), ("apache", "Apache"), ("bsd", "BSD"), ("cc-by", "CC-BY"), ("cc-by-nc", "CC-BY-NC"),
+    ("cc-by-sa", "CC-BY-SA"), ("cc0", "CC0"), ("epl", "EPL"), ("gpl", "GPL"), ("isc", "ISC"), ("lgpl", "LGPL"),
+    ("mit", "MIT"), ("mpl", "MPL"), ("unlicense", "Unlicense")]]
 
 
 def words(text: Column) -> Column:

@@ -1,12 +1,13 @@
 """Personal data in training texts, by weak supervision.
 
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers; these
-spans always count. Looser patterns propose further spans: long numbers and
-key-like strings. For each proposal several labelers (patterns, word lists and the
-words before it) vote yes, no or nothing. Expectation maximisation over the
+spans always count. Looser patterns propose further spans: long numbers, key-like
+strings and names of people. For each proposal several labelers (patterns, gazetteers of
+given names and of places, and the words around it) vote yes, no or nothing. Expectation maximisation over the
 vote counts of the whole corpus estimates how reliable each labeler is and how
 likely each proposal is personal; a classifier of the span's own features, trained
-on these probabilities, decides which proposals become spans.
+on these probabilities, decides which proposals become spans. Names have labelers and
+weights of their own.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.words import text_blocks
 from ledgerlens.session import work_path
 
-KINDS = ["email", "ip", "card", "phone", "number", "secret"]
+KINDS = ["email", "ip", "card", "phone", "number", "secret", "name"]
 
 # The part of an address from the @ on; what stands before it is found backwards.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -40,6 +41,28 @@ HARMLESS = ["article", "chapter", "edition", "figure", "isbn", "issn", "order",
             "release", "section", "table", "version", "vol"]
 _BEFORE = re.compile(r"[a-z]+")
 
+# Common given names.
+GIVEN_NAMES = """
+Aisha Alexander Alice Amanda Amy Andrea Andrew Angela Anna Anthony Antonio Barbara Benjamin Brian Carlos
+Carol Carolyn Catherine Charles Christine Christopher Claire Daniel David Deborah Dennis Diana Donald Dorothy
+Edward Elena Elizabeth Emily Emma Eric Fatima Francisco Frank Gary George Hannah Heather Helen Henry Ingrid
+Jacob James Janet Jason Jeffrey Jennifer Jessica John Jonathan Jose Joseph Joshua Juan Julia Julie Justin
+Karen Katherine Kenneth Kevin Kimberly Larry Laura Linda Lisa Luis Margaret Maria Marie Martha Martin Mary
+Matthew Melissa Michael Michelle Mohammed Nancy Nicholas Nicole Olivia Pamela Patricia Patrick Paul Peter
+Priya Rachel Raymond Rebecca Richard Robert Ronald Ryan Samantha Samuel Sandra Sarah Scott Sharon Sofia
+Stephanie Stephen Steven Susan Thomas Timothy Victoria William Yuki
+""".split()
+TITLES = ["dr", "miss", "mr", "mrs", "ms", "prof"]
+# Words that end the name of a place, an institution or an honour called after somebody.
+NAMED_AFTER = ["airport", "avenue", "award", "bridge", "building", "church", "college", "foundation", "hall",
+               "hospital", "hotel", "institute", "library", "museum", "park", "prize", "road", "school", "square",
+               "stadium", "station", "street", "university"]
+ADDRESSING = ["author", "by", "contact", "customer", "dear", "employee", "from", "name", "patient", "sincerely",
+              "tenant"]
+PERSONAL_ACTS = ["born", "called", "lives", "said", "says", "signed", "told", "works", "wrote"]
+_NAME = re.compile(r"(?<![A-Za-z])(?:(?:" + "|".join(GIVEN_NAMES) + r")|(?:" + "|".join(t.title() for t in TITLES)
+                   + r")\.?\x20[A-Z][a-z]+)(?:\x20[A-Z]\.)?(?:\x20[A-Z][a-z]+){0,2}(?![A-Za-z])")
+
 
 def luhn(digits: str) -> bool:
     """Check digit rule of payment cards."""
@@ -124,6 +147,34 @@ def proposals(text: str, taken: list[tuple[str, int, int]]) -> list[Proposal]:
     return found
 
 
+def name_proposals(text: str, taken: list[tuple[str, int, int]]) -> list[Proposal]:
+    """Names that may be those of people, outside the ``taken`` spans.
+
+    A name is a given name with at least one more name, or any name after a title.
+    """
+    found, covered, at = [], sorted((start, end) for _, start, end in taken), 0
+    for match in _NAME.finditer(text):
+        start, end = match.span()
+        while at < len(covered) and covered[at][1] <= start:
+            at += 1
+        words = match.group().replace(".", "").split(" ")
+        titled = words[0].lower() in TITLES
+        if len(words) == 1 or at < len(covered) and covered[at][0] < end:
+            continue
+        before = _BEFORE.findall(text[max(0, start - 30):start].lower())[-2:]
+        after = _BEFORE.findall(text[end:end + 30].lower())[:1]
+        place = words[-1].lower() in NAMED_AFTER or after[:1] != [] and after[0] in NAMED_AFTER
+        given = any(w in GIVEN_NAMES for w in words[:2])
+        addressed = any(w in ADDRESSING for w in before)
+        article = before[-1:] in (["the"], ["at"])
+        acts = any(w in PERSONAL_ACTS for w in after)
+        initial = any(len(w) == 1 for w in words)
+        votes = [_vote(given), _vote(False, place), _vote(titled or addressed, article), _vote(acts or initial, place)]
+        features = [1, given, titled, place, addressed, article, acts, initial]
+        found.append(Proposal("name", start, end, votes, [int(f) for f in features]))
+    return found
+
+
 def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """Probability that each vote pattern marks personal data.
 
@@ -185,7 +236,7 @@ def find_personal_data(documents: DataFrame, *, text: str = "text") -> DataFrame
                     spans = strict_spans(content or "")
                     strict.append([{"kind": k, "rank": KINDS.index(k), "start": a, "end": b} for k, a, b in spans])
                     loose.append([{**p._asdict(), "rank": KINDS.index(p.kind)}
-                                  for p in proposals(content or "", spans)])
+                                  for find in (proposals, name_proposals) for p in find(content or "", spans)])
                 yield pa.RecordBatch.from_pydict({
                     **{c: block.column(c) for c in others},
                     "strict_spans": pa.array(strict, pa.list_(pa.struct(types))),
@@ -198,14 +249,19 @@ def find_personal_data(documents: DataFrame, *, text: str = "text") -> DataFrame
     found = documents.sparkSession.read.parquet(folder)
 
     patterns = (found.select(F.explode("proposals").alias("p"))
-                .groupBy("p.votes", "p.features").count().collect())
-    weights = []
-    if patterns:
-        counts = np.array([p["count"] for p in patterns], float)
-        features = np.array([p["features"] for p in patterns], float)
-        weights = fit(features, estimate(np.array([p["votes"] for p in patterns]), counts), counts)
-    chosen = F.filter("proposals", lambda p: sum(
-        (p["features"][k] * float(w) for k, w in enumerate(weights)), F.lit(0.0)) > 0)
+                .groupBy((F.col("p.kind") == "name").alias("name"), "p.votes", "p.features").count().collect())
+    weights = {}
+    for name in (False, True):
+        own = [p for p in patterns if p["name"] == name]
+        if own:
+            counts = np.array([p["count"] for p in own], float)
+            features = np.array([p["features"] for p in own], float)
+            weights[name] = fit(features, estimate(np.array([p["votes"] for p in own]), counts), counts)
+
+    def score(p: Column, name: bool) -> Column:
+        return sum((p["features"][k] * float(w) for k, w in enumerate(weights.get(name, []))), F.lit(0.0))
+
+    chosen = F.filter("proposals", lambda p: F.when(p["kind"] == "name", score(p, True)).otherwise(score(p, False)) > 0)
     plain = F.transform(chosen, lambda p: F.struct(*[p[c].alias(c) for c in ("start", "rank", "kind", "end")]))
     return found.select(*others, "strict_spans", F.array_sort(F.concat("strict_spans", plain)).alias("spans"))
 

@@ -259,3 +259,40 @@ def test_labelers_are_weighed_by_reliability():
     votes = np.where(draw.random((4000, 3)) < right, truth[:, None], ~truth[:, None])
     personal = pii.estimate(np.where(votes, 1, 2), np.ones(4000))
     assert ((personal > 0.5) == truth).mean() > 0.93
+
+
+def test_license_lines_equal_brute_force(spark):
+    """Every notice whole, with words left out and with others put in, and unrelated lines."""
+    lines = ["", "no license here", "public domain software of the foundation"]
+    for _, _, notice in licenses.NOTICES:
+        words = notice.split()
+        lines += [notice, " ".join(words[1:]), " ".join(words[:-2]), " ".join(words[::2]),
+                  f"# {notice.upper()} and more words after it"]
+    text = "\n".join(lines)
+    want = set()
+    for at, line in enumerate(lines):
+        held = set(licenses._words(line))
+        for label, telling, notice in licenses.NOTICES:
+            own = set(licenses._words(notice))
+            if set(licenses._words(telling)) <= held and 10 * len(own & held) >= 8 * len(own):
+                want.add((label, at, round(len(own & held) / len(own), 9)))
+    row = licenses.scan_licenses(spark.createDataFrame([(text,), (None,)], "text string")).orderBy("n_words").collect()[1]
+    assert {(n["label"], n["line"], round(n["containment"], 9)) for n in row["notices"] if not n["wrapped"]} == want
+    assert {label for label, _, _ in want} == {label for label, _, _ in licenses.NOTICES}
+
+
+def test_names_of_people_are_told_from_places(spark):
+    """Sentences made up for the test; the surnames occur in no word list."""
+    surnames = ["Almquist", "Brenner", "Castellan", "Dunmore", "Eastlake", "Farrow", "Grantham"]
+    people = ["Please contact {g} {s} about it.", "Dear {g} {s}, thank you.", "Then {g} {s} said so.",
+              "Yours sincerely, Mrs. {s}", "The patient {g} Q. {s} was seen."]
+    places = ["We met at {g} {s} Park yesterday.", "It is near the {g} {s} Hospital today.", "They won the {g} {s} Prize."]
+    rows = []
+    for k, given in enumerate(pii.GIVEN_NAMES[:40]):
+        for form in people + places:
+            rows.append((form in people, form.format(g=given, s=surnames[k % len(surnames)])))
+    rows += [(False, "Paul"), (False, ""), (False, None)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "person boolean, text string")).collect()
+    assert len(found) == len(rows)
+    right = sum(r["person"] == any(s["kind"] == "name" for s in r["spans"]) for r in found)
+    assert right / len(found) > 0.95
