@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (decontamination, hard_negatives, licenses, mixing, pii, quality, secrets,
                             sharding, similarity, token_counts, token_ids, whitening)
+from ledgerlens.llm.words import text_blocks
 from ledgerlens.session import work_path
 
 
@@ -36,13 +38,15 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     ranks = spark.sparkContext.broadcast(token_ids.rank_ids(spark, folder))
 
     def checksum(batches):
-        for batch in batches:
-            sums = [zlib.crc32(ranks.value[token_ids.unpack(control, data, count)].astype("<u4"))
-                    for count, control, data in zip(*(batch.column(c).to_pylist()
-                                                      for c in ("n_ids", "control", "data")))]
+        for block in (block for batch in batches for block in text_blocks(batch, "data")):
+            counts = np.asarray(block.column("n_ids"))
+            control, data = (b"".join(block.column(c).to_pylist()) for c in ("control", "data"))
+            ids = ranks.value[token_ids.unpack_rows(control, data, counts)].astype("<u4")
+            ends = np.cumsum(counts).tolist()
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "start": batch.column("start"),
-                "n_tokens": batch.column("n_ids"), "ids_crc32": pa.array(sums, pa.int64())})
+                "doc_id": block.column("doc_id"), "start": block.column("start"),
+                "n_tokens": block.column("n_ids"), "ids_crc32": pa.array(sums, pa.int64())})
 
     return token_ids.read_token_ids(spark, folder).mapInArrow(
         checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -130,32 +130,57 @@ def _forget_encoders() -> None:
     _encoders.clear()
 
 
-def pack(values: np.ndarray) -> tuple[bytes, bytes]:
-    """(control bytes, data bytes) of unsigned 32-bit values, least byte first."""
+def _slots(counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """Places of all values when each row starts at a multiple of four, and their number."""
+    room = -(-counts // 4) * 4
+    shift = np.cumsum(room) - room - (np.cumsum(counts) - counts)
+    return np.arange(counts.sum()) + np.repeat(shift, counts), int(room.sum())
+
+
+def pack_rows(values: np.ndarray, counts: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control bytes and data bytes of each row of unsigned 32-bit values, least byte first.
+
+    ``values`` holds all rows one after the other, ``counts`` the length of each.
+    """
     values = np.ascontiguousarray(values, "<u4")
     extra = ((values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF))
-    control = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    control[:len(values)] = extra
-    control = control.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
+    slots, room = _slots(counts)
+    control = np.zeros(room, np.uint8)
+    control[slots] = extra
+    control = np.bitwise_or.reduce(control.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8), axis=1).tobytes()
     width = int(extra.max(initial=0)) + 1
-    used = np.arange(width) <= extra[:, None]
-    return (np.bitwise_or.reduce(control, axis=1).tobytes(),
-            values.view(np.uint8).reshape(-1, 4)[:, :width][used].tobytes())
+    data = values.view(np.uint8).reshape(-1, 4)[:, :width][np.arange(width) <= extra[:, None]].tobytes()
+    ends = np.cumsum(counts)
+    data_ends = np.concatenate([[0], np.cumsum(extra + np.int64(1))])[ends].tolist()
+    control_ends = np.cumsum(-(-counts // 4)).tolist()
+    return ([control[a:b] for a, b in zip([0, *control_ends], control_ends)],
+            [data[a:b] for a, b in zip([0, *data_ends], data_ends)])
+
+
+def pack(values: np.ndarray) -> tuple[bytes, bytes]:
+    """(control bytes, data bytes) of one row, as in :func:`pack_rows`."""
+    control, data = pack_rows(values, np.array([len(values)]))
+    return control[0], data[0]
 
 
 # Lengths in bytes of the four values that one control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 
 
-def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ``count`` values that :func:`pack` turned into these bytes."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    out = np.zeros((count, 4), np.uint8)
+def unpack_rows(control: bytes, data: bytes, counts: np.ndarray) -> np.ndarray:
+    """All values of the rows whose bytes, one row after the other, these are."""
+    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[_slots(counts)[0]]
+    out = np.zeros((len(lengths), 4), np.uint8)
     width = int(lengths.max(initial=1))
     out[:, :width][np.arange(width) < lengths[:, None]] = np.frombuffer(data, np.uint8)
     return out.view("<u4").reshape(-1)
 
 
+def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
+    """The ``count`` values that :func:`pack` turned into these bytes."""
+    return unpack_rows(control, data, np.array([count]))
+
+
 def write_token_ids(documents: DataFrame, folder: str, tokenizer: str, *, end_id: int,
                     doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode every text and write its ids, ``end_id`` last, below ``folder``.
@@ -182,16 +207,17 @@ def write_token_ids(documents: DataFrame, folder: str, tokenizer: str, *, end_id
         encode, "doc_id long, n_ids long, raw binary").write.parquet(f"{folder}/encoded")
     encoded = spark.read.parquet(f"{folder}/encoded")
 
-    def values(batch):
-        for count, raw in zip(batch.column("n_ids").to_pylist(), batch.column("raw").to_pylist()):
-            yield np.frombuffer(raw, "<u2" if len(raw) == 2 * count else "<u4")
+    def values(block):
+        """All ids of a block's rows, one row after the other, and the length of each row."""
+        counts, raw = np.asarray(block.column("n_ids")), b"".join(block.column("raw").to_pylist())
+        return np.frombuffer(raw, "<u2" if len(raw) == 2 * counts.sum() else "<u4"), counts
 
     def count(batches):
         _forget_encoders()
         seen = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in values(batch):
-                new = np.bincount(ids, minlength=len(seen))
+            for block in text_blocks(batch, "raw"):
+                new = np.bincount(values(block)[0], minlength=len(seen))
                 new[:len(seen)] += seen
                 seen = new
         at = np.flatnonzero(seen)
@@ -213,14 +239,14 @@ def write_token_ids(documents: DataFrame, folder: str, tokenizer: str, *, end_id
 
     def shrink(batches):
         _forget_encoders()
-        for batch in batches:
-            both = [pack(ranks.value[ids]) for ids in values(batch)]
-            known = pc.fill_null(batch.column("doc_id"), np.iinfo(np.int64).min)
+        for block in (block for batch in batches for block in text_blocks(batch, "raw")):
+            ids, counts = values(block)
+            control, data = pack_rows(ranks.value[ids], counts)
+            known = pc.fill_null(block.column("doc_id"), np.iinfo(np.int64).min)
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array(np.searchsorted(bounds, np.asarray(known), side="right"), pa.int32()),
-                "doc_id": batch.column("doc_id"), "n_ids": batch.column("n_ids"),
-                "control": pa.array([c for c, _ in both], pa.binary()),
-                "data": pa.array([d for _, d in both], pa.binary())})
+                "doc_id": block.column("doc_id"), "n_ids": block.column("n_ids"),
+                "control": pa.array(control, pa.binary()), "data": pa.array(data, pa.binary())})
 
     def place(batches):
         start = 0

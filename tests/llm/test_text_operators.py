@@ -83,6 +83,14 @@ def test_packing_covers_all_lengths():
         assert token_ids.unpack(*token_ids.pack(values[:count]), count).tolist() == values[:count].tolist()
 
 
+def test_rows_packed_together_equal_single_ones():
+    values, counts = np.array([7, 300, 70000, 2**31, 1, 2, 3, 4, 5, 6], np.uint32), np.array([0, 1, 4, 0, 5])
+    control, data = token_ids.pack_rows(values, counts)
+    rows = np.split(values, np.cumsum(counts)[:-1])
+    assert list(zip(control, data)) == [token_ids.pack(row) for row in rows]
+    assert token_ids.unpack_rows(b"".join(control), b"".join(data), counts).tolist() == values.tolist()
+
+
 def test_prefix_counts_equal_encoding_each_prefix(spark, documents, texts):
     from tokenizers import Tokenizer
     path = _tokenizer("byte_bpe_50k.json")
