@@ -126,6 +126,22 @@ def test_near_duplicates(spark, documents, texts, nothing):
     assert similarity.similar_groups(nothing).count() == 0
 
 
+def test_texts_with_a_common_passage_share_few_keys(spark):
+    # Made-up texts: 12 with one common passage and an ending of their own, too long to link.
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [passage + "".join(f" t{k}x{i}" for i in range(30)) for k in range(12)]
+    texts += [texts[0] + " more", "another text " + texts[1]]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = similarity._Join(documents, "doc_id", "text", 5, 80).candidates().collect()
+    members = {}
+    for r in rows:
+        members.setdefault(r["key"], set()).add((r["node"], r["core"]))
+    assert len(members) == len({frozenset(m) for m in members.values()}) > 1
+    got = similarity.similar_groups(documents, n=5, percent=80).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == \
+        brute.components(list(enumerate(texts)), 5, 80)
+
+
 def test_one_row_stays_of_each_group(spark, documents, texts):
     same, other = "the same text in several rows", "another text that has no id at all"
     rows = [(4, same), (4, same), (None, same), (9, same), (None, other), (None, other), (5, None), (5, None), (3, "")]
