@@ -320,6 +320,19 @@ def test_size_estimates_add_up_known_tables_only(spark):
     assert sizing.partitions_for(stored.unionByName(created), alone // 20) in (20, 21)
 
 
+def test_numbering_a_larger_table_takes_more_tasks(spark):
+    path = work_path(spark, "test-larger")
+    spark.range(4_000_000).withColumn("v", F.rand(1)).write.parquet(path)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        numbered = keys.dense_ids(spark.read.parquet(path), ["v"], "n")
+        assert len(numbered.inputFiles()) >= 3
+        assert numbered.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first() == (1, 4_000_000, 4_000_000)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_kde_of_skewed_values_equals_the_direct_sum(spark):
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.lognormal(8, 2, 3000), np.zeros(2000), -rng.lognormal(6, 1, 500)])
